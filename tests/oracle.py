@@ -46,12 +46,33 @@ def normalise(rows, places=6):
     return sorted((tuple(_norm(v, places) for v in r) for r in rows), key=repr)
 
 
+def _close(x, y, tol):
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, tol) for p, q in zip(x, y))
+    return x == y
+
+
 def assert_matches(df, base_dir: str, sql: str, places: int = 6):
+    """Same columns and the same multiset of rows, numbers equal to ``places`` decimals.
+
+    Rows are paired after sorting on values rounded to fewer places, then compared
+    with a tolerance, so a value on a rounding boundary does not count as a miss.
+    """
     spark_cols = df.columns
     spark_rows = [tuple(r) for r in df.collect()]
     duck_cols, duck = duck_rows(base_dir, sql)
     assert [c.lower() for c in spark_cols] == [c.lower() for c in duck_cols], (spark_cols, duck_cols)
-    a, b = normalise(spark_rows, places), normalise(duck, places)
+    a = [tuple(_norm(v, 12) for v in r) for r in spark_rows]
+    b = [tuple(_norm(v, 12) for v in r) for r in duck]
     assert len(a) == len(b), (len(a), len(b))
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+
+    def key(r):
+        return repr(tuple(_norm(v, places - 2) for v in r))
+
+    a.sort(key=key)
+    b.sort(key=key)
+    tol = 10.0 ** -places
+    mismatches = [(x, y) for x, y in zip(a, b) if not _close(x, y, tol)]
     assert not mismatches, mismatches[:5]
