@@ -30,8 +30,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -280,18 +278,36 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
     return result
 
 
+def coordinate_means(df: DataFrame, keys: list[str], x: str = "x") -> DataFrame:
+    """Per key and coordinate position: the mean (sum / count) and the row count n.
+
+    The count rides along as an extra position, so one aggregate gives both.
+    """
+    values = F.concat(F.col(x), F.array(F.lit(1.0)))
+    sums = (
+        df.select(*keys, F.size(x).alias("_d"), F.posexplode(values).alias("pos", "v"))
+        .groupBy(*keys, "_d", "pos").agg(F.sum("v").alias("s"))
+    )
+    counts = sums.where(F.col("pos") == F.col("_d")).select(*keys, F.col("s").alias("_n"))
+    return (
+        sums.where(F.col("pos") < F.col("_d")).join(counts, keys)
+        .select(*keys, F.col("pos").cast("int").alias("pos"), (F.col("s") / F.col("_n")).alias("value"),
+                F.col("_n").cast("bigint").alias("n"))
+    )
+
+
 def total_sum_of_squares(points: DataFrame, group_col: str, x: str = "x") -> DataFrame:
     """Per group: n_points and tss, the sum of squared distances to the group's mean point.
 
     Two passes (mean, then distances) rather than sum(x^2) - n*mean^2, which loses
     precision when coordinates are large.
     """
-    means = points.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("n_points"),
-        vector_to_array(Summarizer.mean(array_to_vector(F.col(x)))).alias("_mu"),
-    )
+    means = coordinate_means(points, [group_col], x)
+    mu = means.groupBy(group_col).agg(
+        F.first("n").alias("n_points"),
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "value"))), lambda e: e["value"]).alias("_mu"))
     return (
-        points.join(F.broadcast(means), group_col)
+        points.join(mu, group_col)
         .groupBy(group_col)
         .agg(F.first("n_points").alias("n_points"),
              F.sum(squared_distance(F.col(x), F.col("_mu"))).alias("tss"))

@@ -271,28 +271,10 @@ def first_centroid_update(spark: SparkSession, base_dir: str) -> DataFrame:
     init = initial_centers(first_k_points(pts, req))
     model = km.centers_table(spark, init, "request_id").drop("run")
     assigned = km.assign_to_centers(pts, model, "request_id", km.model_bytes(init))
-    return coordinate_means(assigned, ["request_id", "cluster"]).select(
+    return km.coordinate_means(assigned, ["request_id", "cluster"]).select(
         "request_id", "cluster", "pos", "value", "n")
 
 
-def coordinate_means(df: DataFrame, keys: list[str], x: str = "x") -> DataFrame:
-    """Per key and coordinate position: the mean (sum / count) and the row count n.
-
-    The count rides along as an extra position, so one aggregate gives both.
-    """
-    values = F.concat(F.col(x), F.array(F.lit(1.0)))
-    sums = (
-        df.select(*keys, F.size(x).alias("_d"), F.posexplode(values).alias("pos", "v"))
-        .groupBy(*keys, "_d", "pos").agg(F.sum("v").alias("s"))
-    )
-    counts = sums.where(F.col("pos") == F.col("_d")).select(*keys, F.col("s").alias("_n"))
-    return (
-        sums.where(F.col("pos") < F.col("_d")).join(counts, keys)
-        .select(*keys, F.col("pos").cast("int").alias("pos"), (F.col("s") / F.col("_n")).alias("value"),
-                F.col("_n").cast("bigint").alias("n"))
-    )
-
-
 def embedding_cluster_summary(spark: SparkSession, base_dir: str, k: int = 3,
                               max_iter: int = 5) -> DataFrame:
     """Cluster the embedding vectors into k groups from the first k rows for at most
