@@ -18,28 +18,29 @@ from cairn.operators import kmeans as km
 from cairn.plans import clustering as cl
 
 
-def sampled_centroids(points: DataFrame, req: DataFrame) -> DataFrame:
-    """k distinct points per request and run, numbered 0..k-1 by their draw order.
+def sampled_centroids(points: DataFrame, req: DataFrame, group_col: str = "request_id") -> DataFrame:
+    """k distinct points per group and run, numbered 0..k-1 by their draw order.
 
-    ``points``: request_id, point_id, x. ``req``: request_id, k, runs, seed. Each
-    point meets every run of its request; ``row_number() <= literal`` keeps only the
-    best k rows of each (request, run) in each task before the shuffle.
+    ``points``: group, point_id, x. ``req``: group, k, runs, seed. Each point meets
+    every run of its group; ``row_number() <= literal`` keeps only the best k rows of
+    each (group, run) in each task before the shuffle. Groups with fewer than k
+    points give no rows.
     """
     k_max = req.agg(F.max("k")).first()[0] or 0
-    runs = req.select("request_id", "k", "seed", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run"))
+    runs = req.select(group_col, "k", "seed", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run"))
     draws = (
-        points.join(runs, "request_id")
+        points.join(runs, group_col)
         .withColumn("_u", keyed_uniform(F.col("seed"), F.col("run"), F.col("point_id")))
     )
-    w = Window.partitionBy("request_id", "run").orderBy("_u", "point_id")
+    w = Window.partitionBy(group_col, "run").orderBy("_u", "point_id")
     picked = (
         draws.withColumn("_rn", F.row_number().over(w))
         .where((F.col("_rn") <= F.lit(k_max)) & (F.col("_rn") <= F.col("k")))
     )
-    complete = picked.groupBy("request_id", "run").agg(F.count(F.lit(1)).alias("_got"), F.first("k").alias("_k"))
+    complete = picked.groupBy(group_col, "run").agg(F.count(F.lit(1)).alias("_got"), F.first("k").alias("_k"))
     return (
-        picked.join(complete.where(F.col("_got") == F.col("_k")), ["request_id", "run"], "left_semi")
-        .select("request_id", F.col("run").cast("int").alias("run"),
+        picked.join(complete.where(F.col("_got") == F.col("_k")), [group_col, "run"], "left_semi")
+        .select(group_col, F.col("run").cast("int").alias("run"),
                 (F.col("_rn") - 1).cast("int").alias("cluster"), "point_id", "x")
     )
 
