@@ -65,13 +65,17 @@ def valid_versions(raw: DataFrame) -> DataFrame:
 
 
 def rejected_versions(raw: DataFrame) -> DataFrame:
-    """Distinct versions with a non-null score outside 0..100, naming the offending columns."""
+    """Distinct versions with a non-null score outside 0..100, naming the offending columns.
+
+    Rows sharing (student_id, recorded_at) are copies, so filtering before removing
+    repeats gives the same rows while deduplicating only the rejected ones.
+    """
     bad = [F.when(F.col(s).isNotNull() & ~F.col(s).between(0, 100), F.lit(s)) for s in SCORE_COLUMNS]
     return (
         raw.select("student_id", "recorded_at", *SCORE_COLUMNS)
-        .dropDuplicates(["student_id", "recorded_at"])
         .withColumn("bad_columns", F.filter(F.array(*bad), lambda s: s.isNotNull()))
         .where(F.size("bad_columns") > 0)
+        .dropDuplicates(["student_id", "recorded_at"])
         .select("student_id", "recorded_at", "bad_columns",
                 *[F.col(s).cast("int").alias(s) for s in SCORE_COLUMNS])
     )
