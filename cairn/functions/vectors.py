@@ -40,14 +40,20 @@ def euclidean_distance(a: Column, b: Column) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
+# Squared distances within this relative gap count as a tie: points equidistant in
+# exact arithmetic can differ in the last bits depending on summation order.
+TIE_RTOL = 1e-12
+
+
 def nearest_center(x: Column, centers: Column) -> Column:
-    """Nearest entry of ``centers`` (array of struct<cluster int, center array<double>>)
-    as struct<d2 double, cluster int>. Struct ordering compares the squared distance
-    first, so on a tie the lower cluster id wins."""
-    return F.array_min(F.transform(
+    """Nearest entry of ``centers`` (array of struct<cluster int, center array<double>>,
+    sorted by cluster) as struct<d2 double, cluster int>; on a tie (within TIE_RTOL)
+    the lower cluster id wins."""
+    scored = F.transform(
         centers,
-        lambda c: F.struct(squared_distance(x, c["center"]).alias("d2"), c["cluster"].alias("cluster")),
-    ))
+        lambda c: F.struct(squared_distance(x, c["center"]).alias("d2"), c["cluster"].alias("cluster")))
+    best = F.array_min(F.transform(scored, lambda s: s["d2"]))
+    return F.filter(scored, lambda s: s["d2"] <= best * (1.0 + TIE_RTOL))[0]
 
 
 def dot(a: Column, b: Column) -> Column:

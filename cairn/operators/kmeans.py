@@ -30,11 +30,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.functions.vectors import nearest_center, squared_distance
+from cairn.functions.vectors import TIE_RTOL, nearest_center, squared_distance
 from cairn.session import MODEL_BROADCAST_LIMIT_BYTES
 
 Key = tuple[int, int]
@@ -126,41 +126,43 @@ def attach_model(points: DataFrame, model: DataFrame, group_col: str, size_bytes
     return points.join(side, group_col, "inner")
 
 
-def assign_to_centers(points: DataFrame, model: DataFrame, group_col: str,
-                      size_bytes: int, x: str = "x") -> DataFrame:
-    """Each point's nearest centroid per run: adds run, cluster, distance."""
-    joined = attach_model(points, model, group_col, size_bytes)
-    best = nearest_center(F.col(x), F.col("centers"))
-    return (
-        joined.withColumn("_best", best).drop("centers")
-        .withColumn("cluster", F.col("_best.cluster"))
-        .withColumn("distance", F.sqrt(F.col("_best.d2")))
-        .drop("_best")
-    )
-
+def _by_width(centers: Mapping[Key, Mapping[int, list[float]]]) -> dict[int, dict]:
+    """Problems grouped by vector width."""
+    out: dict[int, dict] = {}
+    for key, cs in centers.items():
+        width = len(next(iter(cs.values())))
+        out.setdefault(width, {})[key] = cs
+    return out
 
-def _step_stats(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]],
-                group_col: str, x: str) -> dict:
-    """One iteration's per-cluster sums for every active problem, in a single aggregate.
 
-    Each assigned point contributes its coordinates followed by (distance, squared
-    distance, 1) as ``(pos, value)`` pairs; one ``groupBy(group, run, cluster, pos)``
-    sums them, so coordinate sums, distance sums and counts come from the same
-    shuffle, combined map-side before it.
-    """
+def _assigned_parts(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]],
+                    group_col: str, x: str):
+    """Per vector width: (width, points of that width joined to their model rows with
+    the nearest centre in ``_b``)."""
     spark = points.sparkSession
-    model = centers_table(spark, centers, group_col)
-    joined = attach_model(points, model, group_col, model_bytes(centers))
-    best = nearest_center(F.col(x), F.col("centers"))
-    values = F.concat(F.col(x), F.array(F.sqrt(F.col("_b.d2")), F.col("_b.d2"), F.lit(1.0)))
-    rows = (
-        joined.select(group_col, "run", x, best.alias("_b"))
-        .select(group_col, "run", F.col("_b.cluster").alias("cluster"),
-                F.posexplode(values).alias("pos", "v"))
-        .groupBy(group_col, "run", "cluster", "pos")
-        .agg(F.sum("v").alias("s"))
-        .collect()
-    )
+    for width, part in sorted(_by_width(centers).items()):
+        model = centers_table(spark, part, group_col)
+        joined = attach_model(points.where(F.size(x) == width), model, group_col, model_bytes(part))
+        yield width, joined.withColumn("_b", nearest_center(F.col(x), F.col("centers"))).drop("centers")
+
+
+def assign(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]], group_col: str,
+           x: str = "x") -> DataFrame:
+    """Each point's nearest centroid for every run of its group: adds run, cluster, distance."""
+    out = None
+    for _, part in _assigned_parts(points, centers, group_col, x):
+        part = (part.withColumn("cluster", F.col("_b.cluster"))
+                .withColumn("distance", F.sqrt(F.col("_b.d2"))).drop("_b"))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        raise ValueError("no centroids to assign to")
+    return out
+
+
+def _decode_sums(rows, group_col: str) -> dict:
+    """Per problem and cluster: (n, distance sum, squared distance sum, mean vector) from
+    rows of (group, run, cluster, pos, s) where positions 0..d-1 are coordinate sums
+    and d, d+1, d+2 the distance sum, squared distance sum and count."""
     sums: dict = {}
     for r in rows:
         sums.setdefault((r[group_col], r["run"]), {}).setdefault(r["cluster"], {})[r["pos"]] = r["s"]
@@ -169,11 +171,96 @@ def _step_stats(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float
         for c, parts in by_cluster.items():
             d = len(parts) - 3
             n = parts[d + 2]
-            out.setdefault(key, {})[c] = (
-                int(round(n)), parts[d], parts[d + 1], [parts[i] / n for i in range(d)])
+            out.setdefault(key, {})[c] = (int(round(n)), parts[d], parts[d + 1], [parts[i] / n for i in range(d)])
     return out
 
 
+def _step_stats_sql(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]],
+                    group_col: str, x: str) -> dict:
+    """One iteration with built-in expressions only: nearest centre by array lambdas,
+    then one aggregate of coordinates, distance sums and counts as (pos, value) pairs."""
+    parts = None
+    for _, part in _assigned_parts(points, centers, group_col, x):
+        values = F.concat(F.col(x), F.array(F.sqrt(F.col("_b.d2")), F.col("_b.d2"), F.lit(1.0)))
+        long = part.select(group_col, "run", F.col("_b.cluster").alias("cluster"),
+                           F.posexplode(values).alias("pos", "v"))
+        parts = long if parts is None else parts.unionByName(long)
+    rows = parts.groupBy(group_col, "run", "cluster", "pos").agg(F.sum("v").alias("s")).collect()
+    return _decode_sums(rows, group_col)
+
+
+# Points per numpy block in the vectorised step: bounds the (points x centres x width)
+# difference array each task holds at once.
+BLOCK_CELLS = 4_000_000
+
+PARTIAL_SCHEMA = "grp long, run int, cluster int, pos int, s double"
+
+
+def _step_stats_vectorized(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]],
+                           group_col: str, x: str) -> dict:
+    """One iteration with numpy inside the tasks: each task reduces its points to
+    per-cluster partial sums, and one ``groupBy`` adds the partials across tasks.
+
+    The model (all active runs' centroids, model-sized) is broadcast; points are
+    neither replicated per run nor shuffled, only the partial sums are.
+    """
+    import numpy as np
+    spark = points.sparkSession
+    model: dict = {}
+    for (g, r), cs in centers.items():
+        ids = sorted(cs)
+        model.setdefault(int(g), []).append((int(r), ids, np.array([cs[c] for c in ids], dtype=float)))
+    shared = spark.sparkContext.broadcast(model)
+    block_cells = BLOCK_CELLS
+    tie_rtol = TIE_RTOL
+
+    # Defined here so it travels to the Python workers by value, needing no import of
+    # this package there.
+    def partial_sums(batches):
+        """For each Arrow batch: nearest centres of every active run of each group by
+        exact squared differences (the lowest cluster id among ties within TIE_RTOL), then
+        per (group, run, cluster) the coordinate sums, distance sums and count."""
+        import numpy as np
+        import pandas as pd
+        runs_by_group = shared.value
+        for pdf in batches:
+            out = []
+            for g, sub in pdf.groupby(group_col, sort=False):
+                runs = runs_by_group.get(int(g))
+                if not runs:
+                    continue
+                X = np.stack(sub[x].to_numpy()).astype(float)
+                n, d = X.shape
+                for run, ids, C in runs:
+                    k = len(ids)
+                    step = max(1, block_cells // max(1, k * d))
+                    acc = np.zeros((k, d + 3))
+                    for lo in range(0, n, step):
+                        xb = X[lo:lo + step]
+                        d2 = ((xb[:, None, :] - C[None, :, :]) ** 2).sum(-1)
+                        near = d2 <= d2.min(1, keepdims=True) * (1.0 + tie_rtol)
+                        j = near.argmax(1)
+                        best = d2[np.arange(len(xb)), j]
+                        np.add.at(acc, (j, slice(0, d)), xb)
+                        np.add.at(acc[:, d], j, np.sqrt(best))
+                        np.add.at(acc[:, d + 1], j, best)
+                        np.add.at(acc[:, d + 2], j, 1.0)
+                    for c in range(k):
+                        if acc[c, d + 2] > 0:
+                            for pos in range(d + 3):
+                                out.append((int(g), run, ids[c], pos, float(acc[c, pos])))
+            if out:
+                yield pd.DataFrame(out, columns=["grp", "run", "cluster", "pos", "s"])
+
+    try:
+        partial = points.select(group_col, x).mapInPandas(partial_sums, PARTIAL_SCHEMA)
+        rows = (partial.withColumnRenamed("grp", group_col)
+                .groupBy(group_col, "run", "cluster", "pos").agg(F.sum("s").alias("s")).collect())
+    finally:
+        shared.unpersist()
+    return _decode_sums(rows, group_col)
+
+
 def _moved(old: Mapping[int, list[float]], new: Mapping[int, list[float]], tol: float) -> bool:
     for c, vec in new.items():
         prev = old.get(c)
@@ -221,14 +308,16 @@ def _load_state(spark: SparkSession, state_dir: str, result: LloydResult,
 def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
           max_iter: Mapping[int, int] | int, group_col: str = "grp", x: str = "x",
           tol: float = 1e-9, state_dir: str | None = None,
-          stop_after_steps: int | None = None) -> LloydResult:
+          stop_after_steps: int | None = None, engine: str = "vectorized") -> LloydResult:
     """Run Lloyd iterations for every problem in ``init`` (``(group, run) -> {cluster: center}``).
 
     ``points`` holds ``group_col`` and the coordinate column ``x``; every run of a
     group uses the group's points. ``max_iter`` is one cap or a cap per group. With
     ``state_dir`` each completed iteration is appended there and a later call
     resumes from it. ``stop_after_steps`` ends the call early, as an interrupted job
-    would; the result is then partial.
+    would; the result is then partial. ``engine`` is "vectorized" (numpy per task,
+    partial sums combined by Spark) or "sql" (built-in expressions only); both give
+    the same assignments.
     """
     spark = points.sparkSession
     caps = max_iter if isinstance(max_iter, Mapping) else {g: max_iter for g, _ in init}
@@ -246,7 +335,8 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
         while active:
             if stop_after_steps is not None and steps_run >= stop_after_steps:
                 break
-            stats = _step_stats(used, active, group_col, x)
+            step_fn = _step_stats_vectorized if engine == "vectorized" else _step_stats_sql
+            stats = step_fn(used, active, group_col, x)
             step += 1
             steps_run += 1
             new_rows = []

@@ -87,8 +87,7 @@ def _first_mode_run(spark: SparkSession, base_dir: str, state_dir: str | None =
 
 
 def _final_assignments(spark: SparkSession, result: km.LloydResult, pts: DataFrame) -> DataFrame:
-    model = result.centers_df(spark, "request_id").drop("run")
-    return km.assign_to_centers(pts, model, "request_id", km.model_bytes(result.final)).drop("run")
+    return km.assign(pts, result.final, "request_id").drop("run")
 
 
 # --------------------------------------------------------------------------- jobs
@@ -259,9 +258,7 @@ def assign_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     req = requests(spark, base_dir, "first")
     pts = request_points(spark, base_dir, "first")
     init = initial_centers(first_k_points(pts, req))
-    model = km.centers_table(spark, init, "request_id").drop("run")
-    return km.assign_to_centers(pts, model, "request_id", km.model_bytes(init)).select(
-        "request_id", "point_id", "cluster", "distance")
+    return km.assign(pts, init, "request_id").select("request_id", "point_id", "cluster", "distance")
 
 
 def first_centroid_update(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,8 +266,7 @@ def first_centroid_update(spark: SparkSession, base_dir: str) -> DataFrame:
     req = requests(spark, base_dir, "first")
     pts = request_points(spark, base_dir, "first")
     init = initial_centers(first_k_points(pts, req))
-    model = km.centers_table(spark, init, "request_id").drop("run")
-    assigned = km.assign_to_centers(pts, model, "request_id", km.model_bytes(init))
+    assigned = km.assign(pts, init, "request_id")
     return km.coordinate_means(assigned, ["request_id", "cluster"]).select(
         "request_id", "cluster", "pos", "value", "n")
 

@@ -124,10 +124,10 @@ def library_kmeans_wssse(spark: SparkSession, base_dir: str) -> DataFrame:
     init = {(g, 0): c for (g, r), c in _collect_init(sampled_centroids(pts, req)).items()}
     caps = {r["request_id"]: r["max_iter"] for r in req.collect()}
     result = km.lloyd(pts.withColumnRenamed("request_id", "grp"), init, caps, group_col="grp")
-    model = result.centers_df(spark, "request_id").drop("run")
-    assigned = km.assign_to_centers(pts, model, "request_id", km.model_bytes(result.final))
+    assigned = km.assign(pts, result.final, "request_id")
     wssse = assigned.groupBy("request_id").agg(F.sum(F.col("distance") * F.col("distance")).alias("wssse"))
-    tss = km.total_sum_of_squares(pts.join(model.select("request_id"), "request_id", "left_semi"), "request_id")
+    fitted = spark.createDataFrame([(g,) for g, _ in result.final], "request_id long")
+    tss = km.total_sum_of_squares(pts.join(fitted, "request_id", "left_semi"), "request_id")
     ks = spark.createDataFrame([(g, len(init[(g, 0)])) for (g, _) in init], "request_id long, k int")
     return tss.join(wssse, "request_id").join(ks, "request_id").select(
         "request_id", "n_points", "k", "tss", "wssse")

@@ -4,6 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 
+TIE_RTOL = 1e-12
+
+
+def _nearest(d2):
+    """Lowest index among squared distances tied (within TIE_RTOL) with the minimum."""
+    return (d2 <= d2.min(1, keepdims=True) * (1 + TIE_RTOL)).argmax(1)
+
 
 def lloyd(X: np.ndarray, init: dict[int, np.ndarray], max_iter: int, tol: float = 1e-9):
     """Return (history, final centers, converged). history[i] maps cluster -> (n, mean_dist, sse)."""
@@ -14,7 +21,7 @@ def lloyd(X: np.ndarray, init: dict[int, np.ndarray], max_iter: int, tol: float
         ids = sorted(centers)
         C = np.array([centers[c] for c in ids])
         d2 = ((X[:, None, :] - C[None, :, :]) ** 2).sum(-1)
-        j = np.argmin(d2, axis=1)
+        j = _nearest(d2)
         dist = np.sqrt(d2[np.arange(len(X)), j])
         stats, new = {}, {}
         for idx, c in enumerate(ids):
@@ -34,7 +41,7 @@ def assign(X: np.ndarray, centers: dict[int, np.ndarray]):
     ids = sorted(centers)
     C = np.array([centers[c] for c in ids])
     d2 = ((X[:, None, :] - C[None, :, :]) ** 2).sum(-1)
-    j = np.argmin(d2, axis=1)
+    j = _nearest(d2)
     return np.array(ids)[j], np.sqrt(d2[np.arange(len(X)), j])
 
 

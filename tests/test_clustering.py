@@ -57,8 +57,7 @@ def test_hand_case(spark):
 
 def test_tie_goes_to_lower_cluster(spark):
     pts = spark.createDataFrame([(1, 0, [5.0, 0.0])], "grp long, point_id long, x array<double>")
-    model = km.centers_table(spark, {(1, 0): {0: [0.0, 0.0], 1: [10.0, 0.0]}}, "grp").drop("run")
-    (row,) = km.assign_to_centers(pts, model, "grp", 100).collect()
+    (row,) = km.assign(pts, {(1, 0): {0: [0.0, 0.0], 1: [10.0, 0.0]}}, "grp").collect()
     assert row.cluster == 0 and row.distance == 5.0
 
 
@@ -183,3 +182,19 @@ def test_resume_gives_identical_history(spark, small_dir, scratch):
         assert x[:5] == y[:5] and x[5] == pytest.approx(y[5], rel=1e-12)
     assert full.final.keys() == resumed.final.keys()
     assert full.iterations == resumed.iterations
+
+
+def test_engines_agree(spark, small_dir):
+    req = cl.requests(spark, small_dir, "first")
+    pts = cl.request_points(spark, small_dir, "first")
+    init = cl.initial_centers(cl.first_k_points(pts, req))
+    caps = {r.request_id: r.max_iter for r in req.collect()}
+    grp = pts.withColumnRenamed("request_id", "grp")
+    a = km.lloyd(grp, init, caps, group_col="grp", engine="vectorized")
+    b = km.lloyd(grp, init, caps, group_col="grp", engine="sql")
+    assert a.iterations == b.iterations and a.converged == b.converged
+    ha = sorted(a.history, key=lambda h: h[:4])
+    hb = sorted(b.history, key=lambda h: h[:4])
+    assert [h[:5] for h in ha] == [h[:5] for h in hb]
+    for x, y in zip(ha, hb):
+        assert x[5] == pytest.approx(y[5], rel=1e-9) and x[6] == pytest.approx(y[6], rel=1e-9)
