@@ -147,16 +147,69 @@ def _assigned_parts(points: DataFrame, centers: Mapping[Key, Mapping[int, list[f
 
 
 def assign(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]], group_col: str,
-           x: str = "x") -> DataFrame:
-    """Each point's nearest centroid for every run of its group: adds run, cluster, distance."""
-    out = None
-    for _, part in _assigned_parts(points, centers, group_col, x):
-        part = (part.withColumn("cluster", F.col("_b.cluster"))
-                .withColumn("distance", F.sqrt(F.col("_b.d2"))).drop("_b"))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
+           x: str = "x", engine: str = "vectorized") -> DataFrame:
+    """Each point's nearest centroid for every run of its group: adds run, cluster, distance.
+
+    "vectorized" computes distances with numpy inside each task (all input columns
+    pass through); "sql" uses built-in array expressions only. Ties within TIE_RTOL
+    go to the lower cluster id in both.
+    """
+    if not centers:
         raise ValueError("no centroids to assign to")
-    return out
+    if engine == "sql":
+        out = None
+        for _, part in _assigned_parts(points, centers, group_col, x):
+            part = (part.withColumn("cluster", F.col("_b.cluster"))
+                    .withColumn("distance", F.sqrt(F.col("_b.d2"))).drop("_b"))
+            out = part if out is None else out.unionByName(part)
+        return out
+    import numpy as np
+    spark = points.sparkSession
+    model: dict = {}
+    for (g, r), cs in centers.items():
+        ids = sorted(cs)
+        model.setdefault(int(g), []).append((int(r), ids, np.array([cs[c] for c in ids], dtype=float)))
+    shared = spark.sparkContext.broadcast(model)
+    block_cells = BLOCK_CELLS
+    tie_rtol = TIE_RTOL
+    schema = T.StructType(points.schema.fields + [
+        T.StructField("run", T.IntegerType(), False),
+        T.StructField("cluster", T.IntegerType(), False),
+        T.StructField("distance", T.DoubleType(), False),
+    ])
+
+    # Defined here so it travels to the Python workers by value.
+    def nearest(batches):
+        import numpy as np
+        import pandas as pd
+        runs_by_group = shared.value
+        for pdf in batches:
+            parts = []
+            for g, sub in pdf.groupby(group_col, sort=False):
+                runs = runs_by_group.get(int(g))
+                if not runs:
+                    continue
+                X = np.stack(sub[x].to_numpy()).astype(float)
+                n, d = X.shape
+                for run, ids, C in runs:
+                    ids_arr = np.asarray(ids, dtype=np.int32)
+                    step = max(1, block_cells // max(1, len(ids) * d))
+                    cl = np.empty(n, dtype=np.int32)
+                    dist = np.empty(n)
+                    for lo in range(0, n, step):
+                        d2 = ((X[lo:lo + step, None, :] - C[None, :, :]) ** 2).sum(-1)
+                        j = (d2 <= d2.min(1, keepdims=True) * (1.0 + tie_rtol)).argmax(1)
+                        cl[lo:lo + step] = ids_arr[j]
+                        dist[lo:lo + step] = np.sqrt(d2[np.arange(len(j)), j])
+                    out = sub.copy()
+                    out["run"] = np.int32(run)
+                    out["cluster"] = cl
+                    out["distance"] = dist
+                    parts.append(out)
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return points.mapInPandas(nearest, schema)
 
 
 def _decode_sums(rows, group_col: str) -> dict:
