@@ -90,6 +90,26 @@ def _final_assignments(spark: SparkSession, result: km.LloydResult, pts: DataFra
     return km.assign(pts, result.final, "request_id").drop("run")
 
 
+def run_lloyd_requests(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """The clustering job for 'first' requests, with its outputs written under ``out_dir``:
+    ``history`` (per request, iteration and cluster), ``centroids`` (final, long form)
+    and ``assignments`` (final). Progress is kept in ``out_dir/state``; a rerun after
+    a stop resumes from the last completed iteration, and finished outputs are
+    rewritten identically.
+    """
+    root = out_dir.rstrip("/")
+    result, pts, _ = _first_mode_run(spark, base_dir, state_dir=f"{root}/state")
+    paths = {name: f"{root}/{name}" for name in ("history", "centroids", "assignments")}
+    result.history_df(spark, "request_id").drop("finished").write.mode("overwrite").parquet(paths["history"])
+    (result.centers_df(spark, "request_id")
+     .select("request_id", F.explode("centers").alias("c"))
+     .select("request_id", F.col("c.cluster").alias("cluster"), F.posexplode("c.center").alias("pos", "value"))
+     .write.mode("overwrite").parquet(paths["centroids"]))
+    (_final_assignments(spark, result, pts).select("request_id", "point_id", "cluster", "distance")
+     .write.mode("overwrite").parquet(paths["assignments"]))
+    return paths
+
+
 # --------------------------------------------------------------------------- jobs
 
 def point_vector_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -198,3 +198,20 @@ def test_engines_agree(spark, small_dir):
     assert [h[:5] for h in ha] == [h[:5] for h in hb]
     for x, y in zip(ha, hb):
         assert x[5] == pytest.approx(y[5], rel=1e-9) and x[6] == pytest.approx(y[6], rel=1e-9)
+
+
+def test_lloyd_job_writes_outputs_and_resumes(spark, small_dir, scratch):
+    import uuid
+    out = f"{scratch}/lloyd-job-{uuid.uuid4().hex}"
+    req = cl.requests(spark, small_dir, "first")
+    pts = cl.request_points(spark, small_dir, "first").withColumnRenamed("request_id", "grp")
+    init = cl.initial_centers(cl.first_k_points(pts.withColumnRenamed("grp", "request_id"), req))
+    caps = {r.request_id: r.max_iter for r in req.collect()}
+    km.lloyd(pts, init, caps, group_col="grp", state_dir=f"{out}/state", stop_after_steps=2)
+    paths = cl.run_lloyd_requests(spark, small_dir, out)
+    hist = spark.read.parquet(paths["history"])
+    expected = cl.lloyd_cluster_stats(spark, small_dir)
+    key = ["request_id", "iteration", "cluster", "n"]
+    assert sorted(map(tuple, hist.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
+    assert spark.read.parquet(paths["assignments"]).count() == cl.lloyd_assignments(spark, small_dir).count()
+    assert spark.read.parquet(paths["centroids"]).count() == cl.lloyd_final_centroids(spark, small_dir).count()
