@@ -148,29 +148,27 @@ def kernel_density(long: DataFrame, grid_points: int = 101) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both values are present.
 
-    r = covar_samp / (stddev_samp(a) * stddev_samp(b)) on the same rows, null when
-    fewer than two rows remain or either side is constant (no error under ANSI
-    mode). One aggregate computes every pair; the diagonal is 1 unless null.
+    Each row is exploded into the unordered pairs it has both values for, and one
+    ``groupBy(pair)`` computes count, covariance and the two standard deviations
+    (combined map-side). r = covar_samp / (stddev_samp(a) * stddev_samp(b)) on the
+    same rows; null below two rows or for a constant side (no error under ANSI
+    mode); the diagonal is 1 unless null. Both orders of a pair are emitted.
     """
     cols = list(columns)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            key = f"{i}_{cols.index(b)}"
-            aggs += [F.covar_samp(xa, xb).alias(f"cv_{key}"), F.stddev_samp(xa).alias(f"sa_{key}"),
-                     F.stddev_samp(xb).alias(f"sb_{key}"), F.count_if(both).alias(f"n_{key}")]
-            pairs.append((a, b, key))
-    one = df.agg(*aggs)
-    rows = []
-    for a, b, key in pairs:
-        ok = (F.col(f"n_{key}") >= 2) & (F.col(f"sa_{key}") > 0) & (F.col(f"sb_{key}") > 0)
-        r = F.when(ok, F.lit(1.0) if a == b else
-                   F.col(f"cv_{key}") / (F.col(f"sa_{key}") * F.col(f"sb_{key}")))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return one.select(F.explode(F.array(*rows)).alias("_p")).select("_p.*")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ])).alias("_p")).select("_p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cv"),
+        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    names = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0))
+               .otherwise(F.col("cv") / (F.col("sx") * F.col("sy"))))
+    upper = names.join(stats, ["col_a", "col_b"], "left").select("col_a", "col_b", r.alias("r"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return upper.unionByName(lower)
