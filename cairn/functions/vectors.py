@@ -56,10 +56,6 @@ def nearest_center(x: Column, centers: Column) -> Column:
     return F.filter(scored, lambda s: s["d2"] <= best * (1.0 + TIE_RTOL))[0]
 
 
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda acc, v: acc + v)
-
-
 def format_point_line(x: Column, label: Column) -> Column:
     """Coordinates then label, joined by single commas. Doubles are written in their
     shortest text that parses back to the same value; a null label gives an empty field."""

@@ -21,8 +21,7 @@ CATEGORY_COLUMNS = ["gender", "race_ethnicity", "parental_level_of_education", "
 SCORE_COLUMNS = ["math_score", "reading_score", "writing_score"]
 CURRENT_COLUMNS = ["student_id", "recorded_at", "ingested_at", *CATEGORY_COLUMNS, *SCORE_COLUMNS]
 
-# Columns coded by sorted value order, and the fixed codes of the ethnicity groups.
-SORTED_CODE_COLUMNS = ["gender", "parental_level_of_education", "lunch", "test_preparation_course"]
+# Fixed codes of the ethnicity groups; the other categories are coded in sorted order.
 RACE_CODES = {"group a": 1, "group b": 2, "group c": 3, "group d": 4, "group e": 5}
 CODE_NAMES = {"gender": "gender_code", "race_ethnicity": "race_code",
               "parental_level_of_education": "education_code", "lunch": "lunch_code",

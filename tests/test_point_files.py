@@ -79,3 +79,25 @@ def test_written_point_files_round_trip(spark, small_dir, scratch):
     assert back_rows == orig
     with pytest.raises(Exception):
         pf.write_point_sets(spark, small_dir, out)
+
+
+def test_read_point_text_numbers_lines_per_file(spark, scratch):
+    import os
+    from cairn.sources.files import read_point_text
+    folder = f"{scratch}/raw-{uuid.uuid4().hex}"
+    os.makedirs(f"{folder}/a")
+    # made-up point files
+    contents = {"a/one.csv": ["1,2,x", "", "3,4,y"], "a/two.csv": [f"{i},{i},z" for i in range(500)]}
+    for name, lines in contents.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = read_point_text(spark, f"{folder}/a").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r.file_path.rsplit("/", 1)[-1], {})[r.line_no] = r.line
+    assert by_file["one.csv"] == {1: "1,2,x", 2: "", 3: "3,4,y"}
+    assert by_file["two.csv"] == {i + 1: f"{i},{i},z" for i in range(500)}
