@@ -37,9 +37,10 @@ def sampled_centroids(points: DataFrame, req: DataFrame, group_col: str = "reque
         draws.withColumn("_rn", F.row_number().over(w))
         .where((F.col("_rn") <= F.lit(k_max)) & (F.col("_rn") <= F.col("k")))
     )
-    complete = picked.groupBy(group_col, "run").agg(F.count(F.lit(1)).alias("_got"), F.first("k").alias("_k"))
+    # Same partitioning as the draw, over at most k rows per group: no extra shuffle.
+    got = F.count(F.lit(1)).over(Window.partitionBy(group_col, "run"))
     return (
-        picked.join(complete.where(F.col("_got") == F.col("_k")), [group_col, "run"], "left_semi")
+        picked.withColumn("_got", got).where(F.col("_got") == F.col("k"))
         .select(group_col, F.col("run").cast("int").alias("run"),
                 (F.col("_rn") - 1).cast("int").alias("cluster"), "point_id", "x")
     )
