@@ -38,6 +38,12 @@ def kmeans_classifier(train: DataFrame, test: DataFrame, k: int = 2, seed: int =
     return model, pred
 
 
+def ml_kmeans(df: DataFrame, k: int, seed: int, max_iter: int = 20):
+    """Library k-means on a ``features`` column; returns the model and its centres."""
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(df)
+    return model, [[float(v) for v in c] for c in model.clusterCenters()]
+
+
 def logistic_regression(train: DataFrame, test: DataFrame, max_iter: int = 100, reg: float = 0.0):
     """Unregularised binary logistic regression; prediction = probability of 1 above 0.5."""
     model = LogisticRegression(maxIter=max_iter, regParam=reg, family="binomial").fit(train)

@@ -172,3 +172,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     lower = upper.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
     return upper.unionByName(lower)
+
+
+def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (a distributed top-n, not a global sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def table_shape(df: DataFrame) -> DataFrame:
+    """One row: the row count and the column count."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(df.columns)).alias("columns"))

@@ -36,6 +36,13 @@ def point_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return pt.rejected_lines(pt.classify_lines(_lines(spark, base_dir)))
 
 
+def load_point_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Raw headerless point files under ``path`` as (typed points, rejected lines)."""
+    from cairn.sources.files import read_point_text
+    classified = pt.classify_lines(read_point_text(spark, path))
+    return pt.valid_points(classified), pt.rejected_lines(classified)
+
+
 def cluster_folders(points: DataFrame, k: int = FOLDER_K, max_iter: int = FOLDER_MAX_ITER) -> DataFrame:
     """Lloyd k-means per folder over its valid lines of the folder's most frequent width,
     starting from the folder's first k lines by row_index; one row per folder and iteration."""

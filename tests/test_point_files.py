@@ -101,3 +101,16 @@ def test_read_point_text_numbers_lines_per_file(spark, scratch):
         by_file.setdefault(r.file_path.rsplit("/", 1)[-1], {})[r.line_no] = r.line
     assert by_file["one.csv"] == {1: "1,2,x", 2: "", 3: "3,4,y"}
     assert by_file["two.csv"] == {i + 1: f"{i},{i},z" for i in range(500)}
+
+
+def test_load_point_files_matches_line_records(spark, scratch):
+    import os
+    folder = f"{scratch}/load-{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    # made-up point file with a blank line and a bad coordinate
+    with open(f"{folder}/p.csv", "w") as fh:
+        fh.write("1,2,a\n\n3,n/a,b\n4,5,c\r\n")
+    ok, bad = pf.load_point_files(spark, folder)
+    assert sorted((r.line_no, r.row_index, tuple(r.x), r.label) for r in ok.collect()) == [
+        (1, 0, (1.0, 2.0), "a"), (4, 2, (4.0, 5.0), "c")]
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "non_numeric")]

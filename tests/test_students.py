@@ -128,3 +128,10 @@ def test_write_student_tables(spark, small_dir, scratch):
     assert glob.glob(f"{paths['regression']}/part-*")
     with pytest.raises(Exception):
         plan.write_student_tables(spark, small_dir, out)
+
+
+def test_generic_head_and_shape(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "id int, v string")
+    assert [r.id for r in pf.head_rows(df, ["id"], 2).collect()] == [1, 2]
+    (shape,) = pf.table_shape(df).collect()
+    assert (shape.rows, shape.columns) == (3, 2)
