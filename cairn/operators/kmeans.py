@@ -120,6 +120,32 @@ def model_bytes(centers: Mapping[Key, Mapping[int, list[float]]]) -> int:
     return sum(32 + sum(24 + 8 * len(v) for v in cs.values()) for cs in centers.values())
 
 
+def model_batches(centers: Mapping[Key, Mapping[int, list[float]]],
+                  limit: int | None = None) -> list[dict]:
+    """Split problems into batches whose model tables each fit the broadcast limit
+    (``MODEL_BROADCAST_LIMIT_BYTES`` unless given); a batch closes before a problem
+    that would push it over."""
+    if limit is None:
+        limit = MODEL_BROADCAST_LIMIT_BYTES
+    by_group: dict = {}
+    for key, cs in centers.items():
+        by_group.setdefault(key[0], {})[key] = cs
+    batches: list[dict] = []
+    current: dict = {}
+    size = 0
+    for group in sorted(by_group):
+        for key, cs in sorted(by_group[group].items()):
+            b = model_bytes({key: cs})
+            if current and size + b > limit:
+                batches.append(current)
+                current, size = {}, 0
+            current[key] = cs
+            size += b
+    if current:
+        batches.append(current)
+    return batches
+
+
 def attach_model(points: DataFrame, model: DataFrame, group_col: str, size_bytes: int) -> DataFrame:
     """Join points to a driver-built model table on the group; broadcast below the limit."""
     side = F.broadcast(model) if size_bytes <= MODEL_BROADCAST_LIMIT_BYTES else model
@@ -151,12 +177,13 @@ def assign(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]],
     """Each point's nearest centroid for every run of its group: adds run, cluster, distance.
 
     "vectorized" computes distances with numpy inside each task (all input columns
-    pass through); "sql" uses built-in array expressions only. Ties within TIE_RTOL
-    go to the lower cluster id in both.
+    pass through) against a broadcast model; "sql" uses built-in array expressions
+    and is also used when the model exceeds the broadcast limit, joining it without
+    broadcast. Ties within TIE_RTOL go to the lower cluster id in both.
     """
     if not centers:
         raise ValueError("no centroids to assign to")
-    if engine == "sql":
+    if engine == "sql" or model_bytes(centers) > MODEL_BROADCAST_LIMIT_BYTES:
         out = None
         for _, part in _assigned_parts(points, centers, group_col, x):
             part = (part.withColumn("cluster", F.col("_b.cluster"))
@@ -388,8 +415,12 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
         while active:
             if stop_after_steps is not None and steps_run >= stop_after_steps:
                 break
-            step_fn = _step_stats_vectorized if engine == "vectorized" else _step_stats_sql
-            stats = step_fn(used, active, group_col, x)
+            if engine == "vectorized":
+                stats = {}
+                for batch in model_batches(active):
+                    stats.update(_step_stats_vectorized(used, batch, group_col, x))
+            else:
+                stats = _step_stats_sql(used, active, group_col, x)
             step += 1
             steps_run += 1
             new_rows = []

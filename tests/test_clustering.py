@@ -215,3 +215,28 @@ def test_lloyd_job_writes_outputs_and_resumes(spark, small_dir, scratch):
     assert sorted(map(tuple, hist.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
     assert spark.read.parquet(paths["assignments"]).count() == cl.lloyd_assignments(spark, small_dir).count()
     assert spark.read.parquet(paths["centroids"]).count() == cl.lloyd_final_centroids(spark, small_dir).count()
+
+
+def test_model_batches_respect_the_limit():
+    centers = {(g, r): {0: [0.0] * 10, 1: [1.0] * 10} for g in range(5) for r in range(4)}
+    one = km.model_bytes({(0, 0): centers[(0, 0)]})
+    batches = km.model_batches(centers, limit=one * 3)
+    assert sum(len(b) for b in batches) == len(centers)
+    assert all(km.model_bytes(b) <= one * 3 for b in batches)
+    assert {k for b in batches for k in b} == set(centers)
+
+
+def test_batched_steps_give_the_same_history(spark):
+    pts = spark.createDataFrame(
+        [(g, i, [float(i % 7), float((i * 3) % 5)]) for g in (1, 2) for i in range(40)],
+        "grp long, point_id long, x array<double>")
+    init = {(g, r): {0: [0.0, 0.0], 1: [6.0, 4.0], 2: [float(r), 1.0]} for g in (1, 2) for r in range(3)}
+    whole = km.lloyd(pts, init, 10, group_col="grp")
+    original = km.MODEL_BROADCAST_LIMIT_BYTES
+    try:
+        km.MODEL_BROADCAST_LIMIT_BYTES = km.model_bytes({(1, 0): init[(1, 0)]}) * 2
+        assert len(km.model_batches(init)) == 3
+        split = km.lloyd(pts, init, 10, group_col="grp")
+    finally:
+        km.MODEL_BROADCAST_LIMIT_BYTES = original
+    assert sorted(whole.history) == sorted(split.history)
