@@ -57,20 +57,24 @@ def cluster_folders(points: DataFrame, k: int = FOLDER_K, max_iter: int = FOLDER
     # Folder ids: a numbering of the distinct folder names (one row per folder).
     folders = used.select("folder").distinct().withColumn(
         "grp", F.dense_rank().over(Window.orderBy("folder")).cast("bigint"))
-    keyed = used.join(folders, "folder").select("grp", "folder", "row_index", "x")
-    first = (
-        keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("grp").orderBy("row_index")))
-        .where(F.col("_rn") <= k)
-        .select("grp", "folder", (F.col("_rn") - 1).cast("int").alias("cluster"), "x")
-        .collect()
-    )
-    init: dict = {}
-    names: dict = {}
-    for r in first:
-        init.setdefault((r["grp"], 0), {})[r["cluster"]] = list(r["x"])
-        names[r["grp"]] = r["folder"]
-    init = {key: c for key, c in init.items() if len(c) == k}
-    result = km.lloyd(keyed.select("grp", "x"), init, max_iter, group_col="grp")
+    # Parsed once: the first-k draw and every iteration read the same keyed points.
+    keyed = used.join(folders, "folder").select("grp", "folder", "row_index", "x").persist()
+    try:
+        first = (
+            keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("grp").orderBy("row_index")))
+            .where(F.col("_rn") <= k)
+            .select("grp", "folder", (F.col("_rn") - 1).cast("int").alias("cluster"), "x")
+            .collect()
+        )
+        init: dict = {}
+        names: dict = {}
+        for r in first:
+            init.setdefault((r["grp"], 0), {})[r["cluster"]] = list(r["x"])
+            names[r["grp"]] = r["folder"]
+        init = {key: c for key, c in init.items() if len(c) == k}
+        result = km.lloyd(keyed.select("grp", "x"), init, max_iter, group_col="grp")
+    finally:
+        keyed.unpersist()
     folder_names = spark.createDataFrame(list(names.items()), "grp long, folder string")
     return (
         result.iteration_df(spark, "grp").join(folder_names, "grp")
