@@ -56,10 +56,12 @@ def _logistic_scores(model, df: DataFrame, threshold: float) -> DataFrame:
         "id", "label", (prob > threshold).cast("double").alias("prediction"), prob.alias("probability"))
 
 
-def tuned_logistic_regression(train: DataFrame, test: DataFrame, max_iter: int = 100):
+def tuned_logistic_regression(train: DataFrame, test: DataFrame, max_iter: int = 100, model=None):
     """Logistic regression whose threshold is the training probability of best F-measure
-    (ties to the highest), found with the exact threshold curve."""
-    model, _ = logistic_regression(train, test, max_iter)
+    (ties to the highest), found with the exact threshold curve. A logistic model
+    already fitted on ``train`` may be passed in to avoid fitting it again."""
+    if model is None:
+        model, _ = logistic_regression(train, test, max_iter)
     scored = _logistic_scores(model, train, 0.5).select(
         F.lit("m").alias("model"), F.lit("train").alias("split"), "label", F.col("probability").alias("score"))
     curve = ev.threshold_curve(scored, ["model", "split"], "score", "label")

@@ -138,10 +138,11 @@ def decision_tree_structure(spark: SparkSession, base_dir: str) -> DataFrame:
 def status_model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test predictions of the five status classifiers, tagged by model; one split reused."""
     train, test = _parts(status_data(spark, base_dir))
+    logit, logit_pred = md.logistic_regression(train, test)
     preds = {
         "kmeans2": md.kmeans_classifier(train, test)[1],
-        "logistic": md.logistic_regression(train, test)[1],
-        "tuned_logistic": md.tuned_logistic_regression(train, test)[1],
+        "logistic": logit_pred,
+        "tuned_logistic": md.tuned_logistic_regression(train, test, model=logit)[1],
         "tree": md.decision_tree(train, test)[1],
         "linear_svc": md.linear_svc(train, test)[1],
     }
