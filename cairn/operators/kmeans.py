@@ -4,14 +4,11 @@ A *problem* is one ``(group, run)`` pair: a clustering request (the group) and o
 restart of it (the run). All problems advance together, one Spark job per
 iteration:
 
-1. the current centroids of every active problem form a small model table
-   ``(group, run, centers array<struct<cluster, center>>)`` built on the driver;
-2. the cached points join it on the group (broadcast when its size, known exactly
-   on the driver, is under the limit; a shuffle join otherwise), so each point
-   meets every active run of its group;
-3. each point takes its nearest centroid (ties to the lower id) and one
-   ``groupBy(group, run, cluster)`` with map-side partial aggregation returns
-   count, distance sums and the coordinate mean.
+1. the current centroids of the active problems are sent to all tasks, in batches of
+   bounded size;
+2. each task assigns its cached points to their nearest centroids (ties to the lower id)
+   with numpy and adds up counts, distances and coordinates by cluster;
+3. one ``groupBy`` adds the tasks' sums.
 
 Only k x d numbers per problem come back to the driver, which tests convergence
 and builds the next model table, so the plan never grows with the iteration count.
@@ -29,7 +26,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from hashlib import sha256
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,10 +146,9 @@ def model_batches(centers: Mapping[Key, Mapping[int, list[float]]],
     return batches
 
 
-def attach_model(points: DataFrame, model: DataFrame, group_col: str, size_bytes: int) -> DataFrame:
-    """Join points to a driver-built model table on the group; broadcast below the limit."""
-    side = F.broadcast(model) if size_bytes <= MODEL_BROADCAST_LIMIT_BYTES else model
-    return points.join(side, group_col, "inner")
+def attach_model(points: DataFrame, model: DataFrame, group_col: str) -> DataFrame:
+    """Join points to one batch of a driver-built model (see ``model_batches``) on the group."""
+    return points.join(F.broadcast(model), group_col, "inner")
 
 
 def _by_width(centers: Mapping[Key, Mapping[int, list[float]]]) -> dict[int, dict]:
@@ -166,9 +165,10 @@ def _assigned_parts(points: DataFrame, centers: Mapping[Key, Mapping[int, list[f
     """Per vector width: (width, points of that width joined to their model rows with
     the nearest centre in ``_b``)."""
     spark = points.sparkSession
-    for width, part in sorted(_by_width(centers).items()):
+    parts = [(width, part) for width, all_ in sorted(_by_width(centers).items()) for part in model_batches(all_)]
+    for width, part in parts:
         model = centers_table(spark, part, group_col)
-        joined = attach_model(points.where(F.size(x) == width), model, group_col, model_bytes(part))
+        joined = attach_model(points.where(F.size(x) == width), model, group_col)
         yield width, joined.withColumn("_b", nearest_center(F.col(x), F.col("centers"))).drop("centers")
 
 
@@ -177,19 +177,26 @@ def assign(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]],
     """Each point's nearest centroid for every run of its group: adds run, cluster, distance.
 
     "vectorized" computes distances with numpy inside each task (all input columns
-    pass through) against a broadcast model; "sql" uses built-in array expressions
-    and is also used when the model exceeds the broadcast limit, joining it without
-    broadcast. Ties within TIE_RTOL go to the lower cluster id in both.
+    pass through); "sql" uses built-in array expressions. Both take the problems in
+    batches of bounded size. Ties within TIE_RTOL go to the lower cluster id in both.
+    Without centroids there are no rows.
     """
     if not centers:
-        raise ValueError("no centroids to assign to")
-    if engine == "sql" or model_bytes(centers) > MODEL_BROADCAST_LIMIT_BYTES:
+        return points.where(F.lit(False)).select(
+            "*", F.lit(0).alias("run"), F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    if engine == "sql":
         out = None
         for _, part in _assigned_parts(points, centers, group_col, x):
             part = (part.withColumn("cluster", F.col("_b.cluster"))
                     .withColumn("distance", F.sqrt(F.col("_b.d2"))).drop("_b"))
             out = part if out is None else out.unionByName(part)
         return out
+    parts = [_assign_batch(points, batch, group_col, x) for batch in model_batches(centers)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _assign_batch(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]], group_col: str,
+                  x: str) -> DataFrame:
     import numpy as np
     spark = points.sparkSession
     model: dict = {}
@@ -351,6 +358,22 @@ def _moved(old: Mapping[int, list[float]], new: Mapping[int, list[float]], tol:
     return False
 
 
+def _claim_state(points: DataFrame, init: Mapping, caps: Mapping, tol: float, state_dir: str) -> None:
+    """Mark a new state folder with what it belongs to; refuse one that belongs to another run."""
+    spark = points.sparkSession
+    own = sha256(repr((sorted((k, sorted(c.items())) for k, c in init.items()), sorted(caps.items()), tol,
+                       sorted(points.inputFiles()))).encode()).hexdigest()
+    path = f"{state_dir.rstrip('/')}/_run"  # readers of the state pass over names with an underscore
+    try:
+        found = spark.read.schema("run string").parquet(path).first()
+    except AnalysisException:
+        found = None
+    if found is None:
+        spark.createDataFrame([(own,)], "run string").coalesce(1).write.mode("overwrite").parquet(path)
+    elif found["run"] != own:
+        raise ValueError(f"{state_dir} holds the state of a run with other points, centroids or settings")
+
+
 def _load_state(spark: SparkSession, state_dir: str, result: LloydResult,
                 init: dict[Key, dict[int, list[float]]]) -> tuple[dict, int]:
     try:
@@ -408,6 +431,7 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
     active = {k: {int(c): [float(v) for v in vec] for c, vec in cs.items()} for k, cs in init.items()}
     step = 0
     if state_dir:
+        _claim_state(points, active, caps, tol, state_dir)
         active, step = _load_state(spark, state_dir, result, active)
     used = points.select(group_col, x).persist()
     try:

@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
     Adds row_index, fields (trimmed), n_coords and ``pre_reason`` (the first failing
     reason before the width test, or null).
     """
-    clean = F.regexp_replace(F.col("line"), "\r$", "")
+    clean = F.regexp_replace(F.col("line"), r"\r\z", "")
     kept = lines.withColumn("_clean", clean).where(F.col("_clean") != "")
     indexed = gapless_index(
         kept, ["file_path", "line_no"],

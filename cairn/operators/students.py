@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cairn.functions.text import normalize_text
+from cairn.session import written
 
 CATEGORY_COLUMNS = ["gender", "race_ethnicity", "parental_level_of_education", "lunch",
                     "test_preparation_course"]
@@ -28,9 +29,6 @@ CODE_NAMES = {"gender": "gender_code", "race_ethnicity": "race_code",
               "test_preparation_course": "prep_code"}
 FEATURE_CODES = ["gender_code", "race_code", "education_code", "lunch_code", "prep_code"]
 
-# A fitted code dictionary is applied as a literal map; fitting refuses more values.
-MAX_DICTIONARY_VALUES = 100_000
-
 
 def score_in_range(c: Column) -> Column:
     return c.isNull() | c.between(0, 100)
@@ -136,36 +134,23 @@ def fit_category_codes(cur: DataFrame) -> DataFrame:
     )
 
 
-def collect_codes(dictionary: DataFrame) -> dict[str, dict[str, int]]:
-    """Bring a fitted dictionary to the driver, refusing one larger than the limit."""
-    rows = dictionary.select("column", "value", "code").limit(MAX_DICTIONARY_VALUES + 1).collect()
-    if len(rows) > MAX_DICTIONARY_VALUES:
-        raise ValueError(f"category dictionary exceeds {MAX_DICTIONARY_VALUES} values")
-    codes: dict[str, dict[str, int]] = {}
-    for r in rows:
-        if r["code"] is not None:
-            codes.setdefault(r["column"], {})[r["value"]] = r["code"]
-    return codes
-
+def apply_codes(cur: DataFrame, dictionary: DataFrame, keep: Sequence[str] = ("student_id",)) -> DataFrame:
+    """Replace each category with its code from a fitted dictionary; unknown values get null.
 
-def apply_codes(cur: DataFrame, codes: dict[str, dict[str, int]],
-                keep: Sequence[str] = ("student_id",)) -> DataFrame:
-    """Replace each category with its code through a literal map (a narrow projection)."""
-    out = []
+    The dictionary is joined on the value, whatever its size: Spark broadcasts a small one
+    and splits frequent values of a large one.
+    """
+    out = cur
     for c in CATEGORY_COLUMNS:
-        mapping = codes.get(c, {})
-        if mapping:
-            m = F.create_map(*[x for kv in sorted(mapping.items()) for x in (F.lit(kv[0]), F.lit(kv[1]))])
-            out.append(F.try_element_at(m, F.col(c)).cast("int").alias(CODE_NAMES[c]))
-        else:
-            out.append(F.lit(None).cast("int").alias(CODE_NAMES[c]))
-    return cur.select(*keep, *out, *[c for c in cur.columns if c not in keep and c not in CATEGORY_COLUMNS])
+        codes = dictionary.where(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(CODE_NAMES[c]))
+        out = out.join(codes, c, "left")
+    return out.select(*keep, *[CODE_NAMES[c] for c in CATEGORY_COLUMNS],
+                      *[c for c in cur.columns if c not in keep and c not in CATEGORY_COLUMNS])
 
 
 def encoded_students(cur: DataFrame) -> DataFrame:
     """Current students with codes (fitted on ``cur``), status and pass flags."""
-    codes = collect_codes(fit_category_codes(cur))
-    enc = apply_codes(cur, codes)
+    enc = apply_codes(cur, written(fit_category_codes(cur), "category-codes"))
     total = F.col("math_score") + F.col("reading_score") + F.col("writing_score")
     return enc.select(
         F.col("student_id").alias("id"), *FEATURE_CODES,

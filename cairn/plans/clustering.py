@@ -13,6 +13,8 @@ points of smallest point_id; all of them run together in one keyed Lloyd loop
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -264,9 +266,10 @@ def point_centroid_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     req = requests(spark, base_dir, "first")
     pts = request_points(spark, base_dir, "first")
     init = initial_centers(first_k_points(pts, req))
-    model = km.centers_table(spark, init, "request_id").drop("run")
+    parts = [km.attach_model(pts, km.centers_table(spark, batch, "request_id").drop("run"), "request_id")
+             for batch in km.model_batches(init) or [{}]]
     return (
-        km.attach_model(pts, model, "request_id", km.model_bytes(init))
+        reduce(DataFrame.unionByName, parts)
         .select("request_id", "point_id", "x", F.explode("centers").alias("c"))
         .select("request_id", "point_id", F.col("c.cluster").alias("cluster"),
                 euclidean_distance(F.col("x"), F.col("c.center")).alias("distance"))

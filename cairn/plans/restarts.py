@@ -27,7 +27,7 @@ def sampled_centroids(points: DataFrame, req: DataFrame, group_col: str = "reque
     points give no rows.
     """
     k_max = req.agg(F.max("k")).first()[0] or 0
-    runs = req.select(group_col, "k", "seed", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run"))
+    runs = req.where("runs > 0").select(group_col, "k", "seed", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run"))
     draws = (
         points.join(runs, group_col)
         .withColumn("_u", keyed_uniform(F.col("seed"), F.col("run"), F.col("point_id")))
@@ -108,7 +108,7 @@ def uniform_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     per_set = bounds.groupBy("set_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "min", "max"))).alias("b"))
     req = cl.requests(spark, base_dir)
-    clusters = req.select("request_id", "set_id", "seed",
+    clusters = req.where("k > 0").select("request_id", "set_id", "seed",
                           F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("cluster"))
     x = F.transform("b", lambda e: e["min"] + keyed_uniform(F.col("seed"), F.col("cluster"), e["pos"])
                     * (e["max"] - e["min"]))

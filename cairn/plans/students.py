@@ -18,6 +18,7 @@ from cairn.functions.keyed_random import keyed_uniform, keyed_uniform_sql
 from cairn.functions.text import normalize_text_sql
 from cairn.operators import profile as pf
 from cairn.operators import students as st
+from cairn.session import written
 from cairn.sources.tables import read_table
 
 SPLIT_SEED = 22
@@ -234,8 +235,7 @@ def score_density(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every pair among the five category codes and three scores."""
     cur = current(spark, base_dir)
-    codes = st.collect_codes(st.fit_category_codes(cur))
-    enc = st.apply_codes(cur, codes)
+    enc = st.apply_codes(cur, written(st.fit_category_codes(cur), "category-codes"))
     renamed = enc.select(*[F.col(st.CODE_NAMES[c]).alias(c) for c in st.CATEGORY_COLUMNS],
                          *st.SCORE_COLUMNS)
     return pf.correlation_matrix(renamed, [*st.CATEGORY_COLUMNS, *st.SCORE_COLUMNS])

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Broadcast a driver-built model table only below this many bytes; above it the
-# join falls back to a shuffle join on the key.
+# Driver-built model tables are broadcast in batches of about this many bytes.
 MODEL_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
@@ -48,3 +47,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written below the checkpoint root and read again: no earlier step runs
+    twice, and Spark knows the table's size when it plans a join."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
