@@ -147,6 +147,18 @@ def cluster_points_lloyd(spark: SparkSession, base_dir: str, state_dir: str | No
         "request_id", "iteration", "n_clusters", "intra_distance", "converged")
 
 
+def cluster_size_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per 'first' request and iteration: points, smallest and largest cluster, vanished clusters."""
+    result, _, _ = _first_mode_run(spark, base_dir)
+    k = requests(spark, base_dir, "first").select("request_id", "k")
+    sizes = result.history_df(spark, "request_id").groupBy("request_id", "iteration").agg(
+        F.sum("n").alias("n_points"), F.min("n").alias("smallest"), F.max("n").alias("largest"),
+        F.count(F.lit(1)).alias("_left"))
+    return sizes.join(k, "request_id").select(
+        "request_id", F.col("iteration").cast("int"), "n_points", "smallest", "largest",
+        (F.col("k") - F.col("_left")).cast("int").alias("n_vanished"))
+
+
 def lloyd_cluster_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 'first' request, iteration and non-empty cluster: n, mean distance, squared-error sum."""
     result, _, _ = _first_mode_run(spark, base_dir)

@@ -114,6 +114,14 @@ def training_objective_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, iteration int, loss double")
 
 
+def decision_tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category code's share of the fitted status tree's total impurity gain."""
+    train, test = _parts(status_data(spark, base_dir))
+    gains = md.decision_tree(train, test)[0].stages[2].featureImportances.toArray()
+    return spark.createDataFrame([(i, name, float(gains[i])) for i, name in enumerate(STATUS_FEATURES)],
+                                 "slot int, feature string, importance double")
+
+
 def decision_tree_structure(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted status tree as nodes: split feature with threshold or category set
     (original codes), and leaf predictions (original status values)."""

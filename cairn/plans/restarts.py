@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from cairn.functions.keyed_random import keyed_uniform
 from cairn.operators import kmeans as km
 from cairn.plans import clustering as cl
+from cairn.session import written
 
 
 def sampled_centroids(points: DataFrame, req: DataFrame, group_col: str = "request_id") -> DataFrame:
@@ -79,6 +80,24 @@ def kmeans_restart_runs(spark: SparkSession, base_dir: str, state_dir: str | Non
         F.col("n_clusters").cast("int"))
 
 
+def kmeans_best_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final centroids of each sampling request's best run, written as a table and read back.
+
+    The best run has the lowest final distance; of runs within a relative 1e-9 of it, the
+    lowest number counts.
+    """
+    result = restart_runs(spark, base_dir)
+    runs = result.runs_df(spark, "request_id").select(
+        "request_id", F.col("run").cast("int"), F.col("iterations").cast("int"), "final_distance")
+    lowest = F.min("final_distance").over(Window.partitionBy("request_id"))
+    tied = runs.withColumn("_lowest", lowest).where(F.col("final_distance") <= F.col("_lowest") * (1 + 1e-9))
+    best = tied.groupBy("request_id").agg(F.min(F.struct("run", "iterations", "final_distance")).alias("_b"))
+    centers = result.centers_df(spark, "request_id").select("request_id", "run", F.explode("centers").alias("_c"))
+    return written(best.select("request_id", "_b.*").join(centers, ["request_id", "run"]).select(
+        "request_id", "run", "iterations", "final_distance", F.col("_c.cluster").alias("cluster"),
+        F.col("_c.center").alias("centroid")), "best-restarts")
+
+
 def run_statistics(runs: DataFrame, group_col: str, measures: list[str]) -> DataFrame:
     """Mean, sample std (null below two), min, max and exact median of each measure per group."""
     long = runs.select(group_col, F.explode(F.array(*[

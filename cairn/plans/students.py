@@ -218,6 +218,19 @@ def status_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return long.groupBy("cutoff", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
+def failing_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failing share and mean scores for every value of each category, nulls in a row of their own."""
+    cur = current(spark, base_dir)
+    total = F.col("math_score") + F.col("reading_score") + F.col("writing_score")
+    long = cur.select(total.alias("_total"), *st.SCORE_COLUMNS, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in st.CATEGORY_COLUMNS
+    ])).alias("_e")).select("_e.*", "_total", *st.SCORE_COLUMNS)
+    return long.groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.count("_total").alias("n_status"),
+        F.avg((F.col("_total") <= 150).cast("int")).alias("failing_share"),
+        *[F.avg(s).alias(f"mean_{s.split('_')[0]}") for s in st.SCORE_COLUMNS])
+
+
 def score_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twenty equal-width bins of total score and percentage with their densities."""
     t = _totals(current(spark, base_dir))
@@ -488,3 +501,14 @@ SELECT na.c AS col_a, nb.c AS col_b,
 FROM names na JOIN names nb ON TRUE
 LEFT JOIN s ON s.col_a = na.c AND s.col_b = nb.c
 """
+
+FAILING_RATE_BY_CATEGORY_SQL = f"""{CURRENT_SQL}
+, totals AS (SELECT *, math_score + reading_score + writing_score AS total FROM cur),
+long AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, total, math_score, reading_score, writing_score FROM totals"
+    for c in st.CATEGORY_COLUMNS)})
+SELECT column_name AS "column", value, count(*) AS n, count(total) AS n_status,
+       avg(CASE WHEN total <= 150 THEN 1.0 WHEN total > 150 THEN 0.0 END) AS failing_share,
+       avg(math_score) AS mean_math, avg(reading_score) AS mean_reading, avg(writing_score) AS mean_writing
+FROM long GROUP BY 1, 2
+"""
