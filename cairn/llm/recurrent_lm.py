@@ -105,7 +105,7 @@ class GatedNetwork:
         out = [np.zeros_like(w) for w in self.weights]
         out[3], out[4] = hidden.T @ error, error.sum(0)
         back = (error @ self.outputs.T).reshape(len(before), len(state), UNITS)
-        carried = np.zeros_like(state)
+        carried, to_inputs = np.zeros_like(state), [state[:0]] * len(before)
         for t in reversed(range(len(before))):
             _, gates, inner, new = steps[t]
             reset, update = gates[:, :UNITS], gates[:, UNITS:]
@@ -113,17 +113,20 @@ class GatedNetwork:
             d_new = d * (1 - update) * (1 - new ** 2)
             d_gates = np.hstack([d_new * inner, d * (states[t] - new)]) * gates * (1 - gates)
             d_inner = d_new * reset
-            np.add.at(out[0], before[t], np.hstack([d_gates, d_new]))
+            to_inputs[t] = np.hstack([d_gates, d_new])
             out[1] += states[t].T @ d_gates
             out[2] += states[t].T @ d_inner
             carried = d * update + d_gates @ self.gates.T + d_inner @ self.candidate.T
+        order = np.argsort(before, axis=None, kind="stable")
+        classes, first = np.unique(before.ravel()[order], return_index=True)
+        out[0][classes] = np.add.reduceat(np.concatenate(to_inputs)[order], first)
         return loss, out, states[-1]
 
     def learn(self, windows: np.ndarray, rate: float, rng: np.random.Generator, least_steps: int = 60) -> None:
         """Adam over all windows (rows of classes, -1 after the last token), more than once if few."""
         first = [np.zeros_like(w) for w in self.weights]
         second = [np.zeros_like(w) for w in self.weights]
-        done, batch = 0, 64
+        done, batch = 0, 192
         while done < least_steps:
             for rows in np.array_split(rng.permutation(len(windows)), -(-len(windows) // batch)):
                 block = windows[rows].T
