@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cairn.llm.tokenizer_files import PIECE, PLAIN_WORD, cuts_at_space, load_spec, load_tokenizer
 from cairn.llm.words import byte_slices
@@ -167,8 +168,8 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, text_column: str = "
                     [part.column("_row"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
                     ["_row", "_ids"])
 
-    row_type = rows.schema["_row"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"_row {row_type}, _ids array<int>").select(
+    schema = T.StructType([rows.schema["_row"], T.StructField("_ids", T.ArrayType(T.IntegerType()))])
+    return rows.mapInArrow(encode, schema).select(
         *[F.col(f"_row.`{c}`") for c in kept], F.col("_ids").alias(ids_column))
 
 

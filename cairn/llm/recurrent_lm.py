@@ -88,6 +88,17 @@ class GatedNetwork:
         scores -= scores.max(axis=1, keepdims=True)
         return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
+    def chosen(self, states: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Log-probability of one class after each state, in blocks that fit the cache."""
+        out = np.empty(len(states), np.float32)
+        for at in range(0, len(states), 1024):
+            scores = states[at:at + 1024] @ self.outputs + self.bias
+            picked = scores[np.arange(len(scores)), classes[at:at + 1024]]
+            most = scores.max(axis=1)
+            scores -= most[:, None]
+            out[at:at + 1024] = picked - most - np.log(np.exp(scores, out=scores).sum(axis=1))
+        return out
+
     def gradients(self, before: np.ndarray, target: np.ndarray, state: np.ndarray) -> tuple:
         """Loss, gradients and last state of a stretch; target -1 is no token."""
         steps, states = [], [state]
@@ -157,8 +168,7 @@ class GatedNetwork:
             before = flat[starts[:n] + t]
             held.append((state, before))
             if len(held) * len(held[0][1]) > 20_000 or t + 1 == sizes[0]:
-                logs = self.log_probabilities(np.concatenate([s for s, _ in held]))
-                found = logs[np.arange(len(logs)), np.concatenate([b for _, b in held])]
+                found = self.chosen(np.concatenate([s for s, _ in held]), np.concatenate([b for _, b in held]))
                 total += np.bincount(np.concatenate([np.arange(len(b)) for _, b in held]), found, len(texts))
                 held = []
         out = np.empty(len(texts))
