@@ -369,7 +369,7 @@ def _claim_state(points: DataFrame, init: Mapping, caps: Mapping, tol: float, st
     except AnalysisException:
         found = None
     if found is None:
-        spark.createDataFrame([(own,)], "run string").coalesce(1).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(own,)], "run string").coalesce(1).write.mode("append").parquet(path)
     elif found["run"] != own:
         raise ValueError(f"{state_dir} holds the state of a run with other points, centroids or settings")
 

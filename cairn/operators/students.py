@@ -93,6 +93,14 @@ def current_students(raw: DataFrame) -> DataFrame:
     return latest.select("student_id", *[F.col(f"_v.{c}").alias(c) for c in fields])
 
 
+def merged_students(current: DataFrame, raw: DataFrame) -> DataFrame:
+    """The current table after more raw versions: newer recorded versions replace older ones.
+
+    Merging the same versions again, or in any split and order, gives the same table.
+    """
+    return current_students(current.select(*CURRENT_COLUMNS).union(normalize_versions(raw).select(*CURRENT_COLUMNS)))
+
+
 def derived_scores(cur: DataFrame) -> DataFrame:
     """Total, rounded-up percentage, pass flags (>= 50) and failing status at 150 and 205."""
     total = F.col("math_score") + F.col("reading_score") + F.col("writing_score")

@@ -14,6 +14,7 @@ points of smallest point_id; all of them run together in one keyed Lloyd loop
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -24,6 +25,7 @@ from pyspark.sql.window import Window
 from cairn.functions.vectors import (euclidean_distance, squared_distance, usable_vector,
                                      vector_reject_reason)
 from cairn.operators import kmeans as km
+from cairn.session import scratch_path, written_to
 from cairn.sources.tables import read_table
 
 
@@ -94,22 +96,28 @@ def _final_assignments(spark: SparkSession, result: km.LloydResult, pts: DataFra
 
 def run_lloyd_requests(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """The clustering job for 'first' requests, with its outputs written under ``out_dir``:
-    ``history`` (per request, iteration and cluster), ``centroids`` (final, long form)
-    and ``assignments`` (final). Progress is kept in ``out_dir/state``; a rerun after
-    a stop resumes from the last completed iteration, and finished outputs are
-    rewritten identically.
+    ``iterations`` (per request and iteration), ``history`` (per cluster, too), ``centroids``
+    (final, long form) and ``assignments`` (final).
+
+    Progress is kept in ``out_dir/state``; a rerun after a stop resumes from the last
+    completed iteration. Each call writes its outputs into a folder of its own, so that
+    nothing written earlier is replaced; returned are their paths by name.
     """
     root = out_dir.rstrip("/")
     result, pts, _ = _first_mode_run(spark, base_dir, state_dir=f"{root}/state")
-    paths = {name: f"{root}/{name}" for name in ("history", "centroids", "assignments")}
-    result.history_df(spark, "request_id").drop("finished").write.mode("overwrite").parquet(paths["history"])
-    (result.centers_df(spark, "request_id")
-     .select("request_id", F.explode("centers").alias("c"))
-     .select("request_id", F.col("c.cluster").alias("cluster"), F.posexplode("c.center").alias("pos", "value"))
-     .write.mode("overwrite").parquet(paths["centroids"]))
-    (_final_assignments(spark, result, pts).select("request_id", "point_id", "cluster", "distance")
-     .write.mode("overwrite").parquet(paths["assignments"]))
-    return paths
+    outputs = {
+        "iterations": result.iteration_df(spark, "request_id").select(
+            "request_id", "iteration", "n_clusters", "intra_distance", "converged"),
+        "history": result.history_df(spark, "request_id").drop("finished"),
+        "centroids": result.centers_df(spark, "request_id")
+        .select("request_id", F.explode("centers").alias("c"))
+        .select("request_id", F.col("c.cluster").alias("cluster"), F.posexplode("c.center").alias("pos", "value")),
+        "assignments": _final_assignments(spark, result, pts).select("request_id", "point_id", "cluster", "distance"),
+    }
+    run = f"{root}/outputs-{uuid4().hex}"
+    for name, rows in outputs.items():
+        written_to(rows, f"{run}/{name}")
+    return {name: f"{run}/{name}" for name in outputs}
 
 
 # --------------------------------------------------------------------------- jobs
@@ -140,11 +148,15 @@ def point_set_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
         "set_id", F.col("pos").cast("int"), "n", "min", "max")
 
 
-def cluster_points_lloyd(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Per 'first' request and iteration: non-empty clusters, intra-cluster distance, converged."""
-    result, _, _ = _first_mode_run(spark, base_dir, state_dir)
-    return result.iteration_df(spark, "request_id").select(
-        "request_id", "iteration", "n_clusters", "intra_distance", "converged")
+def cluster_points_lloyd(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per 'first' request and iteration: non-empty clusters, intra-cluster distance, converged.
+
+    Centroids, assignments and history are written as ``run_lloyd_requests`` does, under
+    ``out_dir`` or a fresh folder under the session's checkpoint folder. Call it with the
+    folder of a stopped run to resume that run.
+    """
+    paths = run_lloyd_requests(spark, base_dir, out_dir or scratch_path(spark, "lloyd-requests"))
+    return spark.read.parquet(paths["iterations"])
 
 
 def cluster_size_balance(spark: SparkSession, base_dir: str) -> DataFrame:

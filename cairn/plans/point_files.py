@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from cairn.functions.vectors import format_point_line, usable_vector
 from cairn.operators import kmeans as km
 from cairn.operators import point_text as pt
+from cairn.session import scratch_path, written, written_to
 from cairn.sources.files import write_text_lines
 from cairn.sources.tables import read_table
 
@@ -26,9 +27,17 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "point_lines").select("file_path", "line_no", "line")
 
 
-def ingest_point_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid point lines as typed points: file_path, line_no, row_index, x, dims, label."""
-    return pt.valid_points(pt.classify_lines(_lines(spark, base_dir)))
+def ingest_point_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid point lines as typed points: file_path, line_no, row_index, x, dims, label.
+
+    Writes them to ``out_dir/points`` and the other lines, each with its reason, to
+    ``out_dir/rejected``; without ``out_dir``, below a fresh folder under the session's
+    checkpoint folder.
+    """
+    out = out_dir or scratch_path(spark, "point-lines")
+    classified = written(pt.classify_lines(_lines(spark, base_dir)), "classified-lines")
+    written_to(pt.rejected_lines(classified), f"{out}/rejected")
+    return written_to(pt.valid_points(classified), f"{out}/points")
 
 
 def point_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,14 +106,17 @@ def point_file_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def write_point_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The lines that writing the point sets produces, one row per usable point."""
-    return point_file_lines(spark, base_dir)
+def write_point_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the point sets as ``write_point_sets`` does, below ``out_dir`` or a fresh folder
+    under the session's checkpoint folder; returns the lines, one row per usable point."""
+    return write_point_sets(spark, base_dir, out_dir or scratch_path(spark, "point-files"))
 
 
-def write_point_sets(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+def write_point_sets(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write every point set as text part files under ``out_dir/set_id=<id>``; fails if it exists."""
-    write_text_lines(point_file_lines(spark, base_dir), "line", out_dir, ["set_id"])
+    lines = written(point_file_lines(spark, base_dir), "point-lines")
+    write_text_lines(lines, "line", out_dir, ["set_id"])
+    return lines
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -111,8 +111,11 @@ def run_statistics(runs: DataFrame, group_col: str, measures: list[str]) -> Data
 
 
 def kmeans_restart_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stability over restarts: statistics of final distances and iteration counts per request."""
-    runs = kmeans_restart_runs(spark, base_dir)
+    """Stability over restarts: statistics of final distances and iteration counts per request.
+
+    The results of single runs are kept as a table below the session's checkpoint folder.
+    """
+    runs = written(kmeans_restart_runs(spark, base_dir), "restart-runs")
     return run_statistics(runs, "request_id", ["final_distance", "iterations"]).select(
         "request_id", "measure", "n", "mean", "std", "min", "max", "median")
 

@@ -13,17 +13,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cairn.functions.keyed_random import keyed_uniform, keyed_uniform_sql
 from cairn.functions.text import normalize_text_sql
 from cairn.operators import profile as pf
 from cairn.operators import students as st
-from cairn.session import written
+from cairn.session import scratch_path, written, written_to
+from cairn.sources.files import read_csv_typed, write_headerless_csv
 from cairn.sources.tables import read_table
 
 SPLIT_SEED = 22
 TRAIN_SHARE = 0.6
 HISTOGRAM_BINS = 20
+# Column order of the headerless exports.
+CLASSIFICATION_LAYOUT = ["id", *st.FEATURE_CODES, "status"]
+REGRESSION_LAYOUT = ["id", *st.FEATURE_CODES, "pass_reading", "pass_writing", "math_score"]
 DENSITY_GRID = 101
 
 
@@ -48,13 +53,6 @@ def classification_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return enc.select(*cols).dropna(subset=cols)
 
 
-def regression_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encoded regression rows: id, five codes, reading/writing pass flags, math score; non-null."""
-    enc = st.encoded_students(current(spark, base_dir))
-    cols = ["id", *st.FEATURE_CODES, "pass_reading", "pass_writing", "math_score"]
-    return enc.select(*cols).dropna(subset=cols)
-
-
 def split_column(seed: int, train_share: float, key: str = "id"):
     """'train' when the keyed uniform of (seed, key) falls below the train share."""
     return F.when(keyed_uniform(seed, F.col(key)) < train_share, F.lit("train")).otherwise(F.lit("test"))
@@ -62,9 +60,15 @@ def split_column(seed: int, train_share: float, key: str = "id"):
 
 # --------------------------------------------------------------------------- jobs
 
-def ingest_student_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid record versions, normalised, one row per (student_id, recorded_at)."""
-    return st.valid_versions(raw_students(spark, base_dir)).select(*st.CURRENT_COLUMNS)
+def ingest_student_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid record versions, normalised, one row per (student_id, recorded_at).
+
+    Writes them to ``out_dir/valid`` and the others to ``out_dir/rejected``; without
+    ``out_dir``, below a fresh folder under the session's checkpoint folder.
+    """
+    out, raw = out_dir or scratch_path(spark, "student-records"), raw_students(spark, base_dir)
+    written_to(st.rejected_versions(raw), f"{out}/rejected")
+    return written_to(st.valid_versions(raw).select(*st.CURRENT_COLUMNS), f"{out}/valid")
 
 
 def student_record_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,9 +76,17 @@ def student_record_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.rejected_versions(raw_students(spark, base_dir))
 
 
-def upsert_student_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current student table: one row per student, newest valid recorded version."""
-    return current(spark, base_dir).select(*st.CURRENT_COLUMNS)
+def upsert_student_records(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """The current student table: one row per student, newest valid recorded version.
+
+    Merges the records of ``base_dir`` into the table stored at ``table_dir``, if given, and
+    writes the result at ``out_dir`` or a fresh folder under the session's checkpoint folder.
+    The stored table itself isn't touched, so a failed merge can be repeated.
+    """
+    raw = raw_students(spark, base_dir)
+    table = st.merged_students(spark.read.parquet(table_dir), raw) if table_dir else st.current_students(raw)
+    return written_to(table.select(*st.CURRENT_COLUMNS), out_dir or scratch_path(spark, "current-students"))
 
 
 def derive_score_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,28 +104,40 @@ def label_encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.fit_category_codes(current(spark, base_dir)).select("column", "value", "code", "n")
 
 
-def prepare_student_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The encoded classification layout: id, five codes, status (1 = total at most 150)."""
-    enc = st.encoded_students(current(spark, base_dir))
-    return enc.select("id", *st.FEATURE_CODES, "status")
+def _read_export(spark: SparkSession, path: str, layout: list[str]) -> DataFrame:
+    schema = T.StructType([T.StructField(c, T.LongType() if c == "id" else T.IntegerType()) for c in layout])
+    return read_csv_typed(spark, path, schema)
 
 
-def export_regression_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The encoded regression layout: id, five codes, reading/writing pass flags, math score."""
-    enc = st.encoded_students(current(spark, base_dir))
-    return enc.select("id", *st.FEATURE_CODES, "pass_reading", "pass_writing", "math_score")
+def prepare_student_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The encoded classification layout: id, five codes, status (1 = total at most 150).
+
+    Writes what ``write_student_tables`` does, below ``out_dir`` or a fresh folder under the
+    session's checkpoint folder, and returns the classification file as read back.
+    """
+    paths = write_student_tables(spark, base_dir, out_dir or scratch_path(spark, "student-tables"))
+    return _read_export(spark, paths["classification"], CLASSIFICATION_LAYOUT)
+
+
+def export_regression_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The encoded regression layout: id, five codes, reading/writing pass flags, math score.
+
+    Written as a headerless file at ``out_dir``, or a fresh folder under the session's
+    checkpoint folder, and read back.
+    """
+    path = out_dir or scratch_path(spark, "regression-table")
+    write_headerless_csv(st.encoded_students(current(spark, base_dir)).select(*REGRESSION_LAYOUT), path)
+    return _read_export(spark, path, REGRESSION_LAYOUT)
 
 
 def write_student_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the headerless classification and regression files; fails if a target exists."""
-    from cairn.sources.files import write_headerless_csv
-    cur = current(spark, base_dir)
-    enc = st.encoded_students(cur)
-    paths = {"classification": f"{out_dir.rstrip('/')}/classification",
-             "regression": f"{out_dir.rstrip('/')}/regression"}
-    write_headerless_csv(enc.select("id", *st.FEATURE_CODES, "status"), paths["classification"])
-    write_headerless_csv(enc.select("id", *st.FEATURE_CODES, "pass_reading", "pass_writing", "math_score"),
-                         paths["regression"])
+    """Write the headerless classification and regression files and the rejected versions;
+    fails if a target exists."""
+    enc = written(st.encoded_students(written(current(spark, base_dir), "current-students")), "encoded-students")
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("classification", "regression", "rejected")}
+    write_headerless_csv(enc.select(*CLASSIFICATION_LAYOUT), paths["classification"])
+    write_headerless_csv(enc.select(*REGRESSION_LAYOUT), paths["regression"])
+    written_to(st.rejected_versions(raw_students(spark, base_dir)), paths["rejected"])
     return paths
 
 

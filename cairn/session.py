@@ -52,6 +52,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows, written below the checkpoint root and read again: no earlier step runs
     twice, and Spark knows the table's size when it plans a join."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    return written_to(df, scratch_path(df.sparkSession, purpose))
+
+
+def written_to(df: DataFrame, path: str) -> DataFrame:
+    """The rows, written at ``path`` and read again; fails if ``path`` exists."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
