@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.tables import kept, summed_parts
-from cairn.llm.words import byte_slices, mixed, word_hashes
+from cairn.llm.words import MEMO_WORDS, byte_slices, mixed, word_hashes
 
 #: Frequent words that are classes of their own, and classes of all others.
 OWN_CLASSES = 48
@@ -77,26 +78,27 @@ class GatedNetwork:
 
     def step(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         x = self.inputs[before]
-        gates = 1 / (1 + np.exp(-(x[:, :2 * UNITS] + state @ self.gates)))
+        gates = state @ self.gates
+        gates += x[:, :2 * UNITS]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         reset, update = gates[:, :UNITS], gates[:, UNITS:]
         inner = state @ self.candidate
         new = np.tanh(x[:, 2 * UNITS:] + reset * inner)
         return new + update * (state - new), gates, inner, new
 
-    def log_probabilities(self, states: np.ndarray) -> np.ndarray:
-        scores = states @ self.outputs + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
     def chosen(self, states: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Log-probability of one class after each state, in blocks that fit the cache."""
         out = np.empty(len(states), np.float32)
         for at in range(0, len(states), 1024):
-            scores = states[at:at + 1024] @ self.outputs + self.bias
-            picked = scores[np.arange(len(scores)), classes[at:at + 1024]]
-            most = scores.max(axis=1)
-            scores -= most[:, None]
-            out[at:at + 1024] = picked - most - np.log(np.exp(scores, out=scores).sum(axis=1))
+            # One column for each state: maxima and sums then run over whole rows.
+            scores = self.outputs.T @ states[at:at + 1024].T
+            scores += self.bias[:, None]
+            scores -= scores.max(axis=0)
+            picked = scores[classes[at:at + 1024], np.arange(scores.shape[1])]
+            out[at:at + 1024] = picked - np.log(np.exp(scores, out=scores).sum(axis=0))
         return out
 
     def gradients(self, before: np.ndarray, target: np.ndarray, state: np.ndarray) -> tuple:
@@ -107,10 +109,14 @@ class GatedNetwork:
             states.append(steps[-1][0])
         hidden = np.concatenate(states[1:])
         flat, real = target.ravel(), target.ravel() >= 0
-        logs = self.log_probabilities(hidden)
         at = np.flatnonzero(real)
-        loss = -logs[at, flat[at]].sum()
-        error = np.exp(logs)
+        error = hidden @ self.outputs
+        error += self.bias
+        error -= error.max(axis=1, keepdims=True)
+        picked = error[at, flat[at]]
+        sums = np.exp(error, out=error).sum(axis=1)
+        loss = (np.log(sums[at]) - picked).sum()
+        error /= sums[:, None]
         error[at, flat[at]] -= 1
         error *= real[:, None] / max(1, len(at))
         out = [np.zeros_like(w) for w in self.weights]
@@ -189,16 +195,44 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(counts.values(), pa.int64())], ["_word", "_class", "_count"])
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = len(self)
+        return value
+
+
 class _Vocabulary:
-    """Counts of the common words by hash, and the classes of all."""
+    """Counts of the common words by hash, and the classes of all.
+
+    What was found for a word is remembered, up to ``MEMO_WORDS`` words in each worker.
+    """
 
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
         self.own = np.where(order < OWN_CLASSES, order, -1)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places, self.known, self.found = _Places(), 0, np.empty((3, 1024), np.int64)
 
-    def look_up(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def look_up(self, tokens: list[bytes]) -> np.ndarray:
         """Hash, class and count of each token, count 0 for words that aren't common."""
+        if self.known > MEMO_WORDS:
+            self._forget()
+        at = np.fromiter(map(self.places.__getitem__, tokens), np.int64, len(tokens))
+        size = len(self.places)
+        if size > self.known:
+            if size > self.found.shape[1]:
+                self.found = np.hstack([self.found, np.empty((3, size), np.int64)])
+            new = list(islice(reversed(self.places), size - self.known))[::-1]
+            self.found[:, self.known:size] = self._search(new)
+            self.known = size
+        return self.found[:, at]
+
+    def _search(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes = word_hashes(tokens).view(np.int64)
         classes = np.fromiter((_endings[t[-2:]] for t in tokens), np.int64, len(tokens))
         if not len(self.words):
