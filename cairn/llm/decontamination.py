@@ -68,11 +68,12 @@ def benchmark_overlaps(spark: SparkSession, documents: DataFrame, benchmark: Dat
     """
     key = lambda column: F.coalesce(F.col(column).cast("bigint"), F.lit(_NO_ID))
     items = benchmark.select(key(item_column).alias("_item"), _word_hashes(F.col(item_text_column)).alias("_item_words"))
-    docs = documents.select(key(id_column).alias("_id"), _word_hashes(F.col(text_column)).alias("_words"))
+    texts = documents.select(key(id_column).alias("_id"), F.col(text_column).alias("_text"))
+    hashed = lambda rows: rows.select("_id", _word_hashes(F.col("_text")).alias("_words"))
     size = items.agg(F.sum(F.size("_item_words"))).first()[0] or 0
     blocks = size // BLOCK_WORDS + 1
 
-    doc_seeds = docs.select("_id", F.explode_outer(let(F.col("_words"), _seeds)).alias("_s")).select(
+    doc_seeds = hashed(texts).select("_id", F.explode_outer(let(F.col("_words"), _seeds)).alias("_s")).select(
         "_id", F.col("_s.seed").alias("_seed"), F.col("_s.place").alias("_place"))
     folder = scratch_path(spark, "benchmark-hits")
     for block in range(blocks):
@@ -84,6 +85,8 @@ def benchmark_overlaps(spark: SparkSession, documents: DataFrame, benchmark: Dat
         hits.write.mode("append").parquet(folder)
 
     hits = spark.read.parquet(folder)
+    # Only texts with a hit are hashed and moved once more.
+    docs = hashed(texts.join(hits.select("_id").distinct(), "_id", "left_semi"))
     start = F.greatest(F.col("_shift"), F.lit(0))
     item_start = start - F.col("_shift")
     length = F.least(F.size("_words") - start, F.size("_item_words") - item_start)
