@@ -5,10 +5,10 @@ a class words go by their counts in the whole training text, with one count more
 each word and for all unseen ones together. The most frequent words are classes of their
 own; others share a class by their ending.
 
-Counts, classes and scores cover every token. The network itself learns from one window of
-each training document, at a place chosen by its id, so its training text grows with the
-corpus. In each pass all tasks continue from the same weights by truncated
-backpropagation, and their results are averaged.
+Counts, classes, scores and the network's training cover every token. A training document
+is learned in consecutive stretches, and each continues from the state that the last one
+left. In each pass all tasks continue from the same weights by truncated backpropagation,
+and their results are averaged.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +30,7 @@ OWN_CLASSES = 48
 END_CLASSES = 48
 CLASSES = OWN_CLASSES + END_CLASSES
 UNITS = 32
-#: Tokens of a document that the network learns from, in stretches of TRUNCATED.
-WINDOW = 96
+#: Tokens in a stretch, through which errors are carried back.
 TRUNCATED = 32
 PASSES = 4
 #: Words whose counts are sent to every task.
@@ -139,24 +137,39 @@ class GatedNetwork:
         out[0][classes] = np.add.reduceat(np.concatenate(to_inputs)[order], first)
         return loss, out, states[-1]
 
-    def learn(self, windows: np.ndarray, rate: float, rng: np.random.Generator, least_steps: int = 60) -> None:
-        """Adam over all windows (rows of classes, -1 after the last token), more than once if few."""
+    def learn(self, texts: list[np.ndarray], rate: float, rng: np.random.Generator, least_steps: int = 60) -> None:
+        """Adam over all tokens of class sequences, more than once if few.
+
+        Texts run side by side, and where one ends the next one begins. When none is left to
+        begin, steps over the remaining ones are smaller.
+        """
         first = [np.zeros_like(w) for w in self.weights]
         second = [np.zeros_like(w) for w in self.weights]
-        done, batch = 0, 192
+        sizes = np.array([len(t) for t in texts])
+        # Before each text stands what comes before its first word.
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        flat = np.concatenate([part for t in texts for part in ([OWN_CLASSES], t)]).astype(np.int8)
+        done, batch = 0, min(192, len(texts))
         while done < least_steps:
-            for rows in np.array_split(rng.permutation(len(windows)), -(-len(windows) // batch)):
-                block = windows[rows].T
-                before, target = np.maximum(block[:-1], 0), block[1:]
-                state = np.zeros((len(rows), UNITS), np.float32)
-                for t in range(0, len(before), TRUNCATED):
-                    _, grads, state = self.gradients(before[t:t + TRUNCATED], target[t:t + TRUNCATED], state)
-                    done += 1
-                    for w, g, m, v in zip(self.weights, grads, first, second):
-                        g = np.clip(g, -0.1, 0.1)
-                        m += 0.1 * (g - m)
-                        v += 0.01 * (g * g - v)
-                        w -= rate * m / (1 - 0.9 ** done) / (np.sqrt(v / (1 - 0.99 ** done)) + 1e-6)
+            order, begun = rng.permutation(len(texts)), batch
+            text, at = order[:batch], np.zeros(batch, np.int64)
+            state = np.zeros((batch, UNITS), np.float32)
+            while len(text):
+                left = sizes[text] - at
+                places = np.arange(min(TRUNCATED, left.max()) + 1)[:, None]
+                block = np.where(places <= left, flat[starts[text] + at + np.minimum(places, left)], -1).astype(np.int64)
+                _, grads, state = self.gradients(np.maximum(block[:-1], 0), block[1:], state)
+                done += 1
+                for w, g, m, v in zip(self.weights, grads, first, second):
+                    g = np.clip(g, -0.1, 0.1)
+                    m += 0.1 * (g - m)
+                    v += 0.01 * (g * g - v)
+                    w -= rate * len(text) / batch * m / (1 - 0.9 ** done) / (np.sqrt(v / (1 - 0.99 ** done)) + 1e-6)
+                going = left > TRUNCATED
+                new = order[begun:begun + len(text) - going.sum()]
+                begun += len(new)
+                text, at = np.append(text[going], new), np.append(at[going] + TRUNCATED, np.zeros(len(new), np.int64))
+                state = np.concatenate([state[going], np.zeros((len(new), UNITS), np.float32)])
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log-likelihood of whole class sequences, in step; the state is carried to the end."""
@@ -276,19 +289,14 @@ def score_documents(spark: SparkSession, documents: DataFrame, held_out_of: int
         sizes[i] = count, 1
         sizes[ending] -= count, 1
 
-    def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out = []
-            for key, text in zip(frame["_key"], frame["_text"]):
-                found = tokens_of(text)
-                start = key % max(1, len(found) - WINDOW + 1)
-                classes = vocabulary.look_up(found[start:start + WINDOW])[1]
-                out.append(np.pad(np.append(OWN_CLASSES if not start else classes[0], classes if not start else classes[1:]),
-                                  (0, WINDOW + 1), constant_values=-1)[:WINDOW + 1].astype(np.int8).tobytes())
-            yield pd.DataFrame({"_window": out})
-
-    learned = kept(spark, source.filter(~held_out).select(
-        F.pmod(F.xxhash64("_id"), F.lit(1 << 31)).alias("_key"), "_text").mapInPandas(windows, "_window binary"), "windows")
+    def classes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, "_text", SLICE_BYTES):
+                yield pa.RecordBatch.from_arrays([pa.array([
+                    vocabulary.look_up(tokens_of(text))[1].astype(np.int8).tobytes()
+                    for text in part.column("_text").to_pylist()], pa.binary())], ["_classes"])
+
+    learned = kept(spark, source.filter(~held_out).select("_text").mapInArrow(classes_of, "_classes binary"), "classes")
     weights = GatedNetwork.fresh(sizes[:, 0])
     for turn in range(PASSES):
         weights = _one_pass(learned, weights, turn)
@@ -331,17 +339,20 @@ def score_documents(spark: SparkSession, documents: DataFrame, held_out_of: int
         (F.col("_logs") + logs - F.col("_n") * per_token).alias("base_score"), (F.col("_score") + logs).alias("score"))
 
 
-def _one_pass(windows: DataFrame, weights: list[np.ndarray], turn: int) -> list[np.ndarray]:
-    """Let every task learn from its windows and average the weights by their number."""
-    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _one_pass(learned: DataFrame, weights: list[np.ndarray], turn: int) -> list[np.ndarray]:
+    """Let every task learn from its texts and average the weights by their numbers of tokens."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = GatedNetwork([w.copy() for w in weights]), 0
         rng = np.random.default_rng(turn)
-        for frame in frames:
-            rows = np.stack([np.frombuffer(w, np.int8) for w in frame["_window"]]).astype(np.int64)
-            network.learn(rows, 0.01 / (1 + turn), rng)
-            seen += len(rows)
+        for batch in batches:
+            for part in byte_slices(batch, "_classes", SLICE_BYTES):
+                texts = [np.frombuffer(c, np.int8) for c in part.column("_classes").to_pylist()]
+                network.learn(texts, 0.01 / (1 + turn), rng)
+                seen += sum(map(len, texts))
         if seen:
-            yield pd.DataFrame({"part": range(6), "vector": [*[w.ravel() * float(seen) for w in network.weights], [float(seen)]]})
+            vectors = [*[w.ravel() * float(seen) for w in network.weights], [float(seen)]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(6), pa.int32()), pa.array(vectors, pa.list_(pa.float64()))], ["part", "vector"])
 
-    sums = summed_parts(windows.mapInPandas(learn, "part int, vector array<double>"))
+    sums = summed_parts(learned.mapInArrow(learn, "part int, vector array<double>"))
     return [(sums[i] / sums[5][0]).reshape(w.shape).astype(np.float32) for i, w in enumerate(weights)] if sums else weights

@@ -36,6 +36,37 @@ def test_scores_in_step_equal_scores_alone():
     assert np.allclose(net.score(texts), [net.score([t])[0] for t in texts], atol=1e-2)
 
 
+def test_learning_reads_every_token_and_carries_the_state(monkeypatch):
+    rng = np.random.default_rng(3)
+    # Text i holds only class i, so each column of a stretch tells its text.
+    texts = [np.full(n, i, np.int8) for i, n in enumerate((1, 500, 32, 33, 64, 7))] + [np.full(3, 6, np.int8)] * 200
+    net, read, last = lm.GatedNetwork(lm.GatedNetwork.fresh(np.ones(lm.CLASSES))), Counter(), {}
+    gradients = net.gradients
+
+    def watched(before, target, state):
+        loss, grads, after = gradients(before, target, state)
+        for j, i in enumerate(target[0]):
+            if i < 6:
+                assert np.array_equal(state[j], last.get(i, np.zeros(lm.UNITS)))
+                assert before[0, j] == (i if i in last else lm.OWN_CLASSES)
+                last[i] = after[j]
+        read.update(target[target >= 0].tolist())
+        return loss, grads, after
+
+    monkeypatch.setattr(net, "gradients", watched)
+    net.learn(texts, 0.01, rng, least_steps=1)
+    assert read == {0: 1, 1: 500, 2: 32, 3: 33, 4: 64, 5: 7, 6: 600}
+
+
+def test_whole_training_documents_are_learned_from(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(lm, "_one_pass", lambda learned, weights, turn: sizes.append(
+        sum(len(r[0]) for r in learned.collect())) or weights)
+    rows = [(i, "word " * (100 * i), 1) for i in range(20)]
+    got = lm.score_documents(spark, spark.createDataFrame(rows, SCHEMA)).first()
+    assert sizes == [got.train_tokens] * lm.PASSES
+
+
 def test_counts_are_exact_and_the_model_beats_them(spark, monkeypatch):
     monkeypatch.setattr(lm, "COMMON_WORDS", 60)
     rng = random.Random(5)
