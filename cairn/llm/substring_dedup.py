@@ -69,9 +69,9 @@ def _block_rows(ids: np.ndarray, texts: list[bytes], window: int) -> pa.RecordBa
     rest = np.flatnonzero(~repeated)
     anchor = at[rest] + np.lib.stride_tricks.sliding_window_view(anchors, width)[at[rest]].argmin(axis=1)
     kept, windows = _runs(np.append(True, (np.diff(anchor) != 0) | (np.diff(at[rest]) != 1)))
-    low = grams[rest].astype("<u4").tobytes()
-    ends = np.append(0, np.cumsum(windows) * 4).astype(np.int32)
-    data = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(ends), pa.py_buffer(low)])
+    sent = grams[rest].astype("<u8").tobytes()
+    ends = np.append(0, np.cumsum(windows) * 8).astype(np.int32)
+    data = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(ends), pa.py_buffer(sent)])
     head = at[rest[kept]]
     return _batch(
         np.concatenate([grams[found[run]], anchors[anchor[kept]]]).view(np.int64),
@@ -93,7 +93,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Of an anchor whose rows go on in the next batch, the windows met so far are kept.
     """
-    last_key, last_place, seen = None, None, np.zeros(0, np.uint32)
+    last_key, last_place, seen = None, None, np.zeros(0, np.uint64)
     for batch in batches:
         inside = batch.filter(batch.column("_windows").is_null())
         if inside.num_rows:
@@ -115,12 +115,12 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_place = key[-1], (doc[-1], start[-1])
         if not len(rows):
             continue
-        words = np.frombuffer(b"".join(batch.column("_windows").take(pa.array(rows)).to_pylist()), "<u4")
+        words = np.frombuffer(b"".join(batch.column("_windows").take(pa.array(rows)).to_pylist()), "<u8")
         row = np.repeat(rows, length[rows])
         inner = np.arange(len(row)) - np.repeat(np.cumsum(length[rows]) - length[rows], length[rows])
-        code = (group[row].astype(np.uint64) << np.uint64(32)) | words
-        again = np.ones(len(code), bool)
-        again[np.unique(code, return_index=True)[1]] = False
+        # Equal windows have equal anchors, so their own hashes are enough.
+        again = np.ones(len(words), bool)
+        again[np.unique(words, return_index=True)[1]] = False
         again |= (group[row] == 0) & np.isin(words, seen)
         current = np.unique(words[group[row] == group[-1]])
         seen = np.union1d(seen, current) if group[-1] == 0 else current

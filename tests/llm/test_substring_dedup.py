@@ -65,5 +65,16 @@ def test_hot_anchor_spans_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_unique_texts_around_a_common_phrase_stay(spark):
+    rng = random.Random(8)
+    word = lambda: f"{rng.getrandbits(40):x}"
+    # Of many phrases, the one that is the anchor of nearly every window around it.
+    phrases = [[word() for _ in range(dedup.ANCHOR_WORDS)] for _ in range(5000)]
+    phrase = min(phrases, key=lambda p: dedup.gram_hashes(dedup.word_hashes([w.encode() for w in p]), len(p))[0])
+    rows = [(i, " ".join([*(word() for _ in range(16)), *phrase, *(word() for _ in range(16))])) for i in range(20_000)]
+    got = dedup.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    assert got.filter("n_removed > 0").count() == 0
+
+
 def test_empty_table(spark):
     assert dedup.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
