@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from cairn.llm.columns import let
 
-LEVELS = 8
+#: So many that the sparsest level can tell even between the longest texts, of 2 GB.
+LEVELS = 27
 CELLS = 16
 #: Equal cells that a level needs before its share of equal cells is used.
 LEAST_EQUAL = 4
@@ -45,18 +46,23 @@ def _wide_lanes(hashes: Column) -> Column:
 
 
 def _place(h: Column) -> Column:
-    """Cell number and value, from the second hash: bits 0 to 6 choose the level by their
-    lowest one, bits 7 to 10 the cell in it, bits 16 to 31 are the value."""
-    low = h["b"].bitwiseAND(0x7F)
+    """Level, cell in it and value, from the second hash: bits 0 to 25 choose the level by
+    their lowest one, bits 26 to 29 the cell, bits 32 to 47 are the value."""
+    low = h["b"].bitwiseAND((1 << LEVELS - 1) - 1)
     level = F.when(low == 0, LEVELS - 1).otherwise(F.bit_count(low.bitwiseXOR(low - 1)) - 1)
-    return F.struct((level * CELLS + F.shiftright(h["b"], 7).bitwiseAND(CELLS - 1)).alias("cell"),
-                    F.shiftright(h["b"], 16).bitwiseAND(0xFFFF).alias("value"))
+    return F.struct(level.alias("level"), F.shiftright(h["b"], 26).bitwiseAND(CELLS - 1).alias("cell"),
+                    F.shiftright(h["b"], 32).bitwiseAND(0xFFFF).alias("value"))
 
 
 def _cells(placed: Column) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(LEVELS * CELLS - 1)), lambda cell: F.aggregate(
-        placed, F.lit(0).cast("bigint"),
-        lambda s, p: F.when(p["cell"] == cell, (s + p["value"]).bitwiseAND(0xFFFF)).otherwise(s)))
+    def level_cells(own: Column) -> Column:
+        return F.when(F.size(own) == 0, F.array_repeat(F.lit(0).cast("bigint"), CELLS)).otherwise(
+            F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda cell: F.aggregate(
+                own, F.lit(0).cast("bigint"),
+                lambda s, p: F.when(p["cell"] == cell, (s + p["value"]).bitwiseAND(0xFFFF)).otherwise(s))))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), lambda level: let(
+        F.filter(placed, lambda p: p["level"] == level), level_cells)))
 
 
 def _combined(a: Column, b: Column, sign: int) -> Column:

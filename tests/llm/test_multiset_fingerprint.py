@@ -13,7 +13,7 @@ def test_order_insertions_and_deletions(spark):
         v["a"] == v["shuffled"], mf.insert_paragraphs(v["a"], v["extra"]) == v["more"],
         mf.delete_paragraphs(v["more"], v["extra"]) == v["a"], v["a"] == v["more"],
         mf.likeness(v["a"], v["shuffled"]), F.length(mf.fingerprint_text(v["a"]))).collect()
-    assert [tuple(r) for r in got] == [(True, True, True, False, 1.0, 5 * 8 + 128 * 4)] * 3
+    assert [tuple(r) for r in got] == [(True, True, True, False, 1.0, 5 * 8 + 27 * 16 * 4)] * 3
 
 
 def test_likeness_follows_the_shared_share(spark):
@@ -32,6 +32,18 @@ def test_likeness_follows_the_shared_share(spark):
     assert means[1.0] == 1 and means[0.0] < 0.2 and abs(means[0.5] - 0.5) < 0.15 and abs(means[0.9] - 0.9) < 0.08
 
 
+def test_half_edited_long_texts(spark):
+    rng = random.Random(6)
+    part = lambda n: [f"{rng.random()}." for _ in range(n)]
+    rows = []
+    for _ in range(8):
+        common = part(10_000)
+        rows.append((" ".join(common + part(10_000)), " ".join(common + part(10_000))))
+    table = spark.createDataFrame(rows, "a string, b string")
+    found = [r[0] for r in table.select(mf.likeness(mf.paragraph_vector(F.col("a")), mf.paragraph_vector(F.col("b")))).collect()]
+    assert min(found) > 0 and abs(sum(found) / len(found) - 0.5) < 0.15
+
+
 def test_edits_take_from_the_next_document(spark):
     rng = random.Random(3)
     ids = rng.sample(range(-50, 5000), 60)
