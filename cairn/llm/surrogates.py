@@ -5,7 +5,7 @@ same surrogate everywhere and nobody without the key can go back. It keeps the k
 format: digits stay digits, separators stay, octets stay valid, a card number passes its
 check digit if the original did, and a name keeps its gender and script. Surrogates of
 the whole corpus are compared: where two originals got the same one, or one equals some
-original, the draw is repeated.
+original, the draw is repeated, and names and addresses get longer with each repetition.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ def surrogate(key: bytes, kind: str, normal: str, attempt: int = 0) -> str:
         script = _script(normal)
         given = _GIVEN[kind, script]
         parts = normal.split(" ")
-        family = lambda: "".join(_SYLLABLES[script][draws.below(15)] for _ in range(3))
+        family = lambda: "".join(_SYLLABLES[script][draws.below(15)] for _ in range(3 + attempt))
         names = [family() for _ in parts]
         if len(parts) > 1:
             names[0] = given[draws.below(len(given))].lower()
@@ -118,7 +118,7 @@ def surrogate(key: bytes, kind: str, normal: str, attempt: int = 0) -> str:
     if kind == "email":
         name, _, domain = normal.partition("@")
         host, _, top = domain.rpartition(".")
-        return "".join(_like(c, draws) for c in name) + "@" + "".join(_like(c, draws) for c in host) + "." + top
+        return "".join(_like(c, draws) for c in name + "x" * (attempt // 2)) + "@" + "".join(_like(c, draws) for c in host) + "." + top
     keep = {"iban": 2, "phone": 1 if len(normal) > 10 else 0}.get(kind, 0)
     hexadecimal = kind == "ipv6" or kind == "secret" and not re.search("[^0-9a-fA-F]", normal)
     out = normal[:keep] + "".join(_like(c, draws, hexadecimal) for c in normal[keep:])

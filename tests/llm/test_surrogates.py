@@ -39,5 +39,12 @@ def test_collisions_are_drawn_again(spark, monkeypatch):
     assert len({r.drawn for r in got}) == 40 and not {r.drawn for r in got} & {f"{i:03}" for i in range(40)}
 
 
+def test_more_names_than_short_surrogates(spark):
+    names = [a + b + c + d for a in "BDFGKLMN" for b in "aeiou" for c in "bdfgklmnprst" for d in ("ack", "eck", "ick", "ock", "uck", "ard", "erd", "ird", "ord")]
+    table = spark.createDataFrame([(i, f"Mr. {n} and Mrs. {n}a Hill came.", "x") for i, n in enumerate(names)], SCHEMA)
+    got = [re.findall(r"Mrs?\. ([\w -]+?) (?:and|came)", r.text) for r in s.replace_entities(spark, table, "key").collect()]
+    assert len(names) > 3375 and len({g[0] for g in got}) == len({g[1] for g in got}) == len(names)
+
+
 def test_empty_table(spark):
     assert s.replace_entities(spark, spark.createDataFrame([], SCHEMA), "key").count() == 0
