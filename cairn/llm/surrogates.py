@@ -6,6 +6,9 @@ format: digits stay digits, separators stay, octets stay valid, a card number pa
 check digit if the original did, and a name keeps its gender and script. Surrogates of
 the whole corpus are compared: where two originals got the same one, or one equals some
 original, the draw is repeated, and names and addresses get longer with each repetition.
+
+A family name has one surrogate, whoever bears it. Within a text, a name after a form of
+address also stands for its parts and for mentions without that form.
 """
 
 from __future__ import annotations
@@ -13,7 +16,9 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 import pyarrow as pa
@@ -31,6 +36,7 @@ _MALE = r"Mr|Herrn?|Señor|Sr|Monsieur|Господин|Г-н"
 _FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Госпожа|Г-жа"
 
 _NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:[ -][^\W\d_a-zß-öø-ÿа-я][^\W\d_]+){0,2}"
+_NAME_WORD = re.compile(r"(?<!\w)[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:-[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+)*(?!\w)")
 #: Kinds of entities. The first that fits at a place is taken.
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -102,17 +108,17 @@ def _like(c: str, draws: _Draws, hexadecimal: bool = False) -> str:
 
 
 def surrogate(key: bytes, kind: str, normal: str, attempt: int = 0) -> str:
-    """The surrogate's normal form; ``in_format`` writes it like a mention."""
+    """The surrogate's normal form; ``in_format`` writes it like a mention.
+
+    Of a full name only the given names are replaced: the family name is an entity itself.
+    """
     draws = _Draws(key, kind, normal, attempt)
     if kind in _GENDERS:
-        script = _script(normal)
-        given = _GIVEN[kind, script]
-        parts = normal.split(" ")
-        family = lambda: "".join(_SYLLABLES[script][draws.below(15)] for _ in range(3 + attempt))
-        names = [family() for _ in parts]
-        if len(parts) > 1:
-            names[0] = given[draws.below(len(given))].lower()
-        return " ".join(names)
+        given = _GIVEN[kind, _script(normal)]
+        *before, family = normal.split(" ")
+        return " ".join([*("-".join(given[draws.below(len(given))].lower() for _ in range(1 + attempt)) for _ in before), family])
+    if kind == "family":
+        return "".join(_SYLLABLES[_script(normal)][draws.below(15)] for _ in range(3 + attempt))
     if kind == "ipv4":
         return ".".join(str(1 + draws.below(254)) for _ in range(4))
     if kind == "email":
@@ -137,17 +143,74 @@ def in_format(kind: str, mention: str, normal: str) -> str:
         rest = iter(normal)
         return "".join(next(rest) if c.isalnum() else c for c in mention)
     if kind in _GENDERS:
-        return " ".join(p.upper() if mention.isupper() else p.capitalize() for p in normal.split(" "))
+        return " ".join(p.upper() if mention.isupper() else p.title() for p in normal.split(" "))
     return normal.upper() if mention.isupper() else normal
 
 
-def entities(text: str | None) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of every entity, from left to right."""
+def entities(text: str | None) -> list[tuple[str, int, int, str]]:
+    """Kind, start, end and normal form of every mention, from left to right.
+
+    A name has the normal form of the fullest name in the text that it can stand for.
+    """
+    found = []
     if text and _MAYBE.search(text):
         for match in _ENTITY.finditer(text):
             kind = match.lastgroup
-            span = match.span(match.re.groupindex[kind] + 1) if kind in _GENDERS else match.span()
-            yield kind, *span
+            a, b = match.span(match.re.groupindex[kind] + 1) if kind in _GENDERS else match.span()
+            found.append((kind, a, b, normal_form(kind, text[a:b])))
+    return _with_all_names(text, found) if any(e[0] in _GENDERS for e in found) else found
+
+
+def _with_all_names(text: str, found: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
+    """Link shorter names to fuller ones, and add the mentions without a form of address."""
+    bearers = defaultdict(list)
+    names = dict.fromkeys((kind, normal) for kind, _, _, normal in found if kind in _GENDERS)
+    for kind, name in sorted(names, key=lambda n: -n[1].count(" ")):
+        for word in set(name.split(" ")):
+            bearers[word].append((kind, name))
+
+    @cache
+    def person(kind: str | None, mention: str) -> tuple[str, str] | None:
+        words = set(mention.split(" "))
+        return next((p for p in min((bearers[w] for w in words), key=len)
+                     if kind in (None, p[0]) and words <= set(p[1].split(" "))), None)
+
+    out, last = [], 0
+    for kind, a, b, normal in [*found, (None, len(text), len(text), "")]:
+        words = [m for m in _NAME_WORD.finditer(text, last, a) if m[0].lower() in bearers]
+        i = 0
+        while i < len(words):
+            for n in (3, 2, 1):
+                part = words[i:i + n]
+                start, end = part[0].start(), part[-1].end()
+                mention = " ".join(m[0].lower() for m in part)
+                if text[start:end].lower() == mention and (whole := person(None, mention)):
+                    out.append((whole[0], start, end, whole[1]))
+                    i += len(part)
+                    break
+        if kind in _GENDERS:
+            kind, normal = person(kind, normal)
+        if kind:
+            out.append((kind, a, b, normal))
+        last = b
+    return out
+
+
+def _drawn_for(kind: str, normal: str) -> list[tuple[str, str]]:
+    """The entities whose surrogates a mention needs."""
+    if kind not in _GENDERS:
+        return [(kind, normal)]
+    return [("family", normal.split(" ")[-1]), *[(kind, normal)] * (" " in normal)]
+
+
+def _replacement(kind: str, mention: str, normal: str, known: dict[str, str]) -> str:
+    if kind in _GENDERS:
+        words = normal.split(" ")
+        new = [*known.get(f"{kind}:{normal}", "").split(" ")[:-1], known[f"family:{words[-1]}"]]
+        # The family name comes last, also where a given name is the same word.
+        at = {word: i for i, word in enumerate(words)}
+        return in_format(kind, mention, " ".join(new[at[w]] for w in normal_form(kind, mention).split(" ")))
+    return in_format(kind, mention, known[f"{kind}:{normal}"])
 
 
 def _resolved(spark: SparkSession, found: DataFrame, key: bytes) -> DataFrame:
@@ -175,7 +238,7 @@ def _resolved(spark: SparkSession, found: DataFrame, key: bytes) -> DataFrame:
 def replace_entities(spark: SparkSession, documents: DataFrame, key: str, id_column: str = "doc_id",
                      text_column: str = "text", count_column: str | None = None) -> DataFrame:
     """Replace e-mail and network addresses, phone, card, account and social security numbers,
-    secrets and names after a form of address by surrogates.
+    secrets and names by surrogates. Names are found after a form of address, and then in the whole text.
 
     All rows and columns are kept; ``count_column``, if given, is added with the number of
     mentions replaced. Equal entities get equal surrogates in the whole table and different
@@ -189,8 +252,8 @@ def replace_entities(spark: SparkSession, documents: DataFrame, key: str, id_col
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "_text", SLICE_BYTES):
-                rows = {(i, kind, normal_form(kind, text[a:b])) for i, text in zip(
-                    part.column("_id").to_pylist(), part.column("_text").to_pylist()) for kind, a, b in entities(text)}
+                rows = {(i, *entity) for i, text in zip(part.column("_id").to_pylist(), part.column("_text").to_pylist())
+                        for kind, _, _, normal in entities(text) for entity in _drawn_for(kind, normal)}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in rows], pa.int64()), *[pa.array([r[j] for r in rows], pa.string()) for j in (1, 2)]],
                     ["_id", "kind", "normal"])
@@ -208,10 +271,9 @@ def replace_entities(spark: SparkSession, documents: DataFrame, key: str, id_col
                 out.append((whole, 0))
                 continue
             known, parts, last, n = dict(known), [], 0, 0
-            for kind, a, b in entities(whole):
-                normal = known.get(f"{kind}:{normal_form(kind, whole[a:b])}")
-                if normal is not None:
-                    parts += [whole[last:a], in_format(kind, whole[a:b], normal)]
+            for kind, a, b, normal in entities(whole):
+                if all(f"{k}:{v}" in known for k, v in _drawn_for(kind, normal)):
+                    parts += [whole[last:a], _replacement(kind, whole[a:b], normal, known)]
                     last, n = b, n + 1
             out.append(("".join(parts) + whole[last:] if whole is not None else None, n))
         return pd.DataFrame(out, columns=["text", "n"])

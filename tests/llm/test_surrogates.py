@@ -44,6 +44,20 @@ def test_more_names_than_short_surrogates(spark):
     table = spark.createDataFrame([(i, f"Mr. {n} and Mrs. {n}a Hill came.", "x") for i, n in enumerate(names)], SCHEMA)
     got = [re.findall(r"Mrs?\. ([\w -]+?) (?:and|came)", r.text) for r in s.replace_entities(spark, table, "key").collect()]
     assert len(names) > 3375 and len({g[0] for g in got}) == len({g[1] for g in got}) == len(names)
+    assert len({g[1].split()[-1] for g in got}) == 1
+
+
+def test_parts_of_a_name_and_mentions_without_address(spark):
+    text = ("Anna Smith wrote. Mrs. Anna Smith and Mr. John Smith met Mr. Hill. Mrs. Smith left; Anna Smith's car, "
+            "Smith, ANNA, John and Hill stayed. Smithson and hill too.")
+    other = "Mr. Smith spoke."
+    got = {r.doc_id: r.text for r in s.replace_entities(
+        spark, spark.createDataFrame([(1, text, "x"), (2, other, "x")], SCHEMA), "key").collect()}
+    anna, smith, john, hill = re.search(r"Mrs\. (\S+) (\S+) and Mr\. (\S+) \2 met Mr\. (\w+)\.", got[1]).groups()
+    assert not {anna, smith, john, hill} & {"Anna", "Smith", "John", "Hill"}
+    assert got[1] == (f"{anna} {smith} wrote. Mrs. {anna} {smith} and Mr. {john} {smith} met Mr. {hill}. Mrs. {smith} left; "
+                      f"{anna} {smith}'s car, {smith}, {anna.upper()}, {john} and {hill} stayed. Smithson and hill too.")
+    assert got[2] == f"Mr. {smith} spoke."
 
 
 def test_empty_table(spark):
