@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import (bpe, decontamination, hilbert_shards, multiset_fingerprint, near_dedup, quality,
-                       recurrent_lm, substring_dedup, surrogates, token_counts)
+                       recurrent_lm, secret_scan, substring_dedup, surrogates, token_counts)
 from cairn.sources.tables import read_table
 
 SURROGATE_KEY = "SURROGATE_KEY"
@@ -94,3 +94,18 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that contain a benchmark passage, with the item and the place."""
     return decontamination.benchmark_overlaps(
         spark, read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each general kind, and where all of them stand."""
+    found = secret_scan.find_secrets(spark, read_table(spark, base_dir, "documents"))
+    general = [rule.kind for rule in secret_scan.RULES[:3]]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in general],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(general))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
