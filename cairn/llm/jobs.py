@@ -101,11 +101,14 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     found = secret_scan.find_secrets(spark, read_table(spark, base_dir, "documents"))
     general = [rule.kind for rule in secret_scan.RULES[:3]]
 
+    def number_of(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in general],
+        *map(number_of, general),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(general))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
