@@ -15,7 +15,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, Logist
                                        NaiveBayes, OneVsRest)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,30 +96,45 @@ def linear_svc(train: DataFrame, test: DataFrame, max_iter: int = 10, reg: float
     return model, pred
 
 
-def _indexed_classifier(train: DataFrame, test: DataFrame, estimator):
-    both = train.unionByName(test)
-    labels = StringIndexer(inputCol="label", outputCol="_label_idx", stringOrderType="frequencyDesc").fit(both)
+def _counted(rows: DataFrame, *columns: str) -> DataFrame:
+    """Distinct feature rows (and ``columns``) with their number ``n``."""
+    counted = rows.groupBy(vector_to_array("features").alias("_x"), *columns).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    return counted.withColumn("features", array_to_vector("_x"))
+
+
+def _class_predictions(train: DataFrame, test: DataFrame, labelled: DataFrame, estimator):
+    """Fit a classifier with each label of ``labelled`` as a class, and map predictions back to labels.
+
+    The model is fitted on counted feature rows and asked once for each distinct one of them, so
+    neither depends on the number of rows.
+    """
+    labels = StringIndexer(inputCol="label", outputCol="_label_idx", stringOrderType="frequencyDesc").fit(labelled)
     back = IndexToString(inputCol="_pred_idx", outputCol="_pred_label", labels=labels.labels)
-    model = Pipeline(stages=[labels, estimator, back]).fit(train)
-    pred = model.transform(test).select("id", "label", F.col("_pred_label").cast("double").alias("prediction"))
+    counted = _counted(train, "label").persist()
+    try:
+        model = Pipeline(stages=[labels, estimator, back]).fit(counted)
+    finally:
+        counted.unpersist()
+    fitted = back.transform(model.stages[1].transform(_counted(test))).select("_x", F.col("_pred_label").cast("double").alias("prediction"))
+    pred = test.withColumn("_x", vector_to_array("features")).join(fitted, "_x").select("id", "label", "prediction")
     return model, pred
 
 
 def one_vs_rest(train: DataFrame, test: DataFrame, max_iter: int = 10, tol: float = 1e-6,
                 parallelism: int = 8):
-    """Each label value a class, one logistic model (with intercept) per class; the class
-    of highest score wins and is mapped back to its label value."""
+    """Each label value of train or test a class, one logistic model (with intercept) per class;
+    the class of highest score wins and is mapped back to its label value."""
     lr = LogisticRegression(maxIter=max_iter, tol=tol, fitIntercept=True)
-    ovr = OneVsRest(classifier=lr, labelCol="_label_idx", featuresCol="features",
+    ovr = OneVsRest(classifier=lr, labelCol="_label_idx", featuresCol="features", weightCol="n",
                     predictionCol="_pred_idx", parallelism=parallelism)
-    return _indexed_classifier(train, test, ovr)
+    return _class_predictions(train, test, train.unionByName(test), ovr)
 
 
 def naive_bayes(train: DataFrame, test: DataFrame, smoothing: float = 1.0):
-    """Multinomial naive Bayes with each label value a class (features must be non-negative)."""
-    nb = NaiveBayes(smoothing=smoothing, modelType="multinomial", labelCol="_label_idx",
+    """Multinomial naive Bayes with each label value of train a class (features must be non-negative)."""
+    nb = NaiveBayes(smoothing=smoothing, modelType="multinomial", labelCol="_label_idx", weightCol="n",
                     featuresCol="features", predictionCol="_pred_idx")
-    return _indexed_classifier(train, test, nb)
+    return _class_predictions(train, test, train, nb)
 
 
 def linear_regression(train: DataFrame, test: DataFrame, max_iter: int = 10, reg: float = 0.3,

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -145,33 +146,65 @@ def kernel_density(long: DataFrame, grid_points: int = 101) -> DataFrame:
     )
 
 
+def product_sums(df: DataFrame, columns: Sequence[str]) -> dict[tuple[bool, ...], tuple[int, list[int], list[list[int]]]]:
+    """Count, sums and sums of products of whole-number columns, in one pass.
+
+    Rows are grouped by which columns are present, so that every pair can be looked at on the rows that have
+    both. Sums of whole numbers are exact, so nothing is lost when they are subtracted later.
+    There are at most 2^columns groups.
+    """
+    cols = list(columns)
+    size = len(cols)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    value = [F.coalesce(F.col(c).cast("bigint"), F.lit(0)) for c in cols]
+    rows = df.groupBy(F.array(*[F.col(c).isNotNull() for c in cols]).alias("_present")).agg(
+        F.count(F.lit(1)), *[F.sum(v) for v in value], *[F.sum(value[i] * value[j]) for i, j in pairs]).collect()
+    out = {}
+    for row in rows:
+        products = [[0] * size for _ in cols]
+        for (i, j), v in zip(pairs, row[2 + size:]):
+            products[i][j] = products[j][i] = v
+        out[tuple(row[0])] = (row[1], list(row[2:2 + size]), products)
+    return out
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair, over rows where both values are present.
+    """Pearson r for every ordered pair of whole-number columns, over rows where both are present.
 
-    Each row is exploded into the unordered pairs it has both values for, and one
-    ``groupBy(pair)`` computes count, covariance and the two standard deviations
-    (combined map-side). r = covar_samp / (stddev_samp(a) * stddev_samp(b)) on the
-    same rows; null below two rows or for a constant side (no error under ANSI
-    mode); the diagonal is 1 unless null. Both orders of a pair are emitted.
+    Null below two such rows or where one side is constant; 1 on the diagonal unless null.
     """
     cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs
-    ])).alias("_p")).select("_p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("col_a", "col_b").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cv"),
-        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
-    names = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
-    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
-    r = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0))
-               .otherwise(F.col("cv") / (F.col("sx") * F.col("sy"))))
-    upper = names.join(stats, ["col_a", "col_b"], "left").select("col_a", "col_b", r.alias("r"))
-    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
-    return upper.unionByName(lower)
+    groups = product_sums(df, cols)
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            both = [(n, s[i], s[j], q[i][i], q[j][j], q[i][j]) for there, (n, s, q) in groups.items() if there[i] and there[j]]
+            n, x, y, xx, yy, xy = map(sum, zip(*both)) if both else (0,) * 6
+            left, right = n * xx - x * x, n * yy - y * y
+            rows.append((a, b, (n * xy - x * y) / math.sqrt(left * right) if left and right else None))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
+
+
+def principal_components(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """component, variable, loading and explained share of whole-number columns scaled to variance 1.
+
+    Rows with a null are left out, and so are columns that are constant over the others. The loading of
+    greatest size is positive in each component; within 1e-6 the earlier column counts as the greater.
+    """
+    schema = "component int, variable string, loading double, explained double"
+    n, sums, products = product_sums(df, columns).get((True,) * len(columns), (0, [], []))
+    spread = [i for i in range(len(sums)) if n * products[i][i] > sums[i] ** 2]
+    if n < 2 or not spread:
+        return df.sparkSession.createDataFrame([], schema)
+    moments = [[n * products[i][j] - sums[i] * sums[j] for j in spread] for i in spread]
+    r = np.array([[m / math.sqrt(moments[i][i] * moments[j][j]) for j, m in enumerate(row)] for i, row in enumerate(moments)])
+    variances, directions = np.linalg.eigh(r)
+    rows = []
+    for number, at in enumerate(np.argsort(-variances, kind="stable"), start=1):
+        loading = directions[:, at]
+        loading = loading * np.sign(loading[np.argmax(np.abs(loading) >= np.abs(loading).max() - 1e-6)])
+        rows += [(number, columns[i], float(v), float(max(variances[at], 0) / len(spread))) for i, v in zip(spread, loading)]
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:

@@ -269,13 +269,16 @@ def score_density(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.kernel_density(long, DENSITY_GRID)
 
 
-def score_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pearson correlation of every pair among the five category codes and three scores."""
+def encoded_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five category codes, under the names of their categories, and the three scores."""
     cur = current(spark, base_dir)
     enc = st.apply_codes(cur, written(st.fit_category_codes(cur), "category-codes"))
-    renamed = enc.select(*[F.col(st.CODE_NAMES[c]).alias(c) for c in st.CATEGORY_COLUMNS],
-                         *st.SCORE_COLUMNS)
-    return pf.correlation_matrix(renamed, [*st.CATEGORY_COLUMNS, *st.SCORE_COLUMNS])
+    return enc.select(*[F.col(st.CODE_NAMES[c]).alias(c) for c in st.CATEGORY_COLUMNS], *st.SCORE_COLUMNS)
+
+
+def score_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every pair among the five category codes and three scores."""
+    return pf.correlation_matrix(encoded_scores(spark, base_dir), [*st.CATEGORY_COLUMNS, *st.SCORE_COLUMNS])
 
 
 # --------------------------------------------------------------------------- reference SQL

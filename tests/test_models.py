@@ -126,3 +126,23 @@ def test_compare_jobs_cover_every_model(spark, small_dir):
     reg = {r.model: r for r in plan.compare_regressors(spark, small_dir).collect()}
     assert set(reg) == {"one_vs_rest", "linear", "naive_bayes"}
     assert all(r.value >= 0 and r.metric == "rmse" for r in reg.values())
+
+
+def test_score_found_only_in_the_test_split(spark):
+    """Multinomial naive Bayes by its formula; the label 99 is frequent, but never in train."""
+    rng = np.random.default_rng(0)
+    x = rng.integers(0, 5, (60, 3)).astype(float)
+    y = np.repeat([10.0, 20.0, 30.0, 40.0], [25, 15, 12, 8])
+    schema = "id long, features array<double>, label double"
+
+    def table(x, y):
+        rows = [(i, v.tolist(), float(c)) for i, (v, c) in enumerate(zip(x, y))]
+        return spark.createDataFrame(rows, schema).withColumn("features", md.array_to_vector("features"))
+
+    got = md.naive_bayes(table(x, y), table(x[:50], np.full(50, 99.0)))[1].collect()
+    scores = {}
+    for c in np.unique(y):
+        sums = x[y == c].sum(0) + 1
+        scores[c] = np.log(((y == c).sum() + 1) / (len(y) + 4)) + x[:50] @ np.log(sums / sums.sum())
+    best = np.array(list(scores))[np.argmax(list(scores.values()), 0)]
+    assert {r.id: r.prediction for r in got} == dict(enumerate(best))
