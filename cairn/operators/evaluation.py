@@ -145,3 +145,12 @@ def best_threshold(f1: DataFrame, keys: Sequence[str] = ("model", "split")) -> D
     """The threshold of highest F-measure per key; among equal F-measures the highest threshold."""
     best = f1.groupBy(*keys).agg(F.max(F.struct("f1", "threshold")).alias("_b"))
     return best.select(*keys, F.col("_b.threshold").alias("threshold"), F.col("_b.f1").alias("f1"))
+
+
+def majority_labels(df: DataFrame, *keys: str, label: str = "label", n: str | None = None) -> DataFrame:
+    """Per group: ``n_labelled`` rows, the most frequent label as ``majority_label`` and its number
+    ``n_majority``. On equal numbers the smallest label wins. ``n`` names a column of row counts."""
+    counted = df.groupBy(*keys, label).agg((F.sum(n) if n else F.count(F.lit(1))).alias("_n"))
+    best = F.min(F.struct((-F.col("_n")).alias("n"), F.col(label).alias("label")))  # the greatest number, then the smallest label
+    return counted.groupBy(*keys).agg(F.sum("_n").alias("n_labelled"), best.alias("_b")).select(
+        *keys, "n_labelled", F.col("_b.label").alias("majority_label"), (-F.col("_b.n")).alias("n_majority"))

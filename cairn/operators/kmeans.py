@@ -7,34 +7,39 @@ iteration:
 1. the current centroids of the active problems are sent to all tasks, in batches of
    bounded size;
 2. each task assigns its cached points to their nearest centroids (ties to the lower id)
-   with numpy and adds up counts, distances and coordinates by cluster;
+   with numpy and adds up counts, distances and coordinates by cluster, over all its points;
 3. one ``groupBy`` adds the tasks' sums.
 
+Problems on the same points share them: they are cached once and read once per iteration.
 Only k x d numbers per problem come back to the driver, which tests convergence
 and builds the next model table, so the plan never grows with the iteration count.
+
+The sums also give each cluster's squared deviation from its own mean (``ClusterSums``), from
+which costs and silhouettes follow without joining points to means.
 Empty clusters vanish and keep their ids. An iteration's distances are measured
 to the centroids in force when it starts. Convergence is tested from iteration 2:
 no centroid present before and after the update moved more than ``tol`` in any
 coordinate.
 
-Optionally every completed iteration is appended to a state table under a shared
-folder, and a new call with the same folder resumes from the last completed
-iteration with identical results.
+Optionally the iterations are appended to a state table under a shared folder, several at a
+time, and a new call with the same folder resumes from the last ones kept there with
+identical results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.functions.vectors import TIE_RTOL, nearest_center, squared_distance
+from cairn.functions.vectors import TIE_RTOL, nearest_center
 from cairn.session import MODEL_BROADCAST_LIMIT_BYTES
 
 Key = tuple[int, int]
@@ -52,10 +57,23 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("n", T.LongType(), False),
     T.StructField("sum_distance", T.DoubleType(), False),
     T.StructField("sum_sq_distance", T.DoubleType(), False),
-    T.StructField("center", T.ArrayType(T.DoubleType(), False), False),
     T.StructField("finished", T.BooleanType(), False),
     T.StructField("converged", T.BooleanType(), False),
 ])
+# Kept with the last iteration before each save, from which a run can go on.
+STATE_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("center", T.ArrayType(T.DoubleType(), False))])
+#: Iterations between two saves.
+SAVE_EVERY = 5
+
+
+class ClusterSums(NamedTuple):
+    """What one pass over the points tells about a cluster."""
+
+    n: float
+    distance: float
+    squared: float
+    mean: list[float]
+    deviation: float  # summed squared distance to the cluster's own mean
 
 
 @dataclass
@@ -246,20 +264,14 @@ def _assign_batch(points: DataFrame, centers: Mapping[Key, Mapping[int, list[flo
     return points.mapInPandas(nearest, schema)
 
 
-def _decode_sums(rows, group_col: str) -> dict:
-    """Per problem and cluster: (n, distance sum, squared distance sum, mean vector) from
-    rows of (group, run, cluster, pos, s) where positions 0..d-1 are coordinate sums
-    and d, d+1, d+2 the distance sum, squared distance sum and count."""
-    sums: dict = {}
-    for r in rows:
-        sums.setdefault((r[group_col], r["run"]), {}).setdefault(r["cluster"], {})[r["pos"]] = r["s"]
-    out: dict = {}
-    for key, by_cluster in sums.items():
-        for c, parts in by_cluster.items():
-            d = len(parts) - 3
-            n = parts[d + 2]
-            out.setdefault(key, {})[c] = (int(round(n)), parts[d], parts[d + 1], [parts[i] / n for i in range(d)])
-    return out
+def _cluster_sums(sums: Sequence[float], center: Sequence[float]) -> ClusterSums | None:
+    """From sums over a cluster's points: coordinates less ``center``, distance and squared
+    distance to it, and count. None for an empty cluster."""
+    *shift, distance, squared, n = sums
+    if n <= 0:
+        return None
+    return ClusterSums(n, distance, squared, [c + s / n for c, s in zip(center, shift)],
+                       max(squared - sum(s * s for s in shift) / n, 0.0))
 
 
 def _step_stats_sql(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]],
@@ -272,80 +284,177 @@ def _step_stats_sql(points: DataFrame, centers: Mapping[Key, Mapping[int, list[f
         long = part.select(group_col, "run", F.col("_b.cluster").alias("cluster"),
                            F.posexplode(values).alias("pos", "v"))
         parts = long if parts is None else parts.unionByName(long)
-    rows = parts.groupBy(group_col, "run", "cluster", "pos").agg(F.sum("v").alias("s")).collect()
-    return _decode_sums(rows, group_col)
-
+    sums: dict = {}
+    for r in parts.groupBy(group_col, "run", "cluster", "pos").agg(F.sum("v").alias("s")).collect():
+        sums.setdefault((r[group_col], r["run"]), {}).setdefault(r["cluster"], {})[r["pos"]] = r["s"]
+    out: dict = {}
+    for key, clusters in sums.items():
+        for c, values in clusters.items():
+            *total, distance, squared, n = (values[i] for i in range(len(values)))
+            out.setdefault(key, {})[c] = _cluster_sums(
+                [s - n * v for s, v in zip(total, centers[key][c])] + [distance, squared, n], centers[key][c])
+    return out
 
-# Points per numpy block in the vectorised step: bounds the (points x centres x width)
-# difference array each task holds at once.
-BLOCK_CELLS = 4_000_000
 
-PARTIAL_SCHEMA = "grp long, run int, cluster int, pos int, s double"
+# Coordinates that a task works on at a time.
+BLOCK_CELLS = 1 << 20
 
 
-def _step_stats_vectorized(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]],
-                           group_col: str, x: str) -> dict:
-    """One iteration with numpy inside the tasks: each task reduces its points to
-    per-cluster partial sums, and one ``groupBy`` adds the partials across tasks.
+def _added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group_col: str, x: str,
+           set_of: Mapping[int, int] | None, number: str | None) -> dict:
+    """Add up ``add(X, w, *problem)``, an array of numbers, over all points of each problem.
 
-    The model (all active runs' centroids, model-sized) is broadcast; points are
-    neither replicated per run nor shuffled, only the partial sums are.
+    Each task adds over all its points before anything is shuffled, and Spark adds the tasks'
+    sums; ``X`` is a block of points and ``w`` the column ``number``, or ones. Problems are shared by broadcast.
     """
-    import numpy as np
-    spark = points.sparkSession
-    model: dict = {}
-    for (g, r), cs in centers.items():
-        ids = sorted(cs)
-        model.setdefault(int(g), []).append((int(r), ids, np.array([cs[c] for c in ids], dtype=float)))
-    shared = spark.sparkContext.broadcast(model)
+    by_set: dict = {}
+    for (group, run), problem in problems.items():
+        by_set.setdefault(group if set_of is None else set_of[group], []).append(((group, run), problem))
+    shared = points.sparkSession.sparkContext.broadcast(by_set)
     block_cells = BLOCK_CELLS
-    tie_rtol = TIE_RTOL
 
-    # Defined here so it travels to the Python workers by value, needing no import of
-    # this package there.
+    # Defined here so it travels to the Python workers by value, needing no import of this package there.
     def partial_sums(batches):
-        """For each Arrow batch: nearest centres of every active run of each group by
-        exact squared differences (the lowest cluster id among ties within TIE_RTOL), then
-        per (group, run, cluster) the coordinate sums, distance sums and count."""
         import numpy as np
-        import pandas as pd
-        runs_by_group = shared.value
-        for pdf in batches:
-            out = []
-            for g, sub in pdf.groupby(group_col, sort=False):
-                runs = runs_by_group.get(int(g))
-                if not runs:
+        import pyarrow as pa
+        totals: dict = {}
+        for batch in batches:
+            sets = batch.column(0).to_numpy(zero_copy_only=False)
+            for s in np.unique(sets):
+                todo = shared.value.get(int(s), ())
+                if not todo:
                     continue
-                X = np.stack(sub[x].to_numpy()).astype(float)
-                n, d = X.shape
-                for run, ids, C in runs:
-                    k = len(ids)
-                    step = max(1, block_cells // max(1, k * d))
-                    acc = np.zeros((k, d + 3))
-                    for lo in range(0, n, step):
-                        xb = X[lo:lo + step]
-                        d2 = ((xb[:, None, :] - C[None, :, :]) ** 2).sum(-1)
-                        near = d2 <= d2.min(1, keepdims=True) * (1.0 + tie_rtol)
-                        j = near.argmax(1)
-                        best = d2[np.arange(len(xb)), j]
-                        np.add.at(acc, (j, slice(0, d)), xb)
-                        np.add.at(acc[:, d], j, np.sqrt(best))
-                        np.add.at(acc[:, d + 1], j, best)
-                        np.add.at(acc[:, d + 2], j, 1.0)
-                    for c in range(k):
-                        if acc[c, d + 2] > 0:
-                            for pos in range(d + 3):
-                                out.append((int(g), run, ids[c], pos, float(acc[c, pos])))
-            if out:
-                yield pd.DataFrame(out, columns=["grp", "run", "cluster", "pos", "s"])
+                rows = batch.filter(pa.array(sets == s))
+                X = rows.column(1).flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+                w = rows.column(2).to_numpy(zero_copy_only=False)
+                step = max(1, block_cells // max(1, X.shape[1]))
+                for lo in range(0, len(X), step):
+                    for key, problem in todo:
+                        new = add(X[lo:lo + step], w[lo:lo + step], *problem)
+                        totals[key] = totals[key] + new if key in totals else new
+        if totals:
+            keys = list(totals)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([g for g, _ in keys], pa.int64()), pa.array([r for _, r in keys], pa.int32()),
+                 pa.array([totals[k] for k in keys], pa.list_(pa.float64()))], ["grp", "run", "sums"])
 
     try:
-        partial = points.select(group_col, x).mapInPandas(partial_sums, PARTIAL_SCHEMA)
-        rows = (partial.withColumnRenamed("grp", group_col)
-                .groupBy(group_col, "run", "cluster", "pos").agg(F.sum("s").alias("s")).collect())
+        rows = points.select(F.col(group_col).cast("bigint"), x, (F.col(number) if number else F.lit(1.0)).cast("double").alias("_w"))
+        found = (rows.mapInArrow(partial_sums, "grp bigint, run int, sums array<double>")
+                 .select("grp", "run", F.posexplode("sums").alias("pos", "v"))
+                 .groupBy("grp", "run", "pos").agg(F.sum("v").alias("s")).orderBy("grp", "run", "pos").toPandas())
     finally:
         shared.unpersist()
-    return _decode_sums(rows, group_col)
+    return {(int(g), int(r)): part["s"].to_numpy() for (g, r), part in found.groupby(["grp", "run"], sort=False)}
+
+
+def _nearest(tie_rtol: float) -> Callable:
+    """A function from points and centres to the nearest centre's number and squared distance."""
+    def nearest(X, C):
+        import numpy as np
+        d2 = np.empty((len(X), len(C)))
+        for c, center in enumerate(C):
+            away = X - center
+            d2[:, c] = np.einsum("ij,ij->i", away, away)
+        j = (d2 <= d2.min(1, keepdims=True) * (1.0 + tie_rtol)).argmax(1)
+        return j, d2[np.arange(len(X)), j]
+    return nearest
+
+
+def cluster_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]], group_col: str = "grp", x: str = "x",
+                 set_of: Mapping[int, int] | None = None, weight: str | None = None) -> dict[Key, dict[int, ClusterSums]]:
+    """Assign every point to its nearest centre, for all problems in one pass, and add up each
+    non-empty cluster. ``set_of`` names the value of ``group_col`` that a problem's group uses;
+    ``weight`` a column that says how many points a row stands for."""
+    import numpy as np
+    nearest = _nearest(TIE_RTOL)
+
+    def add(X, w, C):
+        import numpy as np
+        j, best = nearest(X, C)
+        member = np.zeros((len(X), len(C)))
+        member[np.arange(len(X)), j] = w
+        values = np.concatenate([X - C[j], np.sqrt(best)[:, None], best[:, None], np.ones((len(X), 1))], 1)
+        return (member.T @ values).ravel()
+
+    out: dict = {}
+    for batch in model_batches(centers):
+        problems = {key: (np.array([cs[c] for c in sorted(cs)], dtype=float),) for key, cs in batch.items()}
+        for key, sums in _added(points, problems, add, group_col, x, set_of, weight).items():
+            ids = sorted(batch[key])
+            found = {c: _cluster_sums(row.tolist(), batch[key][c]) for c, row in zip(ids, sums.reshape(len(ids), -1))}
+            out[key] = {c: s for c, s in found.items() if s}
+    return out
+
+
+def labelled_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]], label: str, group_col: str = "grp",
+                  x: str = "x") -> dict[Key, dict[int, ClusterSums]]:
+    """``cluster_sums`` for clusters that are given: ``label`` is a column of the numbers of ``centers``,
+    which should lie near their clusters. Every number must have a centre."""
+    import numpy as np
+
+    def add(X, w, ids, C):
+        import numpy as np
+        j = np.searchsorted(ids, w)
+        member = np.zeros((len(X), len(C)))
+        member[np.arange(len(X)), j] = 1.0
+        away = X - C[j]
+        squared = np.einsum("ij,ij->i", away, away)
+        return (member.T @ np.concatenate([away, np.sqrt(squared)[:, None], squared[:, None], np.ones((len(X), 1))], 1)).ravel()
+
+    out: dict = {}
+    for batch in model_batches(centers):
+        problems = {key: (np.array(sorted(cs)), np.array([cs[c] for c in sorted(cs)], dtype=float)) for key, cs in batch.items()}
+        for key, sums in _added(points, problems, add, group_col, x, None, label).items():
+            ids = sorted(batch[key])
+            found = {c: _cluster_sums(row.tolist(), batch[key][c]) for c, row in zip(ids, sums.reshape(len(ids), -1))}
+            out[key] = {c: s for c, s in found.items() if s}
+    return out
+
+
+def silhouettes(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]], sums: Mapping[Key, Mapping[int, ClusterSums]],
+                group_col: str = "grp", x: str = "x", set_of: Mapping[int, int] | None = None) -> dict[Key, float]:
+    """Mean silhouette under squared distance of every problem with two or more clusters.
+
+    The mean squared distance from a point to a cluster equals the squared distance to its mean
+    plus the cluster's mean squared deviation, so one pass with the ``sums`` of ``cluster_sums`` is
+    enough. For the point's own cluster the mean over the other points is n / (n - 1) times that. A point alone in its
+    cluster, or without any distance, has silhouette 0.
+    """
+    import numpy as np
+    nearest = _nearest(TIE_RTOL)
+
+    def add(X, w, C, number, means, spread, n):
+        import numpy as np
+        own = number[nearest(X, C)[0]]
+        away = np.stack([np.einsum("ij,ij->i", X - m, X - m) + s for m, s in zip(means, spread)], 1)
+        rows = np.arange(len(X))
+        count = n[own]
+        a = away[rows, own] * count / np.maximum(count - 1, 1)
+        away[rows, own] = np.inf
+        b = away.min(1)
+        most = np.maximum(a, b)
+        s = np.where((count > 1) & (most > 0), (b - a) / np.where(most > 0, most, 1), 0.0)
+        return np.array([(s * w).sum(), w.sum()])
+
+    out: dict = {}
+    for batch in model_batches({key: centers[key] for key, found in sums.items() if len(found) > 1}):
+        problems = {}
+        for key, cs in batch.items():
+            used = sorted(sums[key])
+            found = [sums[key][c] for c in used]
+            number = np.array([used.index(c) if c in sums[key] else 0 for c in sorted(cs)])
+            problems[key] = (np.array([cs[c] for c in sorted(cs)], dtype=float), number, np.array([s.mean for s in found]),
+                             np.array([s.deviation / s.n for s in found]), np.array([s.n for s in found]))
+        out |= {key: s / n for key, (s, n) in _added(points, problems, add, group_col, x, set_of, None).items()}
+    return out
+
+
+def total_deviation(points: DataFrame, near: Mapping[Key, list[float]], group_col: str = "grp", x: str = "x",
+                    set_of: Mapping[int, int] | None = None) -> dict[Key, ClusterSums]:
+    """All points of each problem as one cluster; ``near`` gives some point among them."""
+    found = cluster_sums(points, {key: {0: point} for key, point in near.items()}, group_col, x, set_of)
+    return {key: sums[0] for key, sums in found.items()}
 
 
 def _moved(old: Mapping[int, list[float]], new: Mapping[int, list[float]], tol: float) -> bool:
@@ -411,17 +520,21 @@ def _load_state(spark: SparkSession, state_dir: str, result: LloydResult,
 def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
           max_iter: Mapping[int, int] | int, group_col: str = "grp", x: str = "x",
           tol: float = 1e-9, state_dir: str | None = None,
-          stop_after_steps: int | None = None, engine: str = "vectorized") -> LloydResult:
+          stop_after_steps: int | None = None, engine: str = "vectorized",
+          set_of: Mapping[int, int] | None = None, weight: str | None = None) -> LloydResult:
     """Run Lloyd iterations for every problem in ``init`` (``(group, run) -> {cluster: center}``).
 
     ``points`` holds ``group_col`` and the coordinate column ``x``; every run of a
-    group uses the group's points. ``max_iter`` is one cap or a cap per group. With
-    ``state_dir`` each completed iteration is appended there and a later call
-    resumes from it. ``stop_after_steps`` ends the call early, as an interrupted job
+    group uses the group's points, or those of ``set_of[group]`` if given, so that groups can share
+    points. ``weight`` names a column that says how many points a row stands for.
+    ``max_iter`` is one cap or a cap per group. With ``state_dir`` the iterations are appended there and a later call
+    resumes from them. ``stop_after_steps`` ends the call early, as an interrupted job
     would; the result is then partial. ``engine`` is "vectorized" (numpy per task,
-    partial sums combined by Spark) or "sql" (built-in expressions only); both give
-    the same assignments.
+    partial sums combined by Spark) or "sql" (built-in expressions only, for points that
+    aren't shared or weighted); both give the same assignments.
     """
+    if engine == "sql" and (set_of or weight):
+        raise ValueError("the sql engine takes neither shared nor weighted points")
     spark = points.sparkSession
     caps = max_iter if isinstance(max_iter, Mapping) else {g: max_iter for g, _ in init}
     for g, cap in caps.items():
@@ -433,44 +546,50 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
     if state_dir:
         _claim_state(points, active, caps, tol, state_dir)
         active, step = _load_state(spark, state_dir, result, active)
-    used = points.select(group_col, x).persist()
+    used = points.select(group_col, x, *[weight] * bool(weight)).persist()
+    unsaved: dict = {}
+
+    def save() -> None:
+        """Append the rows since the last save; each problem's last iteration carries its centroids."""
+        rows = [(*row, means[row[3]] if i == len(its) - 1 else None, step)
+                for its in unsaved.values() for i, (rows, means) in enumerate(its) for row in rows]
+        if rows:
+            spark.createDataFrame(rows, T.StructType([*STATE_SCHEMA.fields, T.StructField("step", T.IntegerType())])) \
+                .coalesce(1).write.mode("append").parquet(state_dir)
+        unsaved.clear()
+
     try:
         steps_run = 0
         while active:
             if stop_after_steps is not None and steps_run >= stop_after_steps:
                 break
-            if engine == "vectorized":
-                stats = {}
-                for batch in model_batches(active):
-                    stats.update(_step_stats_vectorized(used, batch, group_col, x))
-            else:
-                stats = _step_stats_sql(used, active, group_col, x)
+            stats = (_step_stats_sql(used, active, group_col, x) if engine == "sql"
+                     else cluster_sums(used, active, group_col, x, set_of, weight))
             step += 1
             steps_run += 1
-            new_rows = []
             nxt = {}
             for key, old in active.items():
                 it = result.iterations.get(key, 0) + 1
                 result.iterations[key] = it
-                per_cluster = stats.get(key, {})
-                new = {c: v[3] for c, v in per_cluster.items()}
+                found = stats.get(key, {})
+                new = {c: v.mean for c, v in found.items()}
                 converged = it >= 2 and not _moved(old, new, tol)
                 finished = converged or it >= caps[key[0]] or not new
-                for c in sorted(per_cluster):
-                    n, sd, ssd, mean = per_cluster[c]
-                    new_rows.append((key[0], key[1], it, c, n, float(sd), float(ssd), mean,
-                                     finished, converged))
+                rows = [(key[0], key[1], it, c, int(round(v.n)), float(v.distance), float(v.squared), finished, converged)
+                        for c, v in sorted(found.items())]
+                result.history.extend(rows)
+                if state_dir:
+                    unsaved.setdefault(key, []).append((rows, new))
                 if finished:
                     result.final[key] = new
                     result.converged[key] = converged
                 else:
                     nxt[key] = new
-            result.history.extend(new_rows)
-            if state_dir and new_rows:
-                (spark.createDataFrame(new_rows, HISTORY_SCHEMA)
-                 .withColumn("step", F.lit(step))
-                 .coalesce(1).write.mode("append").parquet(state_dir))
             active = nxt
+            if state_dir and steps_run % SAVE_EVERY == 0:
+                save()
+        if state_dir:
+            save()
     finally:
         used.unpersist()
     return result
@@ -492,21 +611,3 @@ def coordinate_means(df: DataFrame, keys: list[str], x: str = "x") -> DataFrame:
         .select(*keys, F.col("pos").cast("int").alias("pos"), (F.col("s") / F.col("_n")).alias("value"),
                 F.col("_n").cast("bigint").alias("n"))
     )
-
-
-def total_sum_of_squares(points: DataFrame, group_col: str, x: str = "x") -> DataFrame:
-    """Per group: n_points and tss, the sum of squared distances to the group's mean point.
-
-    Two passes (mean, then distances) rather than sum(x^2) - n*mean^2, which loses
-    precision when coordinates are large.
-    """
-    means = coordinate_means(points, [group_col], x)
-    mu = means.groupBy(group_col).agg(
-        F.first("n").alias("n_points"),
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "value"))), lambda e: e["value"]).alias("_mu"))
-    return (
-        points.join(mu, group_col)
-        .groupBy(group_col)
-        .agg(F.first("n_points").alias("n_points"),
-             F.sum(squared_distance(F.col(x), F.col("_mu"))).alias("tss"))
-    )

@@ -31,11 +31,15 @@ def assemble(df: DataFrame, feature_cols: Sequence[str], label_col: str, keep: S
         *keep, "features", "label")
 
 
-def kmeans_classifier(train: DataFrame, test: DataFrame, k: int = 2, seed: int = 1):
-    """k-means on the training features; the raw cluster id is the predicted class."""
+def kmeans_classifier(train: DataFrame, test: DataFrame, k: int = 2, seed: int = 1, align: bool = False):
+    """k-means on the training features. The raw cluster id is the predicted class or, with
+    ``align``, the cluster's most frequent training label (null for a cluster without any)."""
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(train)
-    pred = model.transform(test).select("id", "label", F.col("cluster").cast("double").alias("prediction"))
-    return model, pred
+    found = model.transform(test)
+    if align:
+        classes = ev.majority_labels(model.transform(train), "cluster").select("cluster", F.col("majority_label").alias("prediction"))
+        return model, found.join(classes, "cluster", "left").select("id", "label", "prediction")
+    return model, found.select("id", "label", F.col("cluster").cast("double").alias("prediction"))
 
 
 def ml_kmeans(df: DataFrame, k: int, seed: int, max_iter: int = 20):

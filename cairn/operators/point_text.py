@@ -4,7 +4,8 @@ Input rows are physical lines: file_path, line_no (1-based), line. One trailing
 carriage return is removed and empty lines are dropped before indexing. The rest
 are numbered 0, 1, 2, ... in (file_path, line_no) order without a global sort (see
 ``cairn.operators.running.gapless_index``). Fields are split on commas and trimmed;
-the last field is the label and the others are coordinates. A line is valid when it
+the last field is the label and the others are coordinates; without labels
+(``has_label=False``) every field is a coordinate. A line is valid when it
 has at least two fields, every coordinate is a finite decimal number, and its
 coordinate count equals the most frequent count among the file's otherwise valid
 lines (ties: the larger count). Invalid lines get the first failing reason, in
@@ -27,11 +28,11 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 LINES_PER_BLOCK = 1 << 20
 
 
-def _coords(fields: Column) -> Column:
-    return F.slice(fields, 1, F.size(fields) - 1)
+def _coords(fields: Column, has_label: bool = True) -> Column:
+    return F.slice(fields, 1, F.size(fields) - 1) if has_label else fields
 
 
-def parse_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def parse_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, has_label: bool = True) -> DataFrame:
     """Index non-empty lines and compute every check except the width test.
 
     Adds row_index, fields (trimmed), n_coords and ``pre_reason`` (the first failing
@@ -43,10 +44,10 @@ def parse_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
         kept, ["file_path", "line_no"],
         F.struct(F.col("file_path"), F.floor(F.col("line_no") / lines_per_block).alias("b")))
     fields = F.transform(F.split(F.col("_clean"), ",", -1), lambda f: strip_whitespace(f))
-    coords = _coords(F.col("fields"))
+    coords = _coords(F.col("fields"), has_label)
     reason = (
         F.when(strip_whitespace(F.col("_clean")) == "", F.lit("blank"))
-        .when(F.size("fields") < 2, F.lit("too_few_fields"))
+        .when(F.size("fields") < 1 + has_label, F.lit("too_few_fields"))
         .when(F.exists(coords, lambda f: f == ""), F.lit("empty_field"))
         .when(F.exists(coords, lambda f: ~f.rlike(DECIMAL_PATTERN)), F.lit("non_numeric"))
         .when(F.exists(coords, lambda f: ~finite(f.cast("double"))), F.lit("non_numeric"))
@@ -54,7 +55,7 @@ def parse_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
     return (
         indexed.withColumn("fields", fields)
         .withColumn("pre_reason", reason)
-        .withColumn("n_coords", (F.size("fields") - 1).cast("int"))
+        .withColumn("n_coords", (F.size("fields") - int(has_label)).cast("int"))
         .drop("_clean")
     )
 
@@ -70,9 +71,9 @@ def modal_width(parsed: DataFrame, key: Column, name: str = "width") -> DataFram
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, has_label: bool = True) -> DataFrame:
     """All non-empty lines with row_index, fields, n_coords and ``reason`` (null when valid)."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, has_label=has_label)
     widths = modal_width(parsed, F.col("file_path"))
     return (
         parsed.join(widths, parsed["file_path"] == widths["_key"], "left").drop("_key")
@@ -83,13 +84,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_points(classified: DataFrame) -> DataFrame:
-    """file_path, line_no, row_index, x, dims, label for the valid lines."""
+def valid_points(classified: DataFrame, has_label: bool = True) -> DataFrame:
+    """file_path, line_no, row_index, x, dims, label (null without labels) for the valid lines."""
     return classified.where(F.col("reason").isNull()).select(
         "file_path", "line_no", "row_index",
-        F.transform(_coords(F.col("fields")), lambda f: f.cast("double")).alias("x"),
+        F.transform(_coords(F.col("fields"), has_label), lambda f: f.cast("double")).alias("x"),
         F.col("n_coords").alias("dims"),
-        F.element_at(F.col("fields"), -1).alias("label"),
+        (F.element_at(F.col("fields"), -1) if has_label else F.lit(None).cast("string")).alias("label"),
     )
 
 

@@ -16,15 +16,13 @@ from __future__ import annotations
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.functions.vectors import (euclidean_distance, squared_distance, usable_vector,
-                                     vector_reject_reason)
+from cairn.functions.vectors import euclidean_distance, usable_vector, vector_reject_reason
 from cairn.operators import kmeans as km
+from cairn.operators.evaluation import majority_labels
 from cairn.session import scratch_path, written_to
 from cairn.sources.tables import read_table
 
@@ -54,18 +52,26 @@ def request_points(spark: SparkSession, base_dir: str, init_mode: str | None = N
     return usable_points(spark, base_dir).join(req, "set_id").select("request_id", "point_id", "x", "label")
 
 
-def first_k_points(points: DataFrame, req: DataFrame, group_col: str = "request_id") -> DataFrame:
+def requested_points(spark: SparkSession, base_dir: str, init_mode: str | None = None) -> DataFrame:
+    """Usable points of every set that some request names, once: set_id, point_id, x, label."""
+    wanted = requests(spark, base_dir, init_mode).select("set_id").distinct()
+    return usable_points(spark, base_dir).join(wanted, "set_id", "left_semi")
+
+
+def first_k_points(points: DataFrame, req: DataFrame, group_col: str = "request_id", set_col: str | None = None) -> DataFrame:
     """The k points of smallest point_id per group, numbered 0..k-1 as initial centroids.
+    With ``set_col``, groups share the points of their set.
 
     ``row_number() <= literal`` lets Spark keep only the top rows of each group on
     the map side before the shuffle, so a hot group costs no more than k rows per task.
     """
     k_max = req.agg(F.max("k")).first()[0] or 0
-    w = Window.partitionBy(group_col).orderBy("point_id")
+    by = set_col or group_col
+    w = Window.partitionBy(by).orderBy("point_id")
     return (
-        points.join(req.select(group_col, "k"), group_col)
-        .withColumn("_rn", F.row_number().over(w))
-        .where((F.col("_rn") <= F.lit(k_max)) & (F.col("_rn") <= F.col("k")))
+        points.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(k_max))
+        .join(req.select(*dict.fromkeys([by, group_col]), "k"), by)
+        .where(F.col("_rn") <= F.col("k"))
         .select(group_col, (F.col("_rn") - 1).cast("int").alias("cluster"), "point_id", "x", "k")
     )
 
@@ -81,17 +87,20 @@ def initial_centers(first: DataFrame, group_col: str = "request_id") -> dict:
 
 
 def _first_mode_run(spark: SparkSession, base_dir: str, state_dir: str | None = None):
-    req = requests(spark, base_dir, "first")
-    pts = request_points(spark, base_dir, "first")
-    init = initial_centers(first_k_points(pts, req))
-    caps = {r["request_id"]: r["max_iter"] for r in req.select("request_id", "max_iter").collect()}
-    result = km.lloyd(pts.withColumnRenamed("request_id", "grp"), init, caps, group_col="grp",
-                      state_dir=state_dir)
-    return result, pts, init
+    """The clustering of the 'first' requests, the points of their sets, and each request's set."""
+    rows = requests(spark, base_dir, "first")
+    req = rows.collect()
+    sets = {r["request_id"]: r["set_id"] for r in req}
+    pts = requested_points(spark, base_dir, "first")
+    init = initial_centers(first_k_points(pts, rows, set_col="set_id"))
+    result = km.lloyd(pts, init, {r["request_id"]: r["max_iter"] for r in req}, group_col="set_id",
+                      state_dir=state_dir, set_of=sets)
+    return result, pts, sets
 
 
-def _final_assignments(spark: SparkSession, result: km.LloydResult, pts: DataFrame) -> DataFrame:
-    return km.assign(pts, result.final, "request_id").drop("run")
+def _final_assignments(spark: SparkSession, base_dir: str, result: km.LloydResult) -> DataFrame:
+    """Every point of every 'first' request with its nearest final centroid."""
+    return km.assign(request_points(spark, base_dir, "first"), result.final, "request_id").drop("run")
 
 
 def run_lloyd_requests(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
@@ -104,7 +113,7 @@ def run_lloyd_requests(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     nothing written earlier is replaced; returned are their paths by name.
     """
     root = out_dir.rstrip("/")
-    result, pts, _ = _first_mode_run(spark, base_dir, state_dir=f"{root}/state")
+    result, _, _ = _first_mode_run(spark, base_dir, state_dir=f"{root}/state")
     outputs = {
         "iterations": result.iteration_df(spark, "request_id").select(
             "request_id", "iteration", "n_clusters", "intra_distance", "converged"),
@@ -112,7 +121,7 @@ def run_lloyd_requests(spark: SparkSession, base_dir: str, out_dir: str) -> dict
         "centroids": result.centers_df(spark, "request_id")
         .select("request_id", F.explode("centers").alias("c"))
         .select("request_id", F.col("c.cluster").alias("cluster"), F.posexplode("c.center").alias("pos", "value")),
-        "assignments": _final_assignments(spark, result, pts).select("request_id", "point_id", "cluster", "distance"),
+        "assignments": _final_assignments(spark, base_dir, result).select("request_id", "point_id", "cluster", "distance"),
     }
     run = f"{root}/outputs-{uuid4().hex}"
     for name, rows in outputs.items():
@@ -192,97 +201,39 @@ def lloyd_final_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lloyd_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each usable point's nearest final centroid per 'first' request, with its distance."""
-    result, pts, _ = _first_mode_run(spark, base_dir)
-    return _final_assignments(spark, result, pts).select("request_id", "point_id", "cluster", "distance")
+    result, _, _ = _first_mode_run(spark, base_dir)
+    return _final_assignments(spark, base_dir, result).select("request_id", "point_id", "cluster", "distance")
 
 
 def lloyd_wssse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Within-set sum of squared errors of each 'first' request's final centroids."""
-    result, pts, _ = _first_mode_run(spark, base_dir)
-    assigned = _final_assignments(spark, result, pts)
-    sizes = spark.createDataFrame([(g, len(c)) for (g, _), c in result.final.items()],
-                                  "request_id long, n_clusters int")
-    return (
-        assigned.groupBy("request_id")
-        .agg(F.count(F.lit(1)).alias("n_points"),
-             F.sum(F.col("distance") * F.col("distance")).alias("wssse"))
-        .join(sizes, "request_id")
-        .select("request_id", "n_points", "n_clusters", "wssse")
-    )
-
-
-def silhouette(assigned: DataFrame, group_col: str, x: str = "x") -> DataFrame:
-    """Mean silhouette per group under squared Euclidean distance, in two passes.
-
-    The mean squared distance from x to the points of cluster C equals
-    ||x - mean_C||^2 + W_C / n_C, with W_C the cluster's squared deviations from its
-    own mean, so each point needs only per-cluster (n, mean, W) — a table with one
-    row per cluster, broadcast into the pass over the points. For x's own cluster
-    the mean over the other points is that value times n / (n - 1).
-    """
-    means = assigned.groupBy(group_col, "cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        vector_to_array(Summarizer.mean(array_to_vector(F.col(x)))).alias("mu"))
-    spread = (
-        assigned.join(F.broadcast(means), [group_col, "cluster"])
-        .groupBy(group_col, "cluster")
-        .agg(F.sum(squared_distance(F.col(x), F.col("mu"))).alias("w"))
-    )
-    clusters = (
-        means.join(spread, [group_col, "cluster"])
-        .groupBy(group_col)
-        .agg(F.collect_list(F.struct("cluster", "n", "mu", "w")).alias("cl"))
-        .where(F.size("cl") >= 2)
-    )
-
-    def mean_sq(c):
-        return squared_distance(F.col(x), c["mu"]) + c["w"] / c["n"]
-
-    own = F.filter("cl", lambda c: c["cluster"] == F.col("cluster"))[0]
-    others = F.filter("cl", lambda c: c["cluster"] != F.col("cluster"))
-    scored = (
-        assigned.join(F.broadcast(clusters), group_col)
-        .withColumn("_n", own["n"])
-        .withColumn("_a", F.when(own["n"] > 1, mean_sq(own) * own["n"] / (own["n"] - 1)))
-        .withColumn("_b", F.array_min(F.transform(others, mean_sq)))
-        .withColumn("_s", F.when(F.col("_n") <= 1, F.lit(0.0))
-                    .when(F.greatest("_a", "_b") <= 0, F.lit(0.0))
-                    .otherwise((F.col("_b") - F.col("_a")) / F.greatest("_a", "_b")))
-    )
-    return scored.groupBy(group_col).agg(F.avg("_s").alias("silhouette"))
+    result, pts, sets = _first_mode_run(spark, base_dir)
+    sums = km.cluster_sums(pts, result.final, "set_id", set_of=sets)
+    rows = [(group, int(sum(s.n for s in found.values())), len(result.final[group, 0]), sum(s.squared for s in found.values()))
+            for (group, _), found in sums.items()]
+    return spark.createDataFrame(rows, "request_id bigint, n_points bigint, n_clusters int, wssse double")
 
 
 def silhouette_lloyd(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette of each 'first' request's final clustering (two or more clusters)."""
-    result, pts, _ = _first_mode_run(spark, base_dir)
-    assigned = _final_assignments(spark, result, pts)
-    return silhouette(assigned, "request_id").select("request_id", "silhouette")
+    result, pts, sets = _first_mode_run(spark, base_dir)
+    sums = km.cluster_sums(pts, result.final, "set_id", set_of=sets)
+    found = km.silhouettes(pts, result.final, sums, "set_id", set_of=sets)
+    return spark.createDataFrame([(group, float(s)) for (group, _), s in found.items()], "request_id bigint, silhouette double")
 
 
 def cluster_majority_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Majority class label and purity of each final cluster of 'first' requests on labelled sets."""
-    result, pts, _ = _first_mode_run(spark, base_dir)
+    result, _, _ = _first_mode_run(spark, base_dir)
     labelled = (
         requests(spark, base_dir, "first")
         .join(read_table(spark, base_dir, "point_sets").where(F.col("label_kind") == "labelled"), "set_id")
         .select("request_id")
     )
-    assigned = _final_assignments(spark, result, pts.join(labelled, "request_id", "left_semi"))
-    counted = (
-        assigned.select("request_id", "cluster", F.lower(F.trim("label")).alias("lab"))
-        .where(F.col("lab").isNotNull())
-        .groupBy("request_id", "cluster", "lab").agg(F.count(F.lit(1)).alias("c"))
-    )
-    # most frequent label; on equal counts the smallest text: the minimum of (-count, text)
-    return (
-        counted.groupBy("request_id", "cluster")
-        .agg(F.sum("c").alias("n_labelled"),
-             F.min(F.struct((-F.col("c")).alias("nc"), F.col("lab"))).alias("_best"))
-        .select("request_id", "cluster", "n_labelled",
-                F.col("_best.lab").alias("majority_label"),
-                (-F.col("_best.nc")).alias("n_majority"))
-        .withColumn("purity", F.col("n_majority") / F.col("n_labelled"))
-    )
+    points = request_points(spark, base_dir, "first").join(labelled, "request_id", "left_semi")
+    assigned = km.assign(points, result.final, "request_id")
+    named = assigned.select("request_id", "cluster", F.lower(F.trim("label")).alias("label")).where("label IS NOT NULL")
+    return majority_labels(named, "request_id", "cluster").withColumn("purity", F.col("n_majority") / F.col("n_labelled"))
 
 
 def point_centroid_distances(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,11 +45,11 @@ def point_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return pt.rejected_lines(pt.classify_lines(_lines(spark, base_dir)))
 
 
-def load_point_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def load_point_files(spark: SparkSession, path: str, has_label: bool = True) -> tuple[DataFrame, DataFrame]:
     """Raw headerless point files under ``path`` as (typed points, rejected lines)."""
     from cairn.sources.files import read_point_text
-    classified = pt.classify_lines(read_point_text(spark, path))
-    return pt.valid_points(classified), pt.rejected_lines(classified)
+    classified = pt.classify_lines(read_point_text(spark, path), has_label)
+    return pt.valid_points(classified, has_label), pt.rejected_lines(classified)
 
 
 def cluster_folders(points: DataFrame, k: int = FOLDER_K, max_iter: int = FOLDER_MAX_ITER) -> DataFrame:

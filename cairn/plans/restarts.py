@@ -19,18 +19,19 @@ from cairn.plans import clustering as cl
 from cairn.session import written
 
 
-def sampled_centroids(points: DataFrame, req: DataFrame, group_col: str = "request_id") -> DataFrame:
+def sampled_centroids(points: DataFrame, req: DataFrame, group_col: str = "request_id", set_col: str | None = None) -> DataFrame:
     """k distinct points per group and run, numbered 0..k-1 by their draw order.
 
-    ``points``: group, point_id, x. ``req``: group, k, runs, seed. Each point meets
-    every run of its group; ``row_number() <= literal`` keeps only the best k rows of
-    each (group, run) in each task before the shuffle. Groups with fewer than k
-    points give no rows.
+    ``points``: group, point_id, x. ``req``: group, k, runs, seed. With ``set_col``, which both
+    then have, groups share the points of their set. Only ids are drawn, and ``row_number() <= literal`` keeps
+    only the best k of each (group, run) in each task before the shuffle; the vectors of the
+    drawn points are fetched last. Groups with fewer than k points give no rows.
     """
+    by = set_col or group_col
     k_max = req.agg(F.max("k")).first()[0] or 0
-    runs = req.where("runs > 0").select(group_col, "k", "seed", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run"))
+    runs = req.where("runs > 0").select(*dict.fromkeys([by, group_col]), "k", "seed", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run"))
     draws = (
-        points.join(runs, group_col)
+        points.select(by, "point_id").join(runs, by)
         .withColumn("_u", keyed_uniform(F.col("seed"), F.col("run"), F.col("point_id")))
     )
     w = Window.partitionBy(group_col, "run").orderBy("_u", "point_id")
@@ -40,11 +41,9 @@ def sampled_centroids(points: DataFrame, req: DataFrame, group_col: str = "reque
     )
     # Same partitioning as the draw, over at most k rows per group: no extra shuffle.
     got = F.count(F.lit(1)).over(Window.partitionBy(group_col, "run"))
-    return (
-        picked.withColumn("_got", got).where(F.col("_got") == F.col("k"))
-        .select(group_col, F.col("run").cast("int").alias("run"),
-                (F.col("_rn") - 1).cast("int").alias("cluster"), "point_id", "x")
-    )
+    drawn = written(picked.withColumn("_got", got).where(F.col("_got") == F.col("k")).drop("_u", "_got"), "drawn-points")
+    return points.select(by, "point_id", "x").join(drawn, [by, "point_id"]).select(
+        group_col, F.col("run").cast("int").alias("run"), (F.col("_rn") - 1).cast("int").alias("cluster"), "point_id", "x")
 
 
 def _collect_init(sampled: DataFrame, group_col: str = "request_id") -> dict:
@@ -54,22 +53,25 @@ def _collect_init(sampled: DataFrame, group_col: str = "request_id") -> dict:
     return init
 
 
+def _run(points: DataFrame, req: DataFrame, state_dir: str | None = None) -> tuple[km.LloydResult, dict, dict]:
+    """All runs of the requests in one loop; also the initial centroids and each request's set."""
+    init = _collect_init(sampled_centroids(points, req, set_col="set_id"))
+    rows = req.select("request_id", "set_id", "max_iter").collect()
+    sets = {r["request_id"]: r["set_id"] for r in rows}
+    return km.lloyd(points, init, {r["request_id"]: r["max_iter"] for r in rows}, group_col="set_id",
+                    state_dir=state_dir, set_of=sets), init, sets
+
+
 def restart_runs(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> km.LloydResult:
-    req = cl.requests(spark, base_dir, "sample")
-    pts = cl.request_points(spark, base_dir, "sample").select("request_id", "point_id", "x")
-    init = _collect_init(sampled_centroids(pts, req))
-    caps = {r["request_id"]: r["max_iter"] for r in req.select("request_id", "max_iter").collect()}
-    return km.lloyd(pts.withColumnRenamed("request_id", "grp"), init, caps, group_col="grp",
-                    state_dir=state_dir)
+    points = cl.requested_points(spark, base_dir, "sample")
+    return _run(points, cl.requests(spark, base_dir, "sample"), state_dir)[0]
 
 
 # --------------------------------------------------------------------------- jobs
 
 def sample_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     """k distinct usable points per sampling request and run, drawn without replacement."""
-    req = cl.requests(spark, base_dir, "sample")
-    pts = cl.request_points(spark, base_dir, "sample").select("request_id", "point_id", "x")
-    return sampled_centroids(pts, req)
+    return sampled_centroids(cl.requested_points(spark, base_dir, "sample"), cl.requests(spark, base_dir, "sample"), set_col="set_id")
 
 
 def kmeans_restart_runs(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -141,16 +143,10 @@ def uniform_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
 def library_kmeans_wssse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standard k-means per request (seeded random distinct starting points, Lloyd updates),
     with n_points, k, tss and the wssse of the final centres."""
-    req = cl.requests(spark, base_dir).select(
-        "request_id", "k", "max_iter", F.lit(1).alias("runs"), F.col("seed"))
-    pts = cl.request_points(spark, base_dir).select("request_id", "point_id", "x")
-    init = {(g, 0): c for (g, r), c in _collect_init(sampled_centroids(pts, req)).items()}
-    caps = {r["request_id"]: r["max_iter"] for r in req.collect()}
-    result = km.lloyd(pts.withColumnRenamed("request_id", "grp"), init, caps, group_col="grp")
-    assigned = km.assign(pts, result.final, "request_id")
-    wssse = assigned.groupBy("request_id").agg(F.sum(F.col("distance") * F.col("distance")).alias("wssse"))
-    fitted = spark.createDataFrame([(g,) for g, _ in result.final], "request_id long")
-    tss = km.total_sum_of_squares(pts.join(fitted, "request_id", "left_semi"), "request_id")
-    ks = spark.createDataFrame([(g, len(init[(g, 0)])) for (g, _) in init], "request_id long, k int")
-    return tss.join(wssse, "request_id").join(ks, "request_id").select(
-        "request_id", "n_points", "k", "tss", "wssse")
+    pts = cl.requested_points(spark, base_dir)
+    result, init, sets = _run(pts, cl.requests(spark, base_dir).withColumn("runs", F.lit(1)))
+    sums = km.cluster_sums(pts, result.final, "set_id", set_of=sets)
+    whole = km.total_deviation(pts, {key: centers[0] for key, centers in init.items()}, "set_id", set_of=sets)
+    rows = [(key[0], int(whole[key].n), len(init[key]), whole[key].deviation, sum(s.squared for s in found.values()))
+            for key, found in sums.items()]
+    return spark.createDataFrame(rows, "request_id bigint, n_points bigint, k int, tss double, wssse double")
