@@ -10,14 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators import kmeans as km
 from cairn.operators import logistic
 from cairn.operators import profile as pf
 from cairn.operators import students as st
 from cairn.operators.column_types import profile_columns
+from cairn.plans.point_files import load_point_files
 from cairn.plans.students import CLASSIFICATION_LAYOUT, current, encoded_scores, raw_students
-from cairn.session import scratch_path
+from cairn.session import scratch_path, written
 from cairn.sources.files import (normalize_column_names, read_csv_text, read_numeric_csv, write_csv_with_header,
-                                 write_headerless_csv)
+                                 write_headerless_csv, write_text_lines)
+
+PROFILES = 3
+PROFILE_MAX_ITER = 10
 
 
 def profile_student_file(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,6 +53,29 @@ def score_principal_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.principal_components(encoded_scores(spark, base_dir), [*st.CATEGORY_COLUMNS, *st.SCORE_COLUMNS])
 
 
+def student_score_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Three groups of current students with alike scores: size, mean scores and failing share.
+
+    The scores go through a file of plain coordinates. Equal lines are counted once: there are at
+    most 101^3 different ones, so that clustering doesn't slow down as the students grow in number. It starts from the
+    three students of smallest id.
+    """
+    path = out_dir or scratch_path(spark, "score-lines")
+    scored = current(spark, base_dir).select("student_id", *st.SCORE_COLUMNS).dropna()
+    write_text_lines(scored.select(F.concat_ws(",", *st.SCORE_COLUMNS).alias("line")), "line", path)
+    points, _ = load_point_files(spark, path, has_label=False)
+    counted = written(points.groupBy("x").agg(F.count(F.lit(1)).alias("n")).withColumn("grp", F.lit(0).cast("bigint")), "score-counts")
+    first = scored.orderBy("student_id").limit(PROFILES).collect()
+    if len(first) < PROFILES:
+        return spark.createDataFrame([], "cluster int, n bigint, mean_math double, mean_reading double, mean_writing double, failing_share double")
+    start = {(0, 0): {i: [float(row[c]) for c in st.SCORE_COLUMNS] for i, row in enumerate(first)}}
+    final = km.lloyd(counted, start, PROFILE_MAX_ITER, weight="n").final
+    n, total = F.col("n"), F.aggregate("x", F.lit(0.0), lambda a, v: a + v)
+    return km.assign(counted, final, "grp").groupBy("cluster").agg(
+        F.sum(n).alias("n"), *[(F.sum(F.col("x")[i] * n) / F.sum(n)).alias(f"mean_{c.split('_')[0]}") for i, c in enumerate(st.SCORE_COLUMNS)],
+        (F.sum(F.when(total <= 150, n).otherwise(0)) / F.sum(n)).alias("failing_share"))
+
+
 # The counts and types that the file must show, taken from the table itself.
 PROFILE_STUDENT_FILE_SQL = " UNION ALL ".join(
     f"SELECT {i} AS position, '{name}' AS \"column\", '{kind}' AS type, count(*) AS n_rows, "
