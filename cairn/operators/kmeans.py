@@ -342,7 +342,7 @@ def _added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, grou
         rows = points.select(F.col(group_col).cast("bigint"), x, (F.col(number) if number else F.lit(1.0)).cast("double").alias("_w"))
         found = (rows.mapInArrow(partial_sums, "grp bigint, run int, sums array<double>")
                  .select("grp", "run", F.posexplode("sums").alias("pos", "v"))
-                 .groupBy("grp", "run", "pos").agg(F.sum("v").alias("s")).orderBy("grp", "run", "pos").toPandas())
+                 .groupBy("grp", "run", "pos").agg(F.sum("v").alias("s")).toPandas().sort_values(["grp", "run", "pos"]))
     finally:
         shared.unpersist()
     return {(int(g), int(r)): part["s"].to_numpy() for (g, r), part in found.groupby(["grp", "run"], sort=False)}

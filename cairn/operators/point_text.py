@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.text import strip_whitespace
+from cairn.functions.text import WHITESPACE_CLASS, strip_whitespace
 from cairn.functions.vectors import finite
 from cairn.operators.running import gapless_index
 
@@ -25,6 +25,9 @@ from cairn.operators.running import gapless_index
 # fraction), optional exponent. Words such as NaN, n/a or Infinity do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A field that is surely a finite decimal number. Longer numbers may be, too, but take a closer look.
+_CLEAN_NUMBER = r"[+-]?(?:[0-9]{1,250}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?"
+
 LINES_PER_BLOCK = 1 << 20
 
 
@@ -32,6 +35,14 @@ def _coords(fields: Column, has_label: bool = True) -> Column:
     return F.slice(fields, 1, F.size(fields) - 1) if has_label else fields
 
 
+def _surely_valid(line: Column, has_label: bool) -> Column:
+    """True for most valid lines, in one look at the line: no coordinate is anything but a clean
+    number. Other lines are judged field by field."""
+    if has_label:
+        return line.contains(",") & ~line.rlike(rf"(?:^|,)(?!{_CLEAN_NUMBER},)(?=[^,]*,)")
+    return ~line.rlike(rf"(?:^|,)(?!{_CLEAN_NUMBER}(?:,|\z))")
+
+
 def parse_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, has_label: bool = True) -> DataFrame:
     """Index non-empty lines and compute every check except the width test.
 
@@ -43,10 +54,12 @@ def parse_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, has_la
     indexed = gapless_index(
         kept, ["file_path", "line_no"],
         F.struct(F.col("file_path"), F.floor(F.col("line_no") / lines_per_block).alias("b")))
-    fields = F.transform(F.split(F.col("_clean"), ",", -1), lambda f: strip_whitespace(f))
+    split = F.split(F.col("_clean"), ",", -1)
+    fields = F.when(F.col("_clean").rlike(WHITESPACE_CLASS), F.transform(split, lambda f: strip_whitespace(f))).otherwise(split)
     coords = _coords(F.col("fields"), has_label)
     reason = (
-        F.when(strip_whitespace(F.col("_clean")) == "", F.lit("blank"))
+        F.when(_surely_valid(F.col("_clean"), has_label), F.lit(None))
+        .when(strip_whitespace(F.col("_clean")) == "", F.lit("blank"))
         .when(F.size("fields") < 1 + has_label, F.lit("too_few_fields"))
         .when(F.exists(coords, lambda f: f == ""), F.lit("empty_field"))
         .when(F.exists(coords, lambda f: ~f.rlike(DECIMAL_PATTERN)), F.lit("non_numeric"))

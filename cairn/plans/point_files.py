@@ -48,7 +48,7 @@ def point_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_point_files(spark: SparkSession, path: str, has_label: bool = True) -> tuple[DataFrame, DataFrame]:
     """Raw headerless point files under ``path`` as (typed points, rejected lines)."""
     from cairn.sources.files import read_point_text
-    classified = pt.classify_lines(read_point_text(spark, path), has_label)
+    classified = pt.classify_lines(written(read_point_text(spark, path), "read-lines"), has_label)
     return pt.valid_points(classified, has_label), pt.rejected_lines(classified)
 
 

@@ -114,3 +114,19 @@ def test_load_point_files_matches_line_records(spark, scratch):
     assert sorted((r.line_no, r.row_index, tuple(r.x), r.label) for r in ok.collect()) == [
         (1, 0, (1.0, 2.0), "a"), (4, 2, (4.0, 5.0), "c")]
     assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "non_numeric")]
+
+
+def test_quick_look_agrees_with_every_check(spark, monkeypatch):
+    """Lines accepted at once must be those that pass field by field, with and without labels."""
+    fields = ["1", "-2.5", "+.5e3", "7.", "1e999", "9" * 400, "1e+07", " 3 ", "", "x", "NaN", ".", "e5", "1\t", "0x1", "12e", "-", " 4"]
+    lines = [",".join(fields[(i * j + i) % len(fields)] for j in range(1 + i % 4)) for i in range(300)] + ["1,2,", ",,", " ", "5"]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_path string, line_no long, line string")
+
+    def parsed(has_label):
+        rows = pt.parse_lines(df, has_label=has_label).select("line_no", "fields", "n_coords", "pre_reason").collect()
+        return {r.line_no: (r.fields, r.n_coords, r.pre_reason) for r in rows}
+
+    quick = [parsed(True), parsed(False)]
+    monkeypatch.setattr(pt, "_surely_valid", lambda line, has_label: F.lit(False))
+    assert [parsed(True), parsed(False)] == quick
+    assert {r[2] for r in quick[0].values()} == {None, "blank", "too_few_fields", "empty_field", "non_numeric"}
