@@ -62,3 +62,33 @@ def test_parts_of_a_name_and_mentions_without_address(spark):
 
 def test_empty_table(spark):
     assert s.replace_entities(spark, spark.createDataFrame([], SCHEMA), "key").count() == 0
+
+
+def test_other_scripts_keep_theirs(spark):
+    rows = ["call ٠١٢ ٣٤٥ ٦٧٨٩ now", "card ４１１１ １１１１ １１１１ １１１１.", "Mr. Παπαδόπουλος and Mrs. 王小明 came", "Mr. O'Brien left; O'Brien's hat",
+            "api_key=Zq81-ABCdefgh. host 2001:db8::1 up", "token: 24be64439e3e49cf"]
+    got = {r.doc_id: r.text for r in s.replace_entities(spark, spark.createDataFrame([(i, t, "x") for i, t in enumerate(rows)], SCHEMA), "key").collect()}
+    assert re.fullmatch("call [٠-٩]{3} [٠-٩]{3} [٠-٩]{4} now", got[0]) and got[0] != rows[0]
+    card = re.fullmatch("card ((?:[０-９]{4} ){3}[０-９]{4})\\.", got[1])[1]
+    assert s._luhn(card.replace(" ", "")) == 0 and card not in rows[1]
+    greek, han = re.fullmatch(r"Mr\. (\w+) and Mrs\. (\w+) came", got[2]).groups()
+    assert re.fullmatch("[Ͱ-Ͽ]+", greek) and re.fullmatch("[一-鿿]+", han) and greek != "Παπαδόπουλος" and han != "王小明"
+    assert "Brien" not in got[3]
+    assert re.fullmatch(r"api_key=[A-Z][a-z]\d\d-[A-Z]{3}[a-z]{5}\. host [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f] up", got[4]) and "Zq81" not in got[4]
+    assert re.fullmatch("token: [0-9a-f]{16}", got[5]) and got[5] != rows[5]
+
+
+def test_full_formats_stay_distinct():
+    """Every number of a format occurs: all surrogates differ, and none is its own original."""
+    for kind, values in {"phone": [f"{i:03}" for i in range(1000)], "card": [f"{i:04}" for i in range(10_000)],
+                         "secret": [a + b + "-7" for a in "abcdefghijklmnopqrstuvwxyz" for b in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]}.items():
+        drawn = [s.fixed_surrogate(b"key", kind, v) for v in values]
+        assert len(set(drawn)) == len(values) and all(a != b and len(a) == len(b) for a, b in zip(values, drawn))
+        if kind == "card":
+            assert all(s._luhn(a) == s._luhn(b) for a, b in zip(values, drawn))
+
+
+def test_long_text(spark):
+    text = "plain words " * 40_000 + "Mrs. Anna Smith wrote to a.b@c.example.org"
+    (row,) = s.replace_entities(spark, spark.createDataFrame([(None, text, "x")], SCHEMA), "key").collect()
+    assert row.text.startswith(text[:480_000]) and "Smith" not in row.text and "a.b@c" not in row.text
