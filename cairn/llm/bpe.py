@@ -7,8 +7,10 @@ so they are worked out once per trie node, on the way down.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from os.path import commonprefix
 
@@ -19,21 +21,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.llm.tokenizer_files import PIECE, PLAIN_WORD, cuts_at_space, load_spec, load_tokenizer
-from cairn.llm.words import byte_slices
+from cairn.llm.words import byte_slices, forget_words
 
 #: Text worked on at a time.
 SLICE_BYTES = 4 << 20
-#: Remembered pieces and token pairs in one Python worker before the memory starts afresh.
-MEMO_PIECES = 400_000
-MEMO_PAIRS = 1_000_000
+#: Remembered pieces and token pairs in one task before the memory starts afresh.
+MEMO_PIECES = 200_000
+MEMO_PAIRS = 400_000
+
+
+def _byte_characters() -> dict[str, int]:
+    """Files write bytes as printable characters: those that print stand for themselves, the
+    others follow from code point 256 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of every token id: all that decoding needs."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    byte, added = _byte_characters(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    return ({i: bytes(map(byte.__getitem__, t)) for t, i in spec["model"]["vocab"].items() if t not in added}
+            | {i: t.encode() for t, i in added.items()})
+
+
+def decoded(path: str, ids: list[int]) -> str:
+    return b"".join(map(_token_bytes(path).__getitem__, ids)).decode("utf-8", "replace")
 
 
 class TrieEncoder:
-    """Encodes and decodes with the vocabulary and merges of one byte-level BPE file."""
+    """Encodes with the vocabulary and merges of one byte-level BPE file."""
 
     def __init__(self, path: str):
         if not cuts_at_space(path):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        self.path = path
         spec = load_spec(path)
         self.vocab: dict[str, int] = spec["model"]["vocab"]
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
@@ -45,18 +70,12 @@ class TrieEncoder:
             map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.pairs: dict[tuple[str, str], bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self._read_bytes()
-
-    def _read_bytes(self) -> None:
-        """Files write bytes as printable characters: those that print stand for
-        themselves, the others follow from code point 256 on."""
-        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [b for b in range(256) if b not in set(plain)]
-        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        self.written = {b: c for c, b in byte.items()}
-        self.bytes_of = (
-            {i: bytes(map(byte.__getitem__, t)) for t, i in self.vocab.items() if t not in self.added}
-            | {i: t.encode() for t, i in self.added.items()})
+        self.written = {b: c for c, b in _byte_characters().items()}
+
+    def forget(self) -> None:
+        """Free what was remembered; a worker outlives its task, and other tasks need the memory."""
+        self.pairs.clear()
+        self.pieces.clear()
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Apply the merges in their order until none fits."""
@@ -133,8 +152,9 @@ class TrieEncoder:
             self._learn(new)
         return [list(chain.from_iterable(map(self.pieces.__getitem__, p))) for p in cut]
 
+
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        return decoded(self.path, ids)
 
 
 _encoders: dict[str, TrieEncoder] = {}
@@ -158,6 +178,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, text_column: str = "
                             F.col(text_column).alias("_text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()  # a worker may still hold what an earlier step remembered
         encoder = _encoder(tokenizer_path)
         for batch in batches:
             for part in byte_slices(batch, "_text", SLICE_BYTES):
@@ -167,6 +188,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, text_column: str = "
                 yield pa.RecordBatch.from_arrays(
                     [part.column("_row"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
                     ["_row", "_ids"])
+        encoder.forget()
 
     schema = T.StructType([rows.schema["_row"], T.StructField("_ids", T.ArrayType(T.IntegerType()))])
     return rows.mapInArrow(encode, schema).select(
@@ -181,7 +203,6 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str, ids_column: str = "to
     """
     @F.pandas_udf("string")
     def text_of(ids):
-        encoder = _encoder(tokenizer_path)
-        return ids.map(lambda x: None if x is None else encoder.decode(x.tolist()))
+        return ids.map(lambda x: None if x is None else decoded(tokenizer_path, x.tolist()))
 
     return encoded.withColumn(text_column, text_of(F.col(ids_column)))

@@ -37,6 +37,11 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
+def forget_words() -> None:
+    """Free the remembered hashes."""
+    _hashes.clear()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit values that spreads every input bit over all output bits."""
     values = (values ^ (values >> np.uint64(30))) * _MIX_1
