@@ -23,11 +23,11 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache, lru_cache, reduce
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.tables import kept
@@ -60,8 +60,8 @@ PATTERNS = {
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _MAYBE = re.compile(rf"[\d@]|[=:] ?[\"']|::|\b(?:{_MALE}|{_FEMALE})\b|(?i:password|passwd|secret|token|api_?key)")
-#: What a text with names contains; read by Java, so without Python's syntax of its own.
-_ADDRESS = rf"(?:{_MALE}|{_FEMALE})\.? "
+#: One of these is in every text with a form of address.
+_ADDRESSES = f"{_MALE}|{_FEMALE}".replace("Herrn?", "Herr").split("|")
 
 # Given names by gender, in Latin and Cyrillic script.
 _GIVEN = {
@@ -323,7 +323,7 @@ def replace_entities(spark: SparkSession, documents: DataFrame, key: str,
     """
     secret = key.encode()
     names = [c for c in documents.columns if c != count_column]
-    named = F.coalesce(F.col(text_column).rlike(_ADDRESS), F.lit(False))
+    named = F.coalesce(reduce(Column.__or__, [F.col(text_column).contains(form) for form in _ADDRESSES]), F.lit(False))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), named.alias("_named"),
                             F.xxhash64(text_column).alias("_key"))
 
