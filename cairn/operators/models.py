@@ -51,10 +51,11 @@ def ml_kmeans(df: DataFrame, k: int, seed: int, max_iter: int = 20):
 def logistic_regression(train: DataFrame, test: DataFrame, max_iter: int = 100, reg: float = 0.0):
     """Unregularised binary logistic regression; prediction = probability of 1 above 0.5."""
     model = LogisticRegression(maxIter=max_iter, regParam=reg, family="binomial").fit(train)
-    return model, _logistic_scores(model, test, 0.5)
+    return model, logistic_scores(model, test, 0.5)
 
 
-def _logistic_scores(model, df: DataFrame, threshold: float) -> DataFrame:
+def logistic_scores(model, df: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Probability of label 1 for every row, and 1 as prediction where it is above ``threshold``."""
     prob = vector_to_array(F.col("probability"))[1]
     return model.transform(df).select(
         "id", "label", (prob > threshold).cast("double").alias("prediction"), prob.alias("probability"))
@@ -66,12 +67,12 @@ def tuned_logistic_regression(train: DataFrame, test: DataFrame, max_iter: int =
     already fitted on ``train`` may be passed in to avoid fitting it again."""
     if model is None:
         model, _ = logistic_regression(train, test, max_iter)
-    scored = _logistic_scores(model, train, 0.5).select(
+    scored = logistic_scores(model, train, 0.5).select(
         F.lit("m").alias("model"), F.lit("train").alias("split"), "label", F.col("probability").alias("score"))
     curve = ev.threshold_curve(scored, ["model", "split"], "score", "label")
     best = ev.best_threshold(ev.f1_by_threshold(curve, ["model", "split"]), ["model", "split"]).first()
     threshold = float(best["threshold"]) if best is not None else 0.5
-    pred = _logistic_scores(model, test, threshold).withColumn("threshold", F.lit(threshold))
+    pred = logistic_scores(model, test, threshold).withColumn("threshold", F.lit(threshold))
     return model, pred
 
 

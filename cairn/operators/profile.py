@@ -112,9 +112,10 @@ def histogram(long: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-def kernel_density(long: DataFrame, grid_points: int = 101) -> DataFrame:
+def kernel_density(long: DataFrame, grid_points: int = 101, bandwidth: Column | None = None) -> DataFrame:
     """Gaussian kernel density per measure on ``grid_points`` evenly spaced points from
-    the minimum to the maximum, bandwidth s * n^(-1/5) (Scott's rule).
+    the minimum to the maximum. ``bandwidth`` is an expression of ``measure``, by default
+    s * n^(-1/5) (Scott's rule).
 
     Values are first counted per distinct value; each distinct value then adds its
     weighted kernel to every grid point, and the sums combine map-side, so the work
@@ -126,7 +127,7 @@ def kernel_density(long: DataFrame, grid_points: int = 101) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
              F.stddev_samp("value").alias("s"))
         .where(F.col("n") >= 2)
-        .withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
+        .withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2) if bandwidth is None else bandwidth)
         .where(F.col("h") > 0)
     )
     distinct = used.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("c"))
@@ -146,6 +147,59 @@ def kernel_density(long: DataFrame, grid_points: int = 101) -> DataFrame:
     )
 
 
+def bandwidth_likelihoods(long: DataFrame, bandwidths: Sequence[int]) -> DataFrame:
+    """measure, bandwidth, n, log_likelihood and chosen: how well a Gaussian kernel density of
+    each bandwidth predicts every value from all the others.
+
+    The likelihood is the mean logarithm; a value far from all others keeps its true one, however
+    small. Within 1e-9 of the highest the smallest bandwidth is chosen. Measures with fewer than
+    two values have no rows. Every distinct value is compared with every other one, so measures
+    must have few of them, as whole-number scores do, while the number of rows doesn't matter.
+    """
+    counted = long.where(F.col("value").isNotNull()).groupBy("measure", F.col("value").cast("double").alias("value")).agg(
+        F.count(F.lit(1)).alias("c"))
+    whole = counted.groupBy("measure").agg(F.sum("c").alias("n"), F.collect_list(F.struct("value", "c")).alias("_all")).where("n >= 2")
+    pairs = counted.join(whole, "measure").select("*", F.explode(F.array(*map(F.lit, bandwidths))).alias("bandwidth"))
+    itself = lambda e: (e["value"] == F.col("value")).cast("int")
+    terms = F.transform(F.filter("_all", lambda e: e["c"] > itself(e)), lambda e: (
+        F.log(e["c"] - itself(e)) - F.pow((e["value"] - F.col("value")) / F.col("bandwidth"), 2) / 2))
+    # Terms are taken relative to the greatest, which keeps their sum above 0.
+    logs = pairs.withColumn("_terms", terms).withColumn("_top", F.array_max("_terms")).withColumn(
+        "_log", F.col("_top") + F.log(F.aggregate("_terms", F.lit(0.0), lambda s, t: s + F.exp(t - F.col("_top")))))
+    scale = F.log((F.col("n") - 1) * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    found = logs.groupBy("measure", "bandwidth", "n").agg((F.sum(F.col("c") * (F.col("_log") - scale)) / F.col("n")).alias("log_likelihood"))
+    measure = Window.partitionBy("measure")
+    good = F.col("log_likelihood") >= F.max("log_likelihood").over(measure) - 1e-9
+    return found.withColumn("_good", F.when(good, F.col("bandwidth"))).select(
+        "measure", "bandwidth", "n", "log_likelihood", (F.col("bandwidth") == F.min("_good").over(measure)).alias("chosen"))
+
+
+def matched_differences(df: DataFrame, treated: Column, strata: Sequence[str], outcomes: Sequence[str]) -> DataFrame:
+    """How much higher each outcome is where ``treated`` is true than where it is false.
+
+    One row per outcome over rows that have it: subject, n_treated, n_control, n_matched (treated
+    rows in strata that also hold a control), raw_difference of the means, and
+    adjusted_difference: that of each stratum with both kinds, averaged by its treated rows. Null
+    is a stratum value of its own; a difference without rows to compare is null. Rows are
+    counted and added up per stratum in one pass.
+    """
+    sides = {"t": treated, "c": ~treated}
+    parts = [F.struct(F.lit(o).alias("subject"), *[expr.alias(f"{kind}{side}") for side, cond in sides.items() for kind, expr in (
+        ("n", F.count(F.when(cond, F.col(o)))), ("s", F.coalesce(F.sum(F.when(cond, F.col(o))), F.lit(0))))]) for o in outcomes]
+    cells = df.groupBy(*strata).agg(F.array(*parts).alias("_p")).select(F.inline("_p"))
+    both = (F.col("nt") > 0) & (F.col("nc") > 0)
+    inside = F.when(both, F.col("nt") * (F.try_divide("st", "nt") - F.try_divide("sc", "nc")))
+    found = cells.groupBy("subject").agg(
+        F.sum("nt").alias("n_treated"), F.sum("nc").alias("n_control"), F.sum(F.when(both, F.col("nt")).otherwise(0)).alias("n_matched"),
+        (F.try_divide(F.sum("st"), F.sum("nt")) - F.try_divide(F.sum("sc"), F.sum("nc"))).alias("raw_difference"),
+        F.sum(inside).alias("_sum"))
+    named = df.sparkSession.createDataFrame([(o,) for o in outcomes], "subject string")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return named.join(found, "subject", "left").select(
+        "subject", count("n_treated"), count("n_control"), count("n_matched"), "raw_difference",
+        F.try_divide("_sum", "n_matched").alias("adjusted_difference"))
+
+
 def product_sums(df: DataFrame, columns: Sequence[str]) -> dict[tuple[bool, ...], tuple[int, list[int], list[list[int]]]]:
     """Count, sums and sums of products of whole-number columns, in one pass.
 

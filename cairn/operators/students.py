@@ -93,6 +93,26 @@ def current_students(raw: DataFrame) -> DataFrame:
     return latest.select("student_id", *[F.col(f"_v.{c}").alias(c) for c in fields])
 
 
+def student_history(raw: DataFrame) -> DataFrame:
+    """Periods in which a student's record held: valid_from, valid_to (null for the last), its
+    categories and scores, and ``changed``, the columns that differ from the period before.
+
+    Valid versions follow each other by recorded_at, and neighbours that agree in all values form
+    one period, so arrival order and repeated loads don't matter. A value that comes back later
+    starts a new period. Both windows use one shuffle and sort by student.
+    """
+    values = [*CATEGORY_COLUMNS, *SCORE_COLUMNS]
+    order = Window.partitionBy("student_id").orderBy("recorded_at")
+    # The version before belongs to the period before, as soon as anything differs from it.
+    before = F.lag(F.struct(*values)).over(order)
+    differs = F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in values])
+    changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(differs))
+    steps = valid_versions(raw).withColumn("_before", before).withColumn("changed", changed).where(
+        F.col("_before").isNull() | (F.size("changed") > 0))
+    return steps.select("student_id", F.col("recorded_at").alias("valid_from"),
+                        F.lead("recorded_at").over(order).alias("valid_to"), *values, "changed")
+
+
 def merged_students(current: DataFrame, raw: DataFrame) -> DataFrame:
     """The current table after more raw versions: newer recorded versions replace older ones.
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators import calibration as cb
 from cairn.operators import evaluation as ev
+from cairn.session import scratch_path, written_to
 from cairn.sources.tables import read_table
 
 # Model names as written by the model runs, grouped by kind.
@@ -76,6 +78,22 @@ def best_f1_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.best_threshold(f1, KEYS).select("model", "split", "threshold", "f1")
 
 
+def calibrate_classifier_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Probability of failing for every scored test row, comparable between classifiers.
+
+    A model's probabilities follow a step function of its score that never falls, fitted to its
+    labelled training rows. The steps are written at ``out_dir``; models without such rows give none.
+    """
+    rows = _predictions(spark, base_dir).where(F.col("model").isin(SCORED_MODELS) & cb.finite("score"))
+    curves = {m: cb.isotonic_curve(rows.where((F.col("model") == m) & (F.col("split") == "train"))) for m in SCORED_MODELS}
+    steps = [(m, *step) for m, curve in curves.items() for step in zip(*curve)]
+    written_to(spark.createDataFrame(steps, "model string, score double, probability double"), out_dir or scratch_path(spark, "calibration"))
+    fitted = {m: curve for m, curve in curves.items() if curve[0]}
+    return rows.where((F.col("split") == "test") & F.col("model").isin(list(fitted))).select(
+        "prediction_id", "model", "score", cb.calibrated(fitted).alias("probability"))
+
+
+
 def regression_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label minus prediction for every training row of the score regressors."""
     pred = _predictions(spark, base_dir).where(

@@ -4,13 +4,14 @@ Status classifiers: features are the five category codes, the label is the faili
 status (total score at most 150), rows with a null are left out, and the split is
 60/40 keyed by seed 22 and id. Math-score models: features are the five codes and
 the reading and writing pass flags, the label is the math score, and the split is
-70/30 keyed by seed 1 and id. Each task's table is built and split once, persisted,
-and reused by every model fitted on it.
+70/30 keyed by seed 1 and id. Each task's table is built once, written, and read back by
+every model fitted on it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from cairn.operators import evaluation as ev
 from cairn.operators import models as md
 from cairn.operators import students as st
 from cairn.plans.students import current, split_column
+from cairn.session import scratch_path, written, written_to
 
 STATUS_FEATURES = list(st.FEATURE_CODES)
 SCORE_FEATURES = [*st.FEATURE_CODES, "pass_reading", "pass_writing"]
@@ -26,19 +28,21 @@ SCORE_SPLIT = (1, 0.7)
 
 
 def _prepared(spark: SparkSession, base_dir: str, features: list[str], label: str,
-              split: tuple[int, float]) -> DataFrame:
-    enc = st.encoded_students(current(spark, base_dir))
-    rows = enc.select("id", *features, label).dropna()
-    data = md.assemble(rows, features, label).withColumn("split", split_column(*split))
-    return data.persist(StorageLevel.MEMORY_AND_DISK)
+              split: tuple[int, float], path: str | None) -> DataFrame:
+    enc = st.encoded_students(written(current(spark, base_dir), "current-students"))
+    rows = enc.select("id", *features, label).dropna().withColumn("split", split_column(*split))
+    table = written_to(rows, path or scratch_path(spark, "encoded-table"))
+    return md.assemble(table, features, label, keep=("id", "split"))
 
 
-def status_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _prepared(spark, base_dir, STATUS_FEATURES, "status", STATUS_SPLIT)
+def status_data(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The encoded classification table, written at ``path``, as id, split, features and label."""
+    return _prepared(spark, base_dir, STATUS_FEATURES, "status", STATUS_SPLIT, path)
 
 
-def score_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _prepared(spark, base_dir, SCORE_FEATURES, "math_score", SCORE_SPLIT)
+def score_data(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The encoded regression table, written at ``path``, as id, split, features and label."""
+    return _prepared(spark, base_dir, SCORE_FEATURES, "math_score", SCORE_SPLIT, path)
 
 
 def _parts(data: DataFrame):
@@ -143,46 +147,50 @@ def decision_tree_structure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- comparisons
 
-def status_model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test predictions of the five status classifiers, tagged by model; one split reused."""
-    train, test = _parts(status_data(spark, base_dir))
+def _tagged(predictions: dict[str, DataFrame], split: str = "test") -> DataFrame:
+    parts = [p.select(F.lit(name).alias("model"), F.lit(split).alias("split"), "id", "label", "prediction")
+             for name, p in predictions.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def compare_classifiers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test accuracy of the five status classifiers, one row per model.
+
+    Leaves in ``out_dir`` the encoded ``table``, the test ``predictions``, a ``confusion`` matrix
+    per model, and the training ``roc``, ``auc`` and ``f1`` by threshold of the logistic model.
+    """
+    out = out_dir or scratch_path(spark, "classifiers")
+    train, test = _parts(status_data(spark, base_dir, f"{out}/table"))
     logit, logit_pred = md.logistic_regression(train, test)
-    preds = {
+    predictions = written_to(_tagged({
         "kmeans2": md.kmeans_classifier(train, test)[1],
         "logistic": logit_pred,
         "tuned_logistic": md.tuned_logistic_regression(train, test, model=logit)[1],
         "tree": md.decision_tree(train, test)[1],
         "linear_svc": md.linear_svc(train, test)[1],
-    }
-    out = None
-    for name, p in preds.items():
-        tagged = p.select(F.lit(name).alias("model"), F.lit("test").alias("split"), "id", "label", "prediction")
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
-
-
-def score_model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test predictions of the three math-score models, tagged by model; one split reused."""
-    train, test = _parts(score_data(spark, base_dir))
-    preds = {
+    }), f"{out}/predictions")
+    written_to(ev.confusion_matrix(predictions), f"{out}/confusion")
+    scored = md.logistic_scores(logit, train).select(
+        F.lit("logistic").alias("model"), F.lit("train").alias("split"), "label", F.col("probability").alias("score"))
+    curve = written(ev.threshold_curve(scored), "training-curve")
+    for name, measure in {"roc": ev.roc_points, "auc": ev.area_under_roc, "f1": ev.f1_by_threshold}.items():
+        written_to(measure(curve), f"{out}/{name}")
+    return ev.accuracy(predictions).select("model", F.lit("accuracy").alias("metric"), "split", "n", F.col("accuracy").alias("value"))
+
+
+def compare_regressors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test RMSE of the three math-score models, one row per model.
+
+    Leaves in ``out_dir`` the encoded ``table``, the test ``predictions``, and ``training``: RMSE
+    and R² of the linear model on its training rows.
+    """
+    out = out_dir or scratch_path(spark, "regressors")
+    train, test = _parts(score_data(spark, base_dir, f"{out}/table"))
+    linear, linear_pred = md.linear_regression(train, test)
+    predictions = written_to(_tagged({
         "one_vs_rest": md.one_vs_rest(train, test)[1],
-        "linear": md.linear_regression(train, test)[1],
+        "linear": linear_pred,
         "naive_bayes": md.naive_bayes(train, test)[1],
-    }
-    out = None
-    for name, p in preds.items():
-        tagged = p.select(F.lit(name).alias("model"), F.lit("test").alias("split"), "id", "label", "prediction")
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
-
-
-def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test accuracy of the five status classifiers, one row per model."""
-    acc = ev.accuracy(status_model_predictions(spark, base_dir), ["model", "split"])
-    return acc.select("model", F.lit("accuracy").alias("metric"), "split", "n", F.col("accuracy").alias("value"))
-
-
-def compare_regressors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test RMSE of the three math-score models, one row per model."""
-    err = ev.rmse(score_model_predictions(spark, base_dir), ["model", "split"])
-    return err.select("model", F.lit("rmse").alias("metric"), "split", "n", F.col("rmse").alias("value"))
+    }), f"{out}/predictions")
+    written_to(ev.regression_summary(_tagged({"linear": linear.transform(train)}, "train")), f"{out}/training")
+    return ev.rmse(predictions).select("model", F.lit("rmse").alias("metric"), "split", "n", F.col("rmse").alias("value"))

@@ -262,11 +262,14 @@ def score_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.histogram(long, HISTOGRAM_BINS)
 
 
+def total_measures(cur: DataFrame) -> DataFrame:
+    """measure and value: total score and percentage of every student."""
+    return pf.stack(_totals(cur), {"total_score": F.col("total_score"), "percentage": F.col("percentage")})
+
+
 def score_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian kernel density of total score and percentage on a 101-point grid."""
-    t = _totals(current(spark, base_dir))
-    long = pf.stack(t, {"total_score": F.col("total_score"), "percentage": F.col("percentage")})
-    return pf.kernel_density(long, DENSITY_GRID)
+    return pf.kernel_density(total_measures(current(spark, base_dir)), DENSITY_GRID)
 
 
 def encoded_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
+from cairn.operators import calibration as cb
 from cairn.operators import evaluation as ev
 from cairn.plans import evaluation as plan
 from tests.oracle import assert_matches
@@ -72,3 +74,21 @@ def test_running_totals_do_not_depend_on_block_count(spark):
     for rows in by_group.values():
         rows.sort(reverse=True)
         assert [c for _, c in rows] == list(range(1, len(rows) + 1))
+
+
+def test_calibration_is_the_nearest_rising_curve(spark, small_dir):
+    hand = spark.createDataFrame([(1.0, 0.0), (2.0, 1.0), (3.0, 0.0), (4.0, 1.0), (float("nan"), 1.0), (9.0, None)], "score double, label double")
+    tests = spark.createDataFrame([("m", s) for s in (0.0, 1.0, 2.9, 3.5, 4.0, 70.0)], "model string, score double")
+    curves = {"m": cb.isotonic_curve(hand)}
+    assert [r.p for r in tests.select(cb.calibrated(curves).alias("p")).collect()] == [0, 0, 0.5, 0.5, 1, 1]
+    rows = spark.read.parquet(f"{small_dir}/predictions.parquet").where("score IS NOT NULL").toPandas()
+    got = plan.calibrate_classifier_scores(spark, small_dir).toPandas()
+    assert len(got) == ((rows["split"] == "test") & rows["model"].isin(got["model"].unique())).sum() > 0
+    for model, part in got.groupby("model"):
+        train = rows[(rows["model"] == model) & (rows["split"] == "train") & rows["label"].isin([0, 1])]
+        sums = train.groupby("score")["label"].agg(["sum", "count"])
+        s, n = (np.append(0, sums[c].cumsum()) for c in ("sum", "count"))
+        # The highest of the lowest means over all runs of scores around a place.
+        value = [max(min((s[k] - s[j]) / (n[k] - n[j]) for k in range(i + 1, len(s))) for j in range(i + 1)) for i in range(len(sums))]
+        at = np.maximum(np.searchsorted(sums.index, part["score"], side="right") - 1, 0)
+        assert np.allclose(part["probability"], np.array(value)[at])

@@ -119,11 +119,16 @@ def test_class_models_hand_case(spark):
         assert got == {1: 2.0, 2: 5.0, 3: 7.0}, fit.__name__
 
 
-def test_compare_jobs_cover_every_model(spark, small_dir):
-    cls = {r.model: r for r in plan.compare_classifiers(spark, small_dir).collect()}
+def test_compare_jobs_cover_every_model(spark, small_dir, scratch):
+    cls = {r.model: r for r in plan.compare_classifiers(spark, small_dir, f"{scratch}/classifiers").collect()}
     assert set(cls) == {"kmeans2", "logistic", "tuned_logistic", "tree", "linear_svc"}
     assert all(0 <= r.value <= 1 and r.metric == "accuracy" and r.split == "test" for r in cls.values())
-    reg = {r.model: r for r in plan.compare_regressors(spark, small_dir).collect()}
+    left = {name: spark.read.parquet(f"{scratch}/classifiers/{name}") for name in ("table", "confusion", "roc", "auc", "f1")}
+    sizes = {r.model: r.n for r in left["confusion"].groupBy("model").agg(F.sum("n").alias("n")).collect()}
+    assert sizes == {m: r.n for m, r in cls.items()} and 0.5 < left["auc"].first().auc <= 1
+    assert left["auc"].first().n + cls["logistic"].n == left["table"].count() and not left["roc"].isEmpty() and not left["f1"].isEmpty()
+    reg = {r.model: r for r in plan.compare_regressors(spark, small_dir, f"{scratch}/regressors").collect()}
+    assert 0 <= spark.read.parquet(f"{scratch}/regressors/training").first().r2 <= 1
     assert set(reg) == {"one_vs_rest", "linear", "naive_bayes"}
     assert all(r.value >= 0 and r.metric == "rmse" for r in reg.values())
 
