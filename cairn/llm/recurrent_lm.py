@@ -289,50 +289,52 @@ def score_documents(spark: SparkSession, documents: DataFrame, held_out_of: int
         sizes[i] = count, 1
         sizes[ending] -= count, 1
 
-    def classes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    within = np.where(np.arange(CLASSES) < OWN_CLASSES, 0.0, np.log10(sizes.sum(axis=1) + 1))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Classes of each text's tokens, and all that depends on counts alone."""
         for batch in batches:
             for part in byte_slices(batch, "_text", SLICE_BYTES):
-                yield pa.RecordBatch.from_arrays([pa.array([
-                    vocabulary.look_up(tokens_of(text))[1].astype(np.int8).tobytes()
-                    for text in part.column("_text").to_pylist()], pa.binary())], ["_classes"])
-
-    learned = kept(spark, source.filter(~held_out).select("_text").mapInArrow(classes_of, "_classes binary"), "classes")
+                classes, rare, numbers = [], [], np.zeros((part.num_rows, 4))
+                for i, text in enumerate(part.column("_text").to_pylist()):
+                    hashes, kind, counts = vocabulary.look_up(tokens_of(text))
+                    logs = np.log10(counts + 1)
+                    numbers[i] = len(kind), (counts > 0).sum(), logs.sum(), logs[kind >= OWN_CLASSES].sum() - within[kind].sum()
+                    classes.append(kind.astype(np.int8).tobytes())
+                    rare.append(hashes[counts == 0])
+                ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("_id"), part.column("_held_out"), pa.array(classes, pa.binary()),
+                     *[pa.array(numbers[:, j].astype(np.int64)) for j in (0, 1)], *[pa.array(numbers[:, j]) for j in (2, 3)],
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))],
+                    ["_id", "_held_out", "_classes", "_n", "_known", "_logs", "_inside", "_rare"])
+
+    texts = kept(spark, source.withColumn("_held_out", held_out).mapInArrow(
+        look_up, "_id bigint, _held_out boolean, _classes binary, _n bigint, _known bigint, _logs double, _inside double, "
+                 "_rare array<bigint>"), "classes")
+    learned = texts.filter("NOT _held_out").select("_classes")
     weights = GatedNetwork.fresh(sizes[:, 0])
     for turn in range(PASSES):
         weights = _one_pass(learned, weights, turn)
     network = GatedNetwork(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        within = np.where(np.arange(CLASSES) < OWN_CLASSES, 0.0, np.log10(sizes.sum(axis=1) + 1))
         for batch in batches:
-            classes, rest = [], []
-            numbers = np.zeros((batch.num_rows, 4))
-            texts = batch.column("_text")
-            for i in range(batch.num_rows):
-                found = tokens_of(texts[i].as_py())
-                hashes, kind, counts = vocabulary.look_up(found)
-                classes.append(kind.astype(np.int8))
-                logs = np.log10(counts + 1)
-                numbers[i] = len(found), (counts > 0).sum(), logs.sum(), \
-                    logs[kind >= OWN_CLASSES].sum() - within[kind].sum()
-                rare = hashes[counts == 0]
-                rest.append(rare)
-            network_part = network.score(classes) / np.log(10)
-            ends = np.cumsum([0, *map(len, rest)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_id"), *[pa.array(numbers[:, j].astype(np.int64)) for j in (0, 1)], pa.array(numbers[:, 2]),
-                 pa.array(numbers[:, 3] + network_part), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rest)))],
-                ["_id", "_n", "_known", "_logs", "_score", "_rare"])
+            for part in byte_slices(batch, "_classes", SLICE_BYTES):
+                found = network.score([np.frombuffer(c, np.int8) for c in part.column("_classes").to_pylist()]) / np.log(10)
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(c) for c in ("_id", "_n", "_known", "_logs")], pa.array(found + part.column("_inside").to_numpy())],
+                    ["_id", "_n", "_known", "_logs", "_score"])
 
-    scored = kept(spark, source.mapInArrow(
-        score, "_id bigint, _n bigint, _known bigint, _logs double, _score double, _rare array<bigint>"), "scores")
+    scored = texts.select("_id", "_n", "_known", "_logs", "_inside", "_classes").mapInArrow(
+        score, "_id bigint, _n bigint, _known bigint, _logs double, _score double")
     # Words that aren't common: their counts come from the whole table.
-    rare = scored.dropDuplicates(["_id"]).select("_id", F.explode("_rare").alias("_word")).join(
+    rare = texts.select("_id", "_rare").dropDuplicates(["_id"]).select("_id", F.explode("_rare").alias("_word")).join(
         words.select("_word", "_count"), "_word").groupBy("_id").agg(
         F.count("*").alias("_more"), F.sum(F.log10(F.col("_count") + 1)).alias("_more_logs"))
     known, logs = F.coalesce("_more", F.lit(0)), F.coalesce("_more_logs", F.lit(0.0))
     per_token = F.lit(float(np.log10(tokens + kinds + 1)))
-    return scored.drop("_rare").join(rare, "_id", "left").select(
+    return scored.join(rare, "_id", "left").select(
         F.when(F.col("_id") != _NO_ID, F.col("_id")).alias(id_column), held_out.alias("held_out"),
         F.col("_n").alias("n_tokens"), (F.col("_known") + known).alias("n_known"),
         F.lit(int(tokens)).cast("bigint").alias("train_tokens"),
