@@ -7,6 +7,8 @@ around each hit the aligned words are compared.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from cairn.session import scratch_path
 
 #: Offsets of the selected words. Whichever two of 13 words are replaced, one mask fits.
 MASKS = ((0, 1, 2, 5, 6), (0, 1, 3, 7, 8))
+#: Items of up to this many words have a mask for their own length.
+SHORT_ITEM = 10
 #: Benchmark words in one broadcast block.
 BLOCK_WORDS = 500_000
 
@@ -28,9 +32,24 @@ def normal_words(text: Column) -> Column:
     return F.array_remove(words, "")
 
 
-def _seeds(hashes: Column) -> Column:
-    """Seeds at every position as array<struct<seed, place>>."""
-    return F.concat(*[_mask_seeds(hashes, number, mask) for number, mask in enumerate(MASKS)])
+def _short_mask(words: int, likeness: float) -> tuple[int, ...]:
+    """Offsets for items of ``words`` words, of which a share of ``likeness`` must agree.
+
+    If n words may differ, every (n + 1)-th word is selected: of the n + 1 places where the mask
+    can begin, one meets none of them.
+    """
+    step = words - math.ceil(words * likeness - 1e-9) + 1
+    return tuple(range(0, words // step * step, step))
+
+
+def _seeds(hashes: Column, short: dict[int, tuple[int, ...]], own_length: bool) -> Column:
+    """Seeds at every position as array<struct<seed, place>>. With ``own_length`` the masks of
+    ``short`` items apply only to texts of exactly their length."""
+    found = [_mask_seeds(hashes, number, mask) for number, mask in enumerate(MASKS)]
+    for words, mask in short.items():
+        seeds = _mask_seeds(hashes, -words, mask)
+        found.append(F.when(F.size(hashes) == words, seeds).otherwise(F.slice(seeds, 1, 0)) if own_length else seeds)
+    return F.concat(*found)
 
 
 def _mask_seeds(hashes: Column, number: int, mask: tuple[int, ...]) -> Column:
@@ -62,23 +81,27 @@ def benchmark_overlaps(spark: SparkSession, documents: DataFrame, benchmark: Dat
     A pair counts if in some ``window`` aligned words (all words of a shorter item) a share
     of ``likeness`` agrees. Returns id, item, document_word and item_word (where the alignment
     starts, from 0) and n_shared (words that agree along it), one row for each pair, the
-    alignment with most shared words. Case and punctuation don't count. Items with fewer words
-    than a mask spans are never found. Null texts match nothing; null ids come back as null;
+    alignment with most shared words. Case and punctuation don't count. Items without words
+    are never found. Null texts match nothing; null ids come back as null;
     repeated rows count once. Hits are written below the session's checkpoint folder.
     """
     key = lambda column: F.coalesce(F.col(column).cast("bigint"), F.lit(_NO_ID))
     items = benchmark.select(key(item_column).alias("_item"), _word_hashes(F.col(item_text_column)).alias("_item_words"))
     texts = documents.select(key(id_column).alias("_id"), F.col(text_column).alias("_text"))
     hashed = lambda rows: rows.select("_id", _word_hashes(F.col("_text")).alias("_words"))
-    size = items.agg(F.sum(F.size("_item_words"))).first()[0] or 0
-    blocks = size // BLOCK_WORDS + 1
+    n_words = F.size("_item_words")
+    size, lengths = items.agg(F.sum(n_words), F.collect_set(F.when(n_words.between(1, SHORT_ITEM), n_words))).first()
+    blocks = (size or 0) // BLOCK_WORDS + 1
+    short = {n: _short_mask(n, likeness) for n in sorted(lengths)}
 
-    doc_seeds = hashed(texts).select("_id", F.explode_outer(let(F.col("_words"), _seeds)).alias("_s")).select(
+    doc_seeds = hashed(texts).select("_id", F.explode_outer(
+        let(F.col("_words"), lambda words: _seeds(words, short, False))).alias("_s")).select(
         "_id", F.col("_s.seed").alias("_seed"), F.col("_s.place").alias("_place"))
     folder = scratch_path(spark, "benchmark-hits")
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("_item"), F.lit(blocks)) == block)
-        seeds = part.select("_item", F.explode(let(F.col("_item_words"), _seeds)).alias("_s")).select(
+        seeds = part.select("_item", F.explode(
+            let(F.col("_item_words"), lambda words: _seeds(words, short, True))).alias("_s")).select(
             F.col("_s.seed").alias("_seed"), "_item", F.col("_s.place").alias("_item_place"))
         hits = doc_seeds.join(F.broadcast(seeds), "_seed").select(
             "_id", "_item", (F.col("_place") - F.col("_item_place")).alias("_shift")).distinct()

@@ -55,3 +55,19 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert dc.benchmark_overlaps(spark, docs, items).count() == 0
     assert dc.drop_contaminated(spark, spark.createDataFrame([(1, "a", "b")], DOCS), items).count() == 1
+
+
+def test_finds_short_items_of_every_length(spark):
+    rng = random.Random(4)
+    items = [(n, " ".join(words(rng, n))) for n in range(1, 16)]
+    docs = []
+    for n, item in items:
+        for replaced in range(4):
+            for _ in range(4):
+                passage = item.split()
+                for at in rng.sample(range(n), min(replaced, n)):
+                    passage[at] = "new"
+                docs.append((len(docs), " ".join(words(rng, rng.randint(0, 9)) + passage + words(rng, rng.randint(0, 9))), None))
+    got = dc.benchmark_overlaps(spark, spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    expected = brute_force(docs, items)
+    assert len(expected) > 120 and {(r.doc_id, r.item_id) for r in got} == expected
