@@ -50,7 +50,7 @@ def test_tuned_threshold_is_a_training_probability(status):
     ths = {r.threshold for r in pred.select("threshold").distinct().collect()}
     assert len(ths) == 1
     (t,) = ths
-    train_probs = {r.probability for r in md._logistic_scores(model, train, 0.5).collect()}
+    train_probs = {r.probability for r in md.logistic_scores(model, train, 0.5).collect()}
     assert t in train_probs
     rows = pred.collect()
     assert all((r.probability > t) == (r.prediction == 1.0) for r in rows)
