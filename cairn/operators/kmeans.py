@@ -300,7 +300,7 @@ def _step_stats_sql(points: DataFrame, centers: Mapping[Key, Mapping[int, list[f
 BLOCK_CELLS = 1 << 20
 
 
-def _added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group_col: str, x: str,
+def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group_col: str, x: str,
            set_of: Mapping[int, int] | None, number: str | None) -> dict:
     """Add up ``add(X, w, *problem)``, an array of numbers, over all points of each problem.
 
@@ -380,7 +380,7 @@ def cluster_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[floa
     out: dict = {}
     for batch in model_batches(centers):
         problems = {key: (np.array([cs[c] for c in sorted(cs)], dtype=float),) for key, cs in batch.items()}
-        for key, sums in _added(points, problems, add, group_col, x, set_of, weight).items():
+        for key, sums in added(points, problems, add, group_col, x, set_of, weight).items():
             ids = sorted(batch[key])
             found = {c: _cluster_sums(row.tolist(), batch[key][c]) for c, row in zip(ids, sums.reshape(len(ids), -1))}
             out[key] = {c: s for c, s in found.items() if s}
@@ -405,7 +405,7 @@ def labelled_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[flo
     out: dict = {}
     for batch in model_batches(centers):
         problems = {key: (np.array(sorted(cs)), np.array([cs[c] for c in sorted(cs)], dtype=float)) for key, cs in batch.items()}
-        for key, sums in _added(points, problems, add, group_col, x, None, label).items():
+        for key, sums in added(points, problems, add, group_col, x, None, label).items():
             ids = sorted(batch[key])
             found = {c: _cluster_sums(row.tolist(), batch[key][c]) for c, row in zip(ids, sums.reshape(len(ids), -1))}
             out[key] = {c: s for c, s in found.items() if s}
@@ -446,7 +446,7 @@ def silhouettes(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float
             number = np.array([used.index(c) if c in sums[key] else 0 for c in sorted(cs)])
             problems[key] = (np.array([cs[c] for c in sorted(cs)], dtype=float), number, np.array([s.mean for s in found]),
                              np.array([s.deviation / s.n for s in found]), np.array([s.n for s in found]))
-        out |= {key: s / n for key, (s, n) in _added(points, problems, add, group_col, x, set_of, None).items()}
+        out |= {key: s / n for key, (s, n) in added(points, problems, add, group_col, x, set_of, None).items()}
     return out
 
 
