@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.columns import let
-from cairn.llm.tables import kept
+from cairn.llm.tables import document_key, kept, shown_id
 from cairn.session import scratch_path
 
 #: Offsets of the selected words. Whichever two of 13 words are replaced, one mask fits.
@@ -23,8 +23,6 @@ SHORT_ITEM = 10
 #: Benchmark words in one broadcast block.
 BLOCK_WORDS = 500_000
 
-_NO_ID = -(1 << 63)
-
 
 def normal_words(text: Column) -> Column:
     """Lower-case runs of letters and digits; a null text has none."""
@@ -73,21 +71,13 @@ def _most(same: Column, window: Column) -> Column:
     return F.array_max(F.transform(places, lambda i: _total(F.slice(same, i, window))))
 
 
-def benchmark_overlaps(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, window: int = 13,
-                       likeness: float = 0.8, id_column: str = "doc_id", text_column: str = "text",
-                       item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """Pairs of document and benchmark item that share a passage, replaced words allowed.
-
-    A pair counts if in some ``window`` aligned words (all words of a shorter item) a share
-    of ``likeness`` agrees. Returns id, item, document_word and item_word (where the alignment
-    starts, from 0) and n_shared (words that agree along it), one row for each pair, the
-    alignment with most shared words. Case and punctuation don't count. Items without words
-    are never found. Null texts match nothing; null ids come back as null;
-    repeated rows count once. Hits are written below the session's checkpoint folder.
-    """
-    key = lambda column: F.coalesce(F.col(column).cast("bigint"), F.lit(_NO_ID))
-    items = benchmark.select(key(item_column).alias("_item"), _word_hashes(F.col(item_text_column)).alias("_item_words"))
-    texts = documents.select(key(id_column).alias("_id"), F.col(text_column).alias("_text"))
+def _overlaps(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, window: int = 13,
+              likeness: float = 0.8, id_column: str = "doc_id", text_column: str = "text",
+              item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """Rows _id, _item, document_word, item_word and n_shared, with keys instead of ids."""
+    items = benchmark.select(document_key(item_column, item_text_column).alias("_item"),
+                             _word_hashes(F.col(item_text_column)).alias("_item_words"))
+    texts = documents.select(document_key(id_column, text_column).alias("_id"), F.col(text_column).alias("_text"))
     hashed = lambda rows: rows.select("_id", _word_hashes(F.col("_text")).alias("_words"))
     n_words = F.size("_item_words")
     size, lengths = items.agg(F.sum(n_words), F.collect_set(F.when(n_words.between(1, SHORT_ITEM), n_words))).first()
@@ -121,16 +111,31 @@ def benchmark_overlaps(spark: SparkSession, documents: DataFrame, benchmark: Dat
                         let(same, lambda s: F.struct(_total(s).alias("n"), _most(s, window_words).alias("most"))).alias("_same"),
                         window_words.alias("_window")))
     best = F.max(F.struct(F.col("_same.n"), F.col("_start"), F.col("_item_start"))).alias("_best")
-    shown = lambda column: F.when(F.col(column) != _NO_ID, F.col(column))
     return compared.filter(F.col("_same.most") >= F.col("_window") * likeness).groupBy("_id", "_item").agg(best).select(
-        shown("_id").alias(id_column), shown("_item").alias(item_column),
-        F.col("_best._start").alias("document_word"), F.col("_best._item_start").alias("item_word"),
+        "_id", "_item", F.col("_best._start").alias("document_word"), F.col("_best._item_start").alias("item_word"),
         F.col("_best.n").alias("n_shared"))
 
 
+def benchmark_overlaps(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, window: int = 13,
+                       likeness: float = 0.8, id_column: str = "doc_id", text_column: str = "text",
+                       item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """Pairs of document and benchmark item that share a passage, replaced words allowed.
+
+    A pair counts if in some ``window`` aligned words (all words of a shorter item) a share
+    of ``likeness`` agrees. Returns id, item, document_word and item_word (where the alignment
+    starts, from 0) and n_shared (words that agree along it), one row for each pair, the
+    alignment with most shared words. Case and punctuation don't count. Items without words
+    are never found. Null texts match nothing. Texts without an id are
+    documents of their own and come back with null; repeated rows count once. Hits are written below the session's checkpoint folder.
+    """
+    found = _overlaps(spark, documents, benchmark, window, likeness, id_column, text_column, item_column, item_text_column)
+    return found.select(shown_id("_id").alias(id_column), shown_id("_item").alias(item_column), "document_word", "item_word",
+                        "n_shared")
+
+
 def drop_contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
-                      id_column: str = "doc_id", **options) -> DataFrame:
+                      id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The documents, all columns, without those that share a passage with the benchmark."""
-    found = benchmark_overlaps(spark, documents, benchmark, id_column=id_column, **options)
-    gone = kept(spark, found.select(F.col(id_column).alias("_gone")).distinct(), "contaminated")
-    return documents.join(gone, documents[id_column].eqNullSafe(F.col("_gone")), "left_anti")
+    found = _overlaps(spark, documents, benchmark, id_column=id_column, text_column=text_column, **options)
+    gone = kept(spark, found.select(F.col("_id").alias("_gone")).distinct(), "contaminated")
+    return documents.join(gone, document_key(id_column, text_column) == F.col("_gone"), "left_anti")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.tables import kept
+from cairn.llm.tables import document_key, kept, shown_id
 from cairn.llm.words import byte_slices, gram_hashes, mixed, word_hashes
 
 BANDS = 32
@@ -37,7 +37,6 @@ LEAST_EQUAL_ROWS = 78
 
 SLICE_BYTES = 4 << 20
 _HOPS = 2048
-_NO_ID = -(1 << 63)
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -165,20 +164,10 @@ def _missed(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return dealt.join(texts, "_id").groupBy("_bucket", "_x", "_y").applyInPandas(compare, "a bigint, b bigint")
 
 
-def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: int = 5, percent: int = 80,
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Near-duplicate groups: id, n_shingles, component_id and kept for every document.
-
-    Two documents are linked if their sets of distinct ``shingle_words``-word shingles share
-    ``percent`` per cent of their union. A text with fewer words has one shingle, all of it;
-    a null or empty text has none and is linked with nothing. component_id is the least id
-    that can be reached over links, kept is true where it is the document's own. Rows that
-    repeat an id are copies of one document and each gets its result; a null id is the least
-    id and comes back as null. Other columns are ignored. Intermediate tables are written
-    below the session's checkpoint folder.
-    """
-    rows = documents.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(_NO_ID)).alias("_id"),
-                            F.col(text_column).alias("_text"))
+def _grouped(spark: SparkSession, documents: DataFrame, id_column: str, text_column: str, shingle_words: int = 5,
+             percent: int = 80) -> DataFrame:
+    """Rows _id, _n (shingles) and _component, with keys instead of ids."""
+    rows = documents.select(document_key(id_column, text_column).alias("_id"), F.col(text_column).alias("_text"))
     signed = kept(spark, rows.mapInArrow(
         _sign(shingle_words), "_id bigint, _n bigint, _set binary, _bands array<bigint>"), "signatures")
 
@@ -205,10 +194,24 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: in
     component = F.coalesce("component", "_first._id")
     of_sets = sets.select("_set", "_first._id", "_first").join(
         joined, F.col("_first._id") == F.col("node"), "left").select("_set", component.alias("_component"))
-    found = signed.join(of_sets, "_set", "left").withColumn("_component", F.coalesce("_component", "_id"))
-    shown = lambda column: F.when(F.col(column) != _NO_ID, F.col(column))
-    return found.select(shown("_id").alias(id_column), F.col("_n").alias("n_shingles"),
-                        shown("_component").alias("component_id"), (F.col("_id") == F.col("_component")).alias("kept"))
+    return signed.join(of_sets, "_set", "left").select("_id", "_n", F.coalesce("_component", "_id").alias("_component"))
+
+
+def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: int = 5, percent: int = 80,
+                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Near-duplicate groups: id, n_shingles, component_id and kept for every document.
+
+    Two documents are linked if their sets of distinct ``shingle_words``-word shingles share
+    ``percent`` per cent of their union. A text with fewer words has one shingle, all of it;
+    a null or empty text has none and is linked with nothing. component_id is the least id
+    that can be reached over links, kept is true where it is the document's own. Rows that
+    repeat an id are copies of one document and each gets its result. Texts without an id are
+    documents of their own, with less than all ids, and come back with null. Other columns are
+    ignored. Intermediate tables are written below the session's checkpoint folder.
+    """
+    found = _grouped(spark, documents, id_column, text_column, shingle_words, percent)
+    return found.select(shown_id("_id").alias(id_column), F.col("_n").alias("n_shingles"),
+                        shown_id("_component").alias("component_id"), (F.col("_id") == F.col("_component")).alias("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id",
@@ -217,7 +220,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, id_column: s
 
     Texts without words stay. Of rows that repeat id and text one is left.
     """
-    found = near_duplicates(spark, documents, id_column=id_column, text_column=text_column, **options)
-    gone = kept(spark, found.filter("NOT kept").select(F.col(id_column).alias("_gone")).distinct(), "duplicates")
-    return documents.join(gone, documents[id_column].eqNullSafe(F.col("_gone")), "left_anti").dropDuplicates(
+    found = _grouped(spark, documents, id_column, text_column, **options)
+    gone = kept(spark, found.filter("_id != _component").select(F.col("_id").alias("_gone")).distinct(), "duplicates")
+    return documents.join(gone, document_key(id_column, text_column) == F.col("_gone"), "left_anti").dropDuplicates(
         [id_column, text_column])

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.tables import kept, summed_parts
+from cairn.llm.tables import LEAST_ID, document_key, kept, shown_id, summed_parts
 from cairn.llm.words import MEMO_WORDS, byte_slices, mixed, word_hashes
 
 #: Frequent words that are classes of their own, and classes of all others.
@@ -39,7 +39,6 @@ COMMON_WORDS = 200_000
 SLICE_BYTES = 8 << 20
 #: A word never holds a space, so this cannot be one.
 END = b" "
-_NO_ID = -(1 << 63)
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -267,9 +266,8 @@ def score_documents(spark: SparkSession, documents: DataFrame, held_out_of: int
     Rows that repeat an id are copies of one document: all are learned from, and each gets
     its result. A null id counts as the id ''. Other columns are ignored.
     """
-    source = documents.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(_NO_ID)).alias("_id"),
-                              F.col(text_column).alias("_text"))
-    fold = F.when(F.col("_id") == _NO_ID, 0).otherwise(F.crc32(F.col("_id").cast("string"))) % held_out_of
+    source = documents.select(document_key(id_column, text_column).alias("_id"), F.col(text_column).alias("_text"))
+    fold = F.when(F.col("_id") < LEAST_ID, 0).otherwise(F.crc32(F.col("_id").cast("string"))) % held_out_of
     held_out = fold == held_out_rest
 
     words = kept(spark, source.filter(~held_out).select("_text").mapInArrow(
@@ -335,7 +333,7 @@ def score_documents(spark: SparkSession, documents: DataFrame, held_out_of: int
     known, logs = F.coalesce("_more", F.lit(0)), F.coalesce("_more_logs", F.lit(0.0))
     per_token = F.lit(float(np.log10(tokens + kinds + 1)))
     return scored.join(rare, "_id", "left").select(
-        F.when(F.col("_id") != _NO_ID, F.col("_id")).alias(id_column), held_out.alias("held_out"),
+        shown_id("_id").alias(id_column), held_out.alias("held_out"),
         F.col("_n").alias("n_tokens"), (F.col("_known") + known).alias("n_known"),
         F.lit(int(tokens)).cast("bigint").alias("train_tokens"),
         (F.col("_logs") + logs - F.col("_n") * per_token).alias("base_score"), (F.col("_score") + logs).alias("score"))

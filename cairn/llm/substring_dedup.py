@@ -24,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.llm.tables import document_key, shown_id
 from cairn.llm.words import byte_slices, gram_hashes, word_hashes
 
 #: Text in one reference block.
 BLOCK_BYTES = 8 << 20
 ANCHOR_WORDS = 4
 
-_NO_ID = -(1 << 63)
+#: The first place of a window.
+_PLACE = np.dtype([("window", "<u8"), ("id", "<i8"), ("at", "<i4")])
 _FACTORS = "_key bigint, _id bigint, _start int, _length int, _windows binary"
 
 
@@ -93,7 +95,8 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Of an anchor whose rows go on in the next batch, the windows met so far are kept.
     """
-    last_key, last_place, seen = None, None, np.zeros(0, np.uint64)
+    last_key = None
+    seen = np.zeros(0, _PLACE)
     for batch in batches:
         inside = batch.filter(batch.column("_windows").is_null())
         if inside.num_rows:
@@ -104,26 +107,36 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         key, doc, start, length = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
         new_key = np.append(last_key is None or key[0] != last_key, key[1:] != key[:-1])
-        same_row = ~new_key & np.append(last_place == (doc[0], start[0]),
-                                        (doc[1:] == doc[:-1]) & (start[1:] == start[:-1]))
         group = np.cumsum(new_key)
         if new_key[0]:
             seen = seen[:0]
         shared = np.bincount(group, minlength=group[-1] + 1) > 1
         shared[[0, group[-1]]] = True  # anchors that reach into the batches beside this one
-        rows = np.flatnonzero(shared[group] & ~same_row)
-        last_key, last_place = key[-1], (doc[-1], start[-1])
+        rows = np.flatnonzero(shared[group])
+        last_key = key[-1]
         if not len(rows):
             continue
+        # Copies of a document in other blocks can bring the same place in a longer or shorter row.
         words = np.frombuffer(b"".join(batch.column("_windows").take(pa.array(rows)).to_pylist()), "<u8")
         row = np.repeat(rows, length[rows])
         inner = np.arange(len(row)) - np.repeat(np.cumsum(length[rows]) - length[rows], length[rows])
         # Equal windows have equal anchors, so their own hashes are enough.
-        again = np.ones(len(words), bool)
-        again[np.unique(words, return_index=True)[1]] = False
-        again |= (group[row] == 0) & np.isin(words, seen)
-        current = np.unique(words[group[row] == group[-1]])
-        seen = np.union1d(seen, current) if group[-1] == 0 else current
+        at = start[row] + inner
+        order = np.argsort(words, kind="stable")
+        first, count = _runs(np.append(True, np.diff(words[order]) != 0))
+        place = (np.cumsum(np.append(False, doc[1:] != doc[:-1]))[row] << 32) | at
+        least = np.minimum.reduceat(place[order], first)
+        again = np.empty(len(words), bool)
+        again[order] = place[order] > np.repeat(least, count)
+        if len(seen):
+            met = np.minimum(np.searchsorted(seen["window"], words), len(seen) - 1)
+            before = (seen["id"][met] < doc[row]) | ((seen["id"][met] == doc[row]) & (seen["at"][met] < at))
+            again |= (group[row] == 0) & (seen["window"][met] == words) & before
+        new = np.flatnonzero(~again & (group[row] == group[-1]))
+        current = np.zeros(len(new), _PLACE)
+        current["window"], current["id"], current["at"] = words[new], doc[row[new]], at[new]
+        both = np.concatenate([seen, current]) if group[-1] == 0 else current
+        seen = both[np.unique(both["window"], return_index=True)[1]]
         hits = np.flatnonzero(again)
         if len(hits):
             run, count = _runs(np.append(True, (np.diff(hits) != 1) | (np.diff(row[hits]) != 0)))
@@ -136,15 +149,14 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(documents: DataFrame, window: int = 20, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """Factors as rows ``_id, _start, _length``: from word ``_start`` on, ``_length``
-    windows of ``window`` words each also begin earlier. A null id is the least id."""
+    windows of ``window`` words each also begin earlier. ``_id`` is as ``document_key`` gives it."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "_text", BLOCK_BYTES):
                 texts = [(t or "").encode() for t in part.column("_text").to_pylist()]
                 yield _block_rows(part.column("_id").to_numpy(zero_copy_only=False), texts, window)
 
-    rows = documents.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(_NO_ID)).alias("_id"),
-                            F.col(text_column).alias("_text"))
+    rows = documents.select(document_key(id_column, text_column).alias("_id"), F.col(text_column).alias("_text"))
     return (rows.mapInArrow(parse, _FACTORS).repartition("_key")
             .sortWithinPartitions("_key", "_id", "_start")
             .mapInArrow(_match, "_id bigint, _start int, _length int"))
@@ -158,8 +170,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, id_column:
     the input, not what is left of it. Words are runs of bytes other than ASCII white
     space. Returns id, text (the kept words joined by one space), n_words and n_removed,
     one row for each input row. A null text has no words. Rows that repeat an id are held
-    to be copies of one document, so they aren't repeats of each other; a null id is the
-    least id. Other columns are ignored.
+    to be copies of one document, so they aren't repeats of each other. Texts without an id
+    are documents before all others, and only equal ones are copies. Other columns are ignored.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,9 +195,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, id_column:
 
     factors = (repeated_passages(documents, window, id_column, text_column)
                .groupBy("_id").agg(F.collect_list(F.struct("_start", "_length")).alias("_factors")))
-    rows = documents.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(_NO_ID)).alias("_id"),
-                            F.col(text_column).alias("_text"))
+    rows = documents.select(document_key(id_column, text_column).alias("_id"), F.col(text_column).alias("_text"))
     kept = rows.join(factors, "_id", "left").mapInArrow(
         cut, "_id bigint, _text string, n_words bigint, n_removed bigint")
-    return kept.select(F.when(F.col("_id") != _NO_ID, F.col("_id")).alias(id_column),
+    return kept.select(shown_id("_id").alias(id_column),
                        F.col("_text").alias(text_column), "n_words", "n_removed")

@@ -5,12 +5,30 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.session import scratch_path
 
 
+#: Ids of documents lie above this; what is below stands for documents without an id.
+LEAST_ID = -(1 << 62)
+
+
+def document_key(id_column: str, text_column: str) -> Column:
+    """The id of a document, or a number below all ids, made from its text, if it has none.
+
+    Documents without an id so stay apart, unless their texts are equal.
+    """
+    of_text = F.shiftrightunsigned(F.xxhash64(text_column), 2) + F.lit(2 * LEAST_ID)
+    return F.coalesce(F.col(id_column).cast("bigint"), of_text)
+
+
+def shown_id(key: str) -> Column:
+    """The id that ``document_key`` was made from, null for documents without one."""
+    return F.when(F.col(key) >= LEAST_ID, F.col(key))
+
+
 def kept(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """The rows, written below the session's checkpoint folder and read again.
 

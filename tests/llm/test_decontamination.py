@@ -51,6 +51,14 @@ def test_finds_passages_with_replaced_words(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {d for d, _, _ in docs} - {d for d, _ in expected}
 
 
+def test_clean_texts_without_ids_stay(spark):
+    rng = random.Random(2)
+    item, clean = " ".join(words(rng, 20)), " ".join(words(rng, 30))
+    docs = spark.createDataFrame([(None, item, "x"), (None, clean, "x"), (None, None, "x")], DOCS)
+    left = dc.drop_contaminated(spark, docs, spark.createDataFrame([(1, item)], ITEMS))
+    assert {r.text for r in left.collect()} == {clean, None}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert dc.benchmark_overlaps(spark, docs, items).count() == 0

@@ -70,6 +70,14 @@ def test_repeated_rows_null_ids_and_none(spark):
     assert nd.near_duplicates(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_without_ids_are_documents_of_their_own(spark):
+    texts = [" ".join(f"{n}-{i}" for i in range(60)) for n in range(4)]
+    rows = [(None, t, "x") for t in texts] + [(3, texts[2] + " end", "x"), (None, texts[0], "x")]
+    left = nd.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA))
+    assert left.columns == ["doc_id", "text", "_set"]
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == sorted((None, t) for t in texts)
+
+
 def test_signature_rows_agree_as_often_as_the_sets():
     rng = np.random.default_rng(5)
     for n in (10, 100, 2000):

@@ -54,6 +54,22 @@ def test_repeated_rows_are_one_document(spark):
     assert got == [(1, 0), (1, 0), (2, 40)]
 
 
+def test_copies_in_other_blocks_and_texts_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "BLOCK_BYTES", 600)
+    rng = random.Random(3)
+    rows = made_up_documents(rng, 60)
+    repeated = [*rows, *rows, *rows[::2]]
+    for seed in range(3):
+        random.Random(seed).shuffle(repeated)
+        got = dedup.remove_repeated_passages(spark.createDataFrame(repeated, SCHEMA).repartition(7), 6).collect()
+        expected = brute_force(rows, 6)
+        assert len(got) == len(repeated) and {tuple(r) for r in got} == {(i, *found) for i, found in expected.items()}
+    texts = [" ".join(f"{n}-{i}" for i in range(80)) for n in range(3)]
+    nameless = spark.createDataFrame([(None, t) for t in texts] + [(5, texts[1])], SCHEMA)
+    assert sorted((str(r.doc_id), r.n_removed) for r in dedup.remove_repeated_passages(nameless).collect()) == [
+        ("5", 80), ("None", 0), ("None", 0), ("None", 0)]
+
+
 def test_hot_anchor_spans_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
