@@ -8,8 +8,9 @@ is Spark ML's distributed optimisers; only model-sized results reach the driver.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes, OneVsRest)
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from cairn.operators import evaluation as ev
 
+#: Counted feature rows that one task sums over when a classifier is fitted.
+ROWS_PER_PARTITION = 50_000
+
 
 def assemble(df: DataFrame, feature_cols: Sequence[str], label_col: str, keep: Sequence[str] = ("id",)) -> DataFrame:
     """``keep`` columns, ``features`` (the listed columns in order) and ``label`` as double."""
@@ -107,20 +111,44 @@ def _counted(rows: DataFrame, *columns: str) -> DataFrame:
     return counted.withColumn("features", array_to_vector("_x"))
 
 
-def _class_predictions(train: DataFrame, test: DataFrame, labelled: DataFrame, estimator):
+def _highest_score(model, rows: DataFrame) -> DataFrame:
+    """``rows`` with the class whose logistic model gives the highest score, the first of equals.
+
+    The one-vs-rest model's own ``transform`` plans a step for each class, which takes minutes with a hundred classes.
+    """
+    weights = np.array([m.coefficients.toArray() for m in model.models])
+    intercepts = np.array([m.intercept for m in model.models])
+
+    # Defined here so it travels to the Python workers by value.
+    def predict(batches):
+        import numpy as np
+        import pandas as pd
+        for pdf in batches:
+            if len(pdf):
+                x = np.stack(pdf["_x"].to_numpy())
+                scores = sum(x[:, i, None] * weights[:, i] for i in range(x.shape[1])) + intercepts
+                yield pd.DataFrame({"_x": pdf["_x"], "_pred_idx": scores.argmax(1).astype(float)})
+
+    return rows.select("_x").mapInPandas(predict, "_x array<double>, _pred_idx double")
+
+
+def _class_predictions(train: DataFrame, test: DataFrame, labelled: DataFrame, estimator,
+                       predict: Callable = lambda model, rows: model.transform(rows)):
     """Fit a classifier with each label of ``labelled`` as a class, and map predictions back to labels.
 
     The model is fitted on counted feature rows and asked once for each distinct one of them, so
-    neither depends on the number of rows.
+    neither depends on the number of rows. There are few such rows; since a fit is many short jobs, they
+    are kept in as few partitions as they fill.
     """
     labels = StringIndexer(inputCol="label", outputCol="_label_idx", stringOrderType="frequencyDesc").fit(labelled)
     back = IndexToString(inputCol="_pred_idx", outputCol="_pred_label", labels=labels.labels)
     counted = _counted(train, "label").persist()
     try:
-        model = Pipeline(stages=[labels, estimator, back]).fit(counted)
+        filled = counted.coalesce(1 + counted.count() // ROWS_PER_PARTITION)
+        model = Pipeline(stages=[labels, estimator, back]).fit(filled)
     finally:
         counted.unpersist()
-    fitted = back.transform(model.stages[1].transform(_counted(test))).select("_x", F.col("_pred_label").cast("double").alias("prediction"))
+    fitted = back.transform(predict(model.stages[1], _counted(test))).select("_x", F.col("_pred_label").cast("double").alias("prediction"))
     pred = test.withColumn("_x", vector_to_array("features")).join(fitted, "_x").select("id", "label", "prediction")
     return model, pred
 
@@ -132,7 +160,7 @@ def one_vs_rest(train: DataFrame, test: DataFrame, max_iter: int = 10, tol: floa
     lr = LogisticRegression(maxIter=max_iter, tol=tol, fitIntercept=True)
     ovr = OneVsRest(classifier=lr, labelCol="_label_idx", featuresCol="features", weightCol="n",
                     predictionCol="_pred_idx", parallelism=parallelism)
-    return _class_predictions(train, test, train.unionByName(test), ovr)
+    return _class_predictions(train, test, train.unionByName(test), ovr, _highest_score)
 
 
 def naive_bayes(train: DataFrame, test: DataFrame, smoothing: float = 1.0):

@@ -119,6 +119,19 @@ def test_class_models_hand_case(spark):
         assert got == {1: 2.0, 2: 5.0, 3: 7.0}, fit.__name__
 
 
+def test_one_vs_rest_asks_all_classes_in_one_step(spark):
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 6, (80, 2)).astype(float)
+    rows = [(i, v.tolist(), float(v[0] + (v[1] > 2))) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, label double").withColumn(
+        "features", md.array_to_vector("features"))
+    model, pred = md.one_vs_rest(df, df)
+    labels, classes = model.stages[0].labels, model.stages[1]
+    expected = {r.id: float(labels[int(r._pred_idx)]) for r in classes.transform(df).collect()}
+    assert {r.id: r.prediction for r in pred.collect()} == expected and len(set(expected.values())) > 3
+    assert "rawPrediction" not in pred._jdf.queryExecution().analyzed().toString()  # one such step for each class
+
+
 def test_compare_jobs_cover_every_model(spark, small_dir, scratch):
     cls = {r.model: r for r in plan.compare_classifiers(spark, small_dir, f"{scratch}/classifiers").collect()}
     assert set(cls) == {"kmeans2", "logistic", "tuned_logistic", "tree", "linear_svc"}
