@@ -298,6 +298,7 @@ def _step_stats_sql(points: DataFrame, centers: Mapping[Key, Mapping[int, list[f
 
 # Coordinates that a task works on at a time.
 BLOCK_CELLS = 1 << 20
+TASKS_PER_CORE = 2
 
 
 def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group_col: str, x: str,
@@ -326,6 +327,7 @@ def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group
                     continue
                 rows = batch.filter(pa.array(sets == s))
                 X = rows.column(1).flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+                X = np.asfortranarray(X)  # a coordinate's values lie together, which is faster with few coordinates
                 w = rows.column(2).to_numpy(zero_copy_only=False)
                 step = max(1, block_cells // max(1, X.shape[1]))
                 for lo in range(0, len(X), step):
@@ -348,6 +350,16 @@ def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group
     return {(int(g), int(r)): part["s"].to_numpy() for (g, r), part in found.groupby(["grp", "run"], sort=False)}
 
 
+def spread(points: DataFrame, group_col: str) -> DataFrame:
+    """The points dealt evenly to all cores, those of a group together in each task.
+
+    Tables are often stored group by group. Without this, a large group, or one that many problems
+    use, would be left to the few tasks that read it.
+    """
+    tasks = TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
+    return points.repartition(tasks).sortWithinPartitions(group_col)
+
+
 def _nearest(tie_rtol: float) -> Callable:
     """A function from points and centres to the nearest centre's number and squared distance."""
     def nearest(X, C):
@@ -367,15 +379,20 @@ def cluster_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[floa
     non-empty cluster. ``set_of`` names the value of ``group_col`` that a problem's group uses;
     ``weight`` a column that says how many points a row stands for."""
     import numpy as np
-    nearest = _nearest(TIE_RTOL)
+    tie_rtol = TIE_RTOL
 
     def add(X, w, C):
         import numpy as np
-        j, best = nearest(X, C)
-        member = np.zeros((len(X), len(C)))
-        member[np.arange(len(X)), j] = w
-        values = np.concatenate([X - C[j], np.sqrt(best)[:, None], best[:, None], np.ones((len(X), 1))], 1)
-        return (member.T @ values).ravel()
+        away = X.T[None] - C[:, :, None]
+        d2 = np.einsum("cij,cij->cj", away, away)
+        best = d2.min(0)
+        values = np.stack([np.sqrt(best), best, np.ones(len(X))])
+        out = []
+        for shift, near in zip(away, d2 <= best * (1.0 + tie_rtol)):
+            member = np.where(near, w, 0.0)
+            w = w - member  # of equally near centres the first has it
+            out += [shift @ member, values @ member]
+        return np.concatenate(out)
 
     out: dict = {}
     for batch in model_batches(centers):
@@ -546,7 +563,7 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
     if state_dir:
         _claim_state(points, active, caps, tol, state_dir)
         active, step = _load_state(spark, state_dir, result, active)
-    used = points.select(group_col, x, *[weight] * bool(weight)).persist()
+    used = spread(points.select(group_col, x, *[weight] * bool(weight)), group_col).persist()
     unsaved: dict = {}
 
     def save() -> None:

@@ -9,43 +9,59 @@ keyed Lloyd loop, one Spark job per iteration; finished runs drop out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.functions.keyed_random import keyed_uniform
+from cairn.functions.keyed_random import digest_bound, keyed_digest, keyed_uniform
 from cairn.operators import kmeans as km
 from cairn.plans import clustering as cl
 from cairn.session import written
 
+#: How many draws more than k are expected below the bound: so many roots of k, and so many besides.
+SPARE_DEVIATIONS = 6
+SPARE_DRAWS = 30
+
 
 def sampled_centroids(points: DataFrame, req: DataFrame, group_col: str = "request_id", set_col: str | None = None) -> DataFrame:
     """k distinct points per group and run, numbered 0..k-1 by their draw order.
 
     ``points``: group, point_id, x. ``req``: group, k, runs, seed. With ``set_col``, which both
-    then have, groups share the points of their set. Only ids are drawn, and ``row_number() <= literal`` keeps
-    only the best k of each (group, run) in each task before the shuffle; the vectors of the
-    drawn points are fetched last. Groups with fewer than k points give no rows.
+    then have, groups share the points of their set. Groups with fewer than k points give no rows.
+
+    Only ids are drawn, and only draws low enough to be among the k lowest are compared; the bound follows
+    from the number of points. Should a run have fewer than k draws below it, all of its draws are compared.
+    The vectors of the drawn points are fetched last.
     """
     by = set_col or group_col
-    k_max = req.agg(F.max("k")).first()[0] or 0
-    runs = req.where("runs > 0").select(*dict.fromkeys([by, group_col]), "k", "seed", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run"))
-    draws = (
-        points.select(by, "point_id").join(runs, by)
-        .withColumn("_u", keyed_uniform(F.col("seed"), F.col("run"), F.col("point_id")))
-    )
-    w = Window.partitionBy(group_col, "run").orderBy("_u", "point_id")
-    picked = (
-        draws.withColumn("_rn", F.row_number().over(w))
-        .where((F.col("_rn") <= F.lit(k_max)) & (F.col("_rn") <= F.col("k")))
-    )
-    # Same partitioning as the draw, over at most k rows per group: no extra shuffle.
-    got = F.count(F.lit(1)).over(Window.partitionBy(group_col, "run"))
-    drawn = written(picked.withColumn("_got", got).where(F.col("_got") == F.col("k")).drop("_u", "_got"), "drawn-points")
+    ids = points.select(by, "point_id")
+    sizes = ids.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    runs = written(
+        req.where("runs > 0 AND k > 0").join(sizes, by).where("_n >= k")
+        .select(*dict.fromkeys([by, group_col]), "k", "seed", "_n", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)).alias("run")), "restarts")
+    ids = km.spread(ids, by)
+    likely = (F.col("k") + SPARE_DEVIATIONS * F.sqrt("k") + SPARE_DRAWS) / F.col("_n")
+    drawn = written(_lowest_draws(ids, runs, group_col, likely), "drawn-points")
+    short = runs.join(drawn.select(group_col, "run").distinct(), [group_col, "run"], "left_anti")
+    if not short.isEmpty():
+        drawn = drawn.unionByName(written(_lowest_draws(ids, short, group_col, F.lit(1.0)), "drawn-points"))
     return points.select(by, "point_id", "x").join(drawn, [by, "point_id"]).select(
         group_col, F.col("run").cast("int").alias("run"), (F.col("_rn") - 1).cast("int").alias("cluster"), "point_id", "x")
 
 
+def _lowest_draws(ids: DataFrame, runs: DataFrame, group_col: str, bound: Column) -> DataFrame:
+    """The k lowest draws of every run, numbered from 1 in ``_rn``, if as many are below ``bound``."""
+    by = ids.columns[0]
+    draw = [F.col("seed"), F.col("run"), F.col("point_id")]
+    low = ids.join(F.broadcast(runs.withColumn("_bound", digest_bound(bound))), by).where(keyed_digest(*draw) < F.col("_bound"))
+    run = Window.partitionBy(group_col, "run")
+    return (
+        low.withColumn("_u", keyed_uniform(*draw)).withColumn("_rn", F.row_number().over(run.orderBy("_u", "point_id"))).where("_rn <= k")
+        .withColumn("_got", F.count(F.lit(1)).over(run)).where("_got = k")
+        .select(*dict.fromkeys([by, group_col]), "k", "run", "point_id", "_rn")
+    )
+
+
 def _collect_init(sampled: DataFrame, group_col: str = "request_id") -> dict:
     init: dict = {}
     for r in sampled.collect():

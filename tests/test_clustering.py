@@ -3,6 +3,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.operators import kmeans as km
 from cairn.plans import clustering as cl
@@ -240,3 +241,10 @@ def test_batched_steps_give_the_same_history(spark):
     finally:
         km.MODEL_BROADCAST_LIMIT_BYTES = original
     assert sorted(whole.history) == sorted(split.history)
+
+
+def test_points_are_dealt_evenly_to_tasks(spark):
+    """A table stored group by group, in one file, with one large group."""
+    points = spark.range(0, 8000, 1, 1).selectExpr("if(id < 7000, 1L, 2L) AS grp", "array(double(id)) AS x")
+    sizes = km.spread(points, "grp").where("grp = 1").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 7000 and len(sizes) > 1 and sizes.max() <= 1.5 * 7000 / len(sizes)

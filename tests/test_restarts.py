@@ -53,6 +53,21 @@ def test_sampled_centroids_match_python_draw(spark, small_dir):
     assert got == expected
 
 
+def test_draws_are_the_lowest_whatever_the_bound(spark, monkeypatch):
+    points = spark.range(500).selectExpr("1L AS request_id", "id AS point_id", "array(double(id)) AS x")
+    req = spark.createDataFrame([(1, 4, 30, 7)], "request_id long, k int, runs int, seed int")
+    compared = []
+    lowest = rs._lowest_draws
+    monkeypatch.setattr(rs, "_lowest_draws", lambda ids, runs, *a: compared.append(runs.count()) or lowest(ids, runs, *a))
+    expected = {(run, c): i for run in range(30)
+                for c, i in enumerate(sorted(range(500), key=lambda i: u(7, run, i))[:4])}
+    for spare, passes in ((30, 1), (-11, 2)):  # with the second, about five draws are expected below the bound
+        monkeypatch.setattr(rs, "SPARE_DRAWS", spare)
+        assert {(r.run, r.cluster): r.point_id for r in rs.sampled_centroids(points, req).collect()} == expected
+        assert len(compared) == passes and 0 < compared[-1] <= 30
+        compared.clear()
+
+
 def test_restart_runs_match_brute_force(spark, small_dir):
     reqs = _requests_with_points(small_dir, "sample")
     got = {(r.request_id, r.run): r for r in rs.kmeans_restart_runs(spark, small_dir).collect()}
