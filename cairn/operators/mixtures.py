@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cairn.operators.kmeans import Key, added, model_batches
+from cairn.operators.kmeans import Key, added, model_batches, spread
 
 LEAST_VARIANCE = 1e-6
 #: Components with less than this in shares vanish.
@@ -66,7 +66,7 @@ def fit_mixtures(points: DataFrame, starts: Mapping[Key, Mapping[int, list[float
     the value of ``group_col`` whose points a group uses.
     """
     fitted = {key: {c: Component(1 / len(means), 1.0, tuple(m)) for c, m in means.items()} for key, means in starts.items()}
-    used = points.select(group_col, x).persist()
+    used = spread(points.select(group_col, x), group_col).persist()
 
     def sums_of(keys) -> dict:
         import numpy as np
