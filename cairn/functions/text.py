@@ -22,9 +22,11 @@ def strip_whitespace(c: Column) -> Column:
 
 
 def normalize_text(c: Column) -> Column:
-    """Trim Unicode white space, collapse inner runs to one space, lower-case; '' becomes null."""
-    t = F.lower(F.regexp_replace(strip_whitespace(c), f"{WHITESPACE_CLASS}+", " "))
-    return F.when(t != "", t)
+    """Trim Unicode white space, collapse inner runs to one space, lower-case; '' becomes null.
+
+    Runs become spaces before the ends are trimmed, so one search of each value is enough.
+    """
+    return F.nullif(F.lower(F.trim(F.regexp_replace(c, f"{WHITESPACE_CLASS}+", " "))), F.lit(""))
 
 
 def normalize_text_sql(col: str) -> str:

@@ -135,3 +135,11 @@ def test_generic_head_and_shape(spark):
     assert [r.id for r in pf.head_rows(df, ["id"], 2).collect()] == [1, 2]
     (shape,) = pf.table_shape(df).collect()
     assert (shape.rows, shape.columns) == (3, 2)
+
+
+def test_each_text_is_searched_once_for_white_space(spark):
+    # made-up values
+    rows = [("  Group\u00a0\u2003 C\t",), ("\u3000 \n",), ("",), (None,), ("a b",)]
+    df = spark.createDataFrame(rows, "v string").select(normalize_text(F.col("v")).alias("v"))
+    assert [r.v for r in df.collect()] == ["group c", None, None, None, "a b"]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
