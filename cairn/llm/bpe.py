@@ -19,15 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cairn.llm.tokenizer_files import PIECE, PLAIN_WORD, cuts_at_space, load_spec, load_tokenizer
+from cairn.llm.tokenizer_files import PIECE, PLAIN_WORD, cuts_at_space, load_spec
 from cairn.llm.words import byte_slices, forget_words
 
 #: Text worked on at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Remembered pieces and token pairs in one Python worker before the memory starts afresh.
-MEMO_PIECES = 400_000
-MEMO_PAIRS = 1_000_000
+MEMO_PIECES = 200_000
+MEMO_PAIRS = 500_000
+#: Token ids have fewer bits than this.
+ID_BITS = 31
+#: Stands for the token before a word's first one.
+WORD_START = -1
 
 
 def _byte_characters() -> dict[str, int]:
@@ -64,13 +69,15 @@ class TrieEncoder:
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.rank = {(a, b): i for i, (a, b) in enumerate(merges)}
         self.longest = max(map(len, self.vocab))
-        self.split_word = load_tokenizer(path).pre_tokenizer.pre_tokenize_str
+        self.tokens = {i: token for token, i in self.vocab.items()} | {WORD_START: ""}
+        self.split_word = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.added_pattern = re.compile("(" + "|".join(
             map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by both ids in one number
         self.pieces: dict[str, tuple[int, ...]] = {}
         self.written = {b: c for c, b in _byte_characters().items()}
+        load_spec.cache_clear()  # all that encoding needs is held above
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Apply the merges in their order until none fits."""
@@ -82,15 +89,13 @@ class TrieEncoder:
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols
 
-    def _adjacent(self, left: str, right: str) -> bool:
-        """Whether the two tokens can stand side by side in an encoding; ``left`` is empty
+    def _adjacent(self, left: int, right: int) -> bool:
+        """Whether the two tokens can stand side by side in an encoding; ``left`` is ``WORD_START``
         where ``right`` begins a word."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) > MEMO_PAIRS:
-                self.pairs.clear()
-            whole = [token for token in (left, right) if token]
-            known = self.pairs[left, right] = self._merged(list(left + right)) == whole
+        if len(self.pairs) > MEMO_PAIRS:
+            self.pairs.clear()
+        whole = [token for token in (self.tokens[left], self.tokens[right]) if token]
+        known = self.pairs[left << ID_BITS | right] = self._merged(list("".join(whole))) == whole
         return known
 
     def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
@@ -99,26 +104,27 @@ class TrieEncoder:
         In sorted order each word follows its trie path's siblings, so the path to the
         common node is kept and only the nodes below it are new.
         """
-        out, path, last = {}, "", [""]
+        out, path, last, size = {}, "", [WORD_START], [0]  # the last token of each prefix, and its length
         vocab, longest, known = self.vocab, self.longest, self.pairs
         for word in sorted(words):
             shared = len(commonprefix((path, word)))
-            del last[shared + 1:]
+            del last[shared + 1:], size[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                longer = len(last[-1]) + 1  # most often the last token grows, so try that first
+                longer = size[-1] + 1  # most often the last token grows, so try that first
                 for start in chain((end - longer,), range(end - 1, max(0, end - longest) - 1, -1)):
-                    token = word[start:end]
-                    if token in vocab:
-                        fits = known.get((last[start], token))
+                    token = vocab.get(word[start:end])
+                    if token is not None:
+                        fits = known.get(last[start] << ID_BITS | token)
                         if fits or fits is None and self._adjacent(last[start], token):
                             last.append(token)
+                            size.append(end - start)
                             break
                 else:
                     raise ValueError(f"no token ends {word[:end]!r}")
             path, end, ids = word, len(word), []
             while end:
-                ids.append(vocab[last[end]])
-                end -= len(last[end])
+                ids.append(last[end])
+                end -= size[end]
             out[word] = tuple(reversed(ids))
         return out
 

@@ -5,7 +5,7 @@ import pytest
 
 from cairn.llm.bpe import TrieEncoder, decode_tokens, encode_texts
 from cairn.llm.token_counts import TokenCounter, count_tokens
-from cairn.llm.tokenizer_files import load_tokenizer
+from cairn.llm.tokenizer_files import load_spec, load_tokenizer
 
 TEXTS = [
     "", " ", "a  b", "it's <|endoftext|> ok<|endoftext|>", "x" * 3000, "日本語 テキスト　全角", "a\x1c!\x1fb !\x1c\x1d ?",
@@ -29,6 +29,12 @@ def test_equal_to_the_library(path):
     assert [trie.decode(i) for i in expected] == [library.decode(i, skip_special_tokens=False) for i in expected]
 
 
+def test_encoder_keeps_no_copy_of_its_file(path):
+    encoder = TrieEncoder(path)
+    assert encoder.encode(["one word"]) == [load_tokenizer(path).encode("one word", add_special_tokens=False).ids]
+    assert load_spec.cache_info().currsize == 0
+
+
 def test_tables(spark, path):
     rows = [(i, t, "x", i) for i, t in enumerate(TEXTS)] + [(None, None, None, None), (1, " ", "x", 1)]
     table = spark.createDataFrame(rows, SCHEMA).repartition(3)
