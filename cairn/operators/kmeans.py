@@ -307,6 +307,7 @@ def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group
 
     Each task adds over all its points before anything is shuffled, and Spark adds the tasks'
     sums; ``X`` is a block of points and ``w`` the column ``number``, or ones. Problems are shared by broadcast.
+    Only points of sets that a problem uses are sent to Python.
     """
     by_set: dict = {}
     for (group, run), problem in problems.items():
@@ -341,7 +342,7 @@ def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group
                  pa.array([totals[k] for k in keys], pa.list_(pa.float64()))], ["grp", "run", "sums"])
 
     try:
-        rows = points.select(F.col(group_col).cast("bigint"), x, (F.col(number) if number else F.lit(1.0)).cast("double").alias("_w"))
+        rows = points.where(F.col(group_col).isin(list(by_set))).select(F.col(group_col).cast("bigint"), x, (F.col(number) if number else F.lit(1.0)).cast("double").alias("_w"))
         found = (rows.mapInArrow(partial_sums, "grp bigint, run int, sums array<double>")
                  .select("grp", "run", F.posexplode("sums").alias("pos", "v"))
                  .groupBy("grp", "run", "pos").agg(F.sum("v").alias("s")).toPandas().sort_values(["grp", "run", "pos"]))

@@ -67,3 +67,9 @@ def test_many_category_values_are_encoded(spark):
     got = st.encoded_students(cur).agg(F.count("*"), F.sum((F.col("lunch_code") == F.col("id")).cast("int")),
                                        F.min("race_code"), F.max("gender_code")).first()
     assert tuple(got) == (n, n, 1, 0)
+
+
+def test_sets_without_open_problems_are_not_read(spark):
+    x = F.when(F.col("grp") == 2, F.raise_error(F.lit("read")).cast("array<double>")).otherwise(F.col("x"))
+    points = _points(spark).union(_points(spark).withColumn("grp", F.lit(2))).withColumn("x", x)
+    assert km.cluster_sums(points, {(1, 0): {0: [0.0, 0.0]}})[1, 0][0].n == 40
