@@ -58,24 +58,21 @@ def descending_running_totals(df: DataFrame, group_cols: Sequence[str], order_co
 
 
 def gapless_index(df: DataFrame, order_cols: Sequence[str], block_of: Column,
-                  name: str = "row_index") -> DataFrame:
+                  name: str = "row_index", counts: DataFrame | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order_cols`` order without gaps or a global sort.
 
     ``block_of`` maps a row to a block key that increases with ``order_cols`` (for
     files: the path and a line-number range). Rows are counted per block, block
     offsets come from a window over the small block table, and rows are numbered
-    within their block.
+    within their block. ``counts`` gives the rows ``_n`` of every block ``_blk`` if they are
+    known; its other columns are added to the block's rows.
     """
     order_cols = list(order_cols)
     with_block = df.withColumn("_blk", block_of)
-    counts = with_block.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_blk",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
+    if counts is None:
+        counts = with_block.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn("_off", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
     within = Window.partitionBy("_blk").orderBy(*order_cols)
     return (
         with_block.join(offsets, "_blk", "inner")

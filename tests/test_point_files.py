@@ -130,3 +130,18 @@ def test_quick_look_agrees_with_every_check(spark, monkeypatch):
     monkeypatch.setattr(pt, "_surely_valid", lambda line, has_label: F.lit(False))
     assert [parsed(True), parsed(False)] == quick
     assert {r[2] for r in quick[0].values()} == {None, "blank", "too_few_fields", "empty_field", "non_numeric"}
+
+
+def test_lines_of_one_large_file_are_shared_out(spark):
+    n = 200_000
+    lines = spark.range(1, n + 1).select(F.lit("in/large.csv").alias("file_path"), F.col("id").alias("line_no"),
+                                         F.concat_ws(",", "id", F.lit("a")).alias("line"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would join small partitions again
+    try:
+        tasks = pt.classify_lines(lines).groupBy(F.spark_partition_id()).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("row_index") == F.col("line_no") - 1).alias("right")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(t.right for t in tasks) == n
+    assert max(t.n for t in tasks) < n
