@@ -107,14 +107,18 @@ class LloydResult:
     def runs_df(self, spark: SparkSession, group_col: str) -> DataFrame:
         """One row per problem: iterations, final_distance (last intra distance),
         n_clusters (surviving), converged."""
-        it = self.iteration_df(spark, group_col)
-        last = it.groupBy(group_col, "run").agg(F.max(F.struct("iteration", "intra_distance")).alias("l"))
-        sizes = spark.createDataFrame(
-            [(g, r, len(c), self.converged[(g, r)]) for (g, r), c in self.final.items()],
-            f"{group_col} long, run int, n_clusters int, converged boolean")
-        return last.join(sizes, [group_col, "run"]).select(
-            group_col, "run", F.col("l.iteration").alias("iterations"),
-            F.col("l.intra_distance").alias("final_distance"), "n_clusters", "converged")
+        far = self.final_distances()
+        rows = [(*key, self.iterations[key], far[key], len(c), self.converged[key]) for key, c in self.final.items() if key in far]
+        return spark.createDataFrame(
+            rows, f"{group_col} long, run int, iterations int, final_distance double, n_clusters int, converged boolean")
+
+    def final_distances(self) -> dict[Key, float]:
+        """The last intra distance of every problem."""
+        far: dict = {}
+        for g, run, iteration, _, n, summed, *_ in self.history:
+            if iteration == self.iterations[g, run]:
+                far[g, run] = far.get((g, run), 0.0) + summed / n
+        return far
 
     def centers_df(self, spark: SparkSession, group_col: str) -> DataFrame:
         """Final centroids as a model table: group, run, centers array<struct<cluster, center>>."""
@@ -274,6 +278,18 @@ def _cluster_sums(sums: Sequence[float], center: Sequence[float]) -> ClusterSums
                        max(squared - sum(s * s for s in shift) / n, 0.0))
 
 
+def _all_cluster_sums(sums, ids: Sequence[int], centers) -> dict[int, ClusterSums]:
+    """``_cluster_sums`` of the non-empty clusters of one problem; ``sums`` and ``centers`` are arrays."""
+    import numpy as np
+    sums = sums.reshape(len(ids), -1)
+    used = np.flatnonzero(sums[:, -1] > 0)
+    shift, (distance, squared, n) = sums[used, :-3], sums[used, -3:].T
+    means = centers[used] + shift / n[:, None]
+    deviation = np.maximum(squared - np.einsum("ij,ij->i", shift, shift) / n, 0.0)
+    values = zip(n.tolist(), distance.tolist(), squared.tolist(), means.tolist(), deviation.tolist())
+    return {ids[i]: ClusterSums(*v) for i, v in zip(used.tolist(), values)}
+
+
 def _step_stats_sql(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]],
                     group_col: str, x: str) -> dict:
     """One iteration with built-in expressions only: nearest centre by array lambdas,
@@ -299,6 +315,10 @@ def _step_stats_sql(points: DataFrame, centers: Mapping[Key, Mapping[int, list[f
 # Coordinates that a task works on at a time.
 BLOCK_CELLS = 1 << 20
 TASKS_PER_CORE = 2
+#: Points that a task keeps, about.
+TASK_POINTS = 1 << 20
+#: Sums of one problem are added up in pieces of this many numbers.
+PIECE = 1024
 
 
 def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group_col: str, x: str,
@@ -309,11 +329,12 @@ def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group
     sums; ``X`` is a block of points and ``w`` the column ``number``, or ones. Problems are shared by broadcast.
     Only points of sets that a problem uses are sent to Python.
     """
+    import numpy as np
     by_set: dict = {}
     for (group, run), problem in problems.items():
         by_set.setdefault(group if set_of is None else set_of[group], []).append(((group, run), problem))
     shared = points.sparkSession.sparkContext.broadcast(by_set)
-    block_cells = BLOCK_CELLS
+    block_cells, piece = BLOCK_CELLS, PIECE
 
     # Defined here so it travels to the Python workers by value, needing no import of this package there.
     def partial_sums(batches):
@@ -336,19 +357,55 @@ def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group
                         new = add(X[lo:lo + step], w[lo:lo + step], *problem)
                         totals[key] = totals[key] + new if key in totals else new
         if totals:
-            keys = list(totals)
+            pieces = [(*key, lo, sums[lo:lo + piece]) for key, sums in totals.items() for lo in range(0, len(sums), piece)]
+            g, r, lo, sums = zip(*pieces)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([g for g, _ in keys], pa.int64()), pa.array([r for _, r in keys], pa.int32()),
-                 pa.array([totals[k] for k in keys], pa.list_(pa.float64()))], ["grp", "run", "sums"])
+                [pa.array(g, pa.int64()), pa.array(r, pa.int32()), pa.array(lo, pa.int32()), pa.array(sums, pa.list_(pa.float64()))],
+                ["grp", "run", "lo", "sums"])
 
     try:
-        rows = points.where(F.col(group_col).isin(list(by_set))).select(F.col(group_col).cast("bigint"), x, (F.col(number) if number else F.lit(1.0)).cast("double").alias("_w"))
-        found = (rows.mapInArrow(partial_sums, "grp bigint, run int, sums array<double>")
-                 .select("grp", "run", F.posexplode("sums").alias("pos", "v"))
-                 .groupBy("grp", "run", "pos").agg(F.sum("v").alias("s")).toPandas().sort_values(["grp", "run", "pos"]))
+        open_sets = F.expr(f"`{group_col}` IN ({', '.join(str(int(s)) for s in by_set)})") if by_set else F.lit(False)
+        rows = points.where(open_sets).select(F.col(group_col).cast("bigint"), x, (F.col(number) if number else F.lit(1.0)).cast("double").alias("_w"))
+        total = F.aggregate(F.slice("s", 2, F.size("s")), F.element_at("s", 1), lambda a, b: F.zip_with(a, b, lambda p, q: p + q))
+        found = (rows.mapInArrow(partial_sums, "grp bigint, run int, lo int, sums array<double>")
+                 .groupBy("grp", "run", "lo").agg(F.collect_list("sums").alias("s")).select("grp", "run", "lo", total.alias("s")).toArrow())
     finally:
         shared.unpersist()
-    return {(int(g), int(r)): part["s"].to_numpy() for (g, r), part in found.groupby(["grp", "run"], sort=False)}
+    pieces: dict = {}
+    for chunk in found.to_batches():
+        g, r, lo = (chunk.column(i).to_pylist() for i in range(3))
+        ends = chunk.column(3).value_lengths().to_numpy(zero_copy_only=False).cumsum()
+        values = chunk.column(3).flatten().to_numpy(zero_copy_only=False)
+        for *key, at, sums in zip(g, r, lo, np.split(values, ends[:-1])):
+            pieces.setdefault(tuple(key), {})[at] = sums
+    return {key: np.concatenate([part[at] for at in sorted(part)]) for key, part in pieces.items()}
+
+
+def share_out(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]], group_col: str,
+              set_of: Mapping[int, int] | None = None) -> DataFrame:
+    """The points that problems use, in tasks of about equal work, each set's in as few tasks as that allows.
+
+    A set's work is its number of points times the coordinates of all centroids they are compared with. The sets
+    are laid end to end by their work and cut into tasks, so a small set is whole in one task, where each
+    of its problems is added up once, and a large or busy one is shared by many.
+    """
+    spark = points.sparkSession
+    compared: dict = {}
+    for (group, _), cs in centers.items():
+        s = group if set_of is None else set_of[group]
+        compared[s] = compared.get(s, 1) + sum(map(len, cs.values()))
+    sizes = {s: n for s, n in points.groupBy(group_col).count().collect() if s in compared}
+    total = sum(n * compared[s] for s, n in sizes.items())
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, -(-sum(sizes.values()) // TASK_POINTS))
+    places, start = [], 0.0
+    for s in sorted(sizes):
+        length = tasks * sizes[s] * compared[s] / total
+        places.append((int(s), start, length))
+        start += length
+    place = spark.createDataFrame(places, "_set long, _start double, _length double")
+    task = F.least(F.floor(F.col("_start") + F.rand(0) * F.col("_length")), F.lit(tasks - 1)).cast("int")
+    return (points.join(F.broadcast(place), F.col(group_col) == F.col("_set")).withColumn("_task", task)
+            .repartitionById(tasks, "_task").select(*points.columns).sortWithinPartitions(group_col))
 
 
 def spread(points: DataFrame, group_col: str) -> DataFrame:
@@ -399,9 +456,7 @@ def cluster_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[floa
     for batch in model_batches(centers):
         problems = {key: (np.array([cs[c] for c in sorted(cs)], dtype=float),) for key, cs in batch.items()}
         for key, sums in added(points, problems, add, group_col, x, set_of, weight).items():
-            ids = sorted(batch[key])
-            found = {c: _cluster_sums(row.tolist(), batch[key][c]) for c, row in zip(ids, sums.reshape(len(ids), -1))}
-            out[key] = {c: s for c, s in found.items() if s}
+            out[key] = _all_cluster_sums(sums, sorted(batch[key]), problems[key][-1])
     return out
 
 
@@ -424,9 +479,7 @@ def labelled_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[flo
     for batch in model_batches(centers):
         problems = {key: (np.array(sorted(cs)), np.array([cs[c] for c in sorted(cs)], dtype=float)) for key, cs in batch.items()}
         for key, sums in added(points, problems, add, group_col, x, None, label).items():
-            ids = sorted(batch[key])
-            found = {c: _cluster_sums(row.tolist(), batch[key][c]) for c, row in zip(ids, sums.reshape(len(ids), -1))}
-            out[key] = {c: s for c, s in found.items() if s}
+            out[key] = _all_cluster_sums(sums, sorted(batch[key]), problems[key][-1])
     return out
 
 
@@ -539,7 +592,8 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
           max_iter: Mapping[int, int] | int, group_col: str = "grp", x: str = "x",
           tol: float = 1e-9, state_dir: str | None = None,
           stop_after_steps: int | None = None, engine: str = "vectorized",
-          set_of: Mapping[int, int] | None = None, weight: str | None = None) -> LloydResult:
+          set_of: Mapping[int, int] | None = None, weight: str | None = None,
+          every_iteration: bool = True) -> LloydResult:
     """Run Lloyd iterations for every problem in ``init`` (``(group, run) -> {cluster: center}``).
 
     ``points`` holds ``group_col`` and the coordinate column ``x``; every run of a
@@ -549,7 +603,8 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
     resumes from them. ``stop_after_steps`` ends the call early, as an interrupted job
     would; the result is then partial. ``engine`` is "vectorized" (numpy per task,
     partial sums combined by Spark) or "sql" (built-in expressions only, for points that
-    aren't shared or weighted); both give the same assignments.
+    aren't shared or weighted); both give the same assignments. Without ``every_iteration`` the
+    history holds each problem's last iteration only.
     """
     if engine == "sql" and (set_of or weight):
         raise ValueError("the sql engine takes neither shared nor weighted points")
@@ -564,7 +619,7 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
     if state_dir:
         _claim_state(points, active, caps, tol, state_dir)
         active, step = _load_state(spark, state_dir, result, active)
-    used = spread(points.select(group_col, x, *[weight] * bool(weight)), group_col).persist()
+    used = share_out(points.select(group_col, x, *[weight] * bool(weight)), active, group_col, set_of).persist()
     unsaved: dict = {}
 
     def save() -> None:
@@ -595,7 +650,8 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
                 finished = converged or it >= caps[key[0]] or not new
                 rows = [(key[0], key[1], it, c, int(round(v.n)), float(v.distance), float(v.squared), finished, converged)
                         for c, v in sorted(found.items())]
-                result.history.extend(rows)
+                if every_iteration or finished:
+                    result.history.extend(rows)
                 if state_dir:
                     unsaved.setdefault(key, []).append((rows, new))
                 if finished:

@@ -119,14 +119,14 @@ def compare_initialisations(spark: SparkSession, base_dir: str) -> DataFrame:
     group = {(request, kind): i for i, (request, kind) in enumerate((r, kind) for r in rows for kind in starts)}
     result = km.lloyd(points, {(group[request, kind], run): c for kind, init in starts.items() for (request, run), c in init.items()},
                       {g: rows[request]["max_iter"] for (request, _), g in group.items()}, group_col="set_id",
-                      set_of={g: rows[request]["set_id"] for (request, _), g in group.items()})
-    distance: dict = {}
-    for g, run, iteration, _, n, summed, *_ in result.history:
-        if iteration == result.iterations[g, run]:
-            distance[g, run] = distance.get((g, run), 0.0) + summed / n
+                      set_of={g: rows[request]["set_id"] for (request, _), g in group.items()}, every_iteration=False)
+    distance = result.final_distances()
+    runs_of: dict = {}
+    for key in result.final:
+        runs_of.setdefault(key[0], []).append(key)
     out = []
     for (request, kind), g in group.items():
-        runs = [key for key in result.final if key[0] == g]
+        runs = runs_of.get(g)
         if runs:
             far = [distance[key] for key in runs]
             out.append((request, kind, len(runs), min(far), fmean(far), fmean(result.iterations[key] for key in runs),

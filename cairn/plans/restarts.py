@@ -75,7 +75,7 @@ def _run(points: DataFrame, req: DataFrame, state_dir: str | None = None) -> tup
     rows = req.select("request_id", "set_id", "max_iter").collect()
     sets = {r["request_id"]: r["set_id"] for r in rows}
     return km.lloyd(points, init, {r["request_id"]: r["max_iter"] for r in rows}, group_col="set_id",
-                    state_dir=state_dir, set_of=sets), init, sets
+                    state_dir=state_dir, set_of=sets, every_iteration=False), init, sets
 
 
 def restart_runs(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> km.LloydResult:

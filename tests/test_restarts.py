@@ -4,7 +4,9 @@ import statistics
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cairn.operators import kmeans as km
 from cairn.plans import clustering as cl
 from cairn.plans import restarts as rs
 from tests import brute_kmeans as bk
@@ -159,3 +161,17 @@ def test_library_kmeans_laws(spark, small_dir):
         assert -1e-9 <= r.wssse <= r.tss * (1 + 1e-12)
         if r.k == 1:
             assert r.wssse == pytest.approx(r.tss, rel=1e-9)
+
+
+def test_small_sets_stay_whole_and_busy_ones_are_shared(spark):
+    points = spark.range(4400).select(F.when(F.col("id") < 4000, 0).otherwise(F.col("id") % 40 + 1).cast("bigint").alias("grp"),
+                                      F.array(F.col("id").cast("double")).alias("x"))
+    starts = {(0, run): {0: [0.0], 1: [9.0]} for run in range(50)} | {(g, 0): {0: [0.0]} for g in range(1, 41)}
+    tasks = {r.grp: (r.n, r.tasks) for r in km.share_out(points, starts, "grp").withColumn("task", F.spark_partition_id()).groupBy("grp").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("task").alias("tasks")).collect()}
+    assert tasks[0][0] == 4000 and tasks[0][1] >= spark.sparkContext.defaultParallelism
+    assert all(n == 10 and shares <= 2 for g, (n, shares) in tasks.items() if g)
+    whole = km.lloyd(points, starts, 5)
+    last = km.lloyd(points, starts, 5, every_iteration=False)
+    assert len(last.history) < len(whole.history)
+    assert last.final_distances() == pytest.approx(whole.final_distances())
