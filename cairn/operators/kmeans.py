@@ -21,6 +21,10 @@ to the centroids in force when it starts. Convergence is tested from iteration 2
 no centroid present before and after the update moved more than ``tol`` in any
 coordinate.
 
+Restarts of which only the end is wanted need not wait for each other: ``settle`` keeps them in
+tables and runs each to its end beside the points of its set (only sets too large for one task
+take the loop above), so the driver's work does not grow with their number.
+
 Optionally the iterations are appended to a state table under a shared folder, several at a
 time, and a new call with the same folder resumes from the last ones kept there with
 identical results.
@@ -40,7 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.functions.vectors import TIE_RTOL, nearest_center
-from cairn.session import MODEL_BROADCAST_LIMIT_BYTES
+from cairn.session import MODEL_BROADCAST_LIMIT_BYTES, written
 
 Key = tuple[int, int]
 
@@ -319,6 +323,12 @@ TASKS_PER_CORE = 2
 TASK_POINTS = 1 << 20
 #: Sums of one problem are added up in pieces of this many numbers.
 PIECE = 1024
+#: Coordinates of a set that fit one task.
+SET_CELLS = 1 << 22
+#: Coordinates that a task's problems compare in one iteration, about.
+TASK_WORK = 1 << 25
+#: Differences of coordinates that stay in a processor's cache.
+CACHED_CELLS = 1 << 17
 
 
 def added(points: DataFrame, problems: Mapping[Key, tuple], add: Callable, group_col: str, x: str,
@@ -431,14 +441,9 @@ def _nearest(tie_rtol: float) -> Callable:
     return nearest
 
 
-def cluster_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]], group_col: str = "grp", x: str = "x",
-                 set_of: Mapping[int, int] | None = None, weight: str | None = None) -> dict[Key, dict[int, ClusterSums]]:
-    """Assign every point to its nearest centre, for all problems in one pass, and add up each
-    non-empty cluster. ``set_of`` names the value of ``group_col`` that a problem's group uses;
-    ``weight`` a column that says how many points a row stands for."""
-    import numpy as np
-    tie_rtol = TIE_RTOL
-
+def _adding(tie_rtol: float) -> Callable:
+    """A function that assigns weighted points to their nearest centre and adds them up by centre:
+    coordinates less the centre, distance, squared distance and count."""
     def add(X, w, C):
         import numpy as np
         away = X.T[None] - C[:, :, None]
@@ -451,6 +456,16 @@ def cluster_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[floa
             w = w - member  # of equally near centres the first has it
             out += [shift @ member, values @ member]
         return np.concatenate(out)
+    return add
+
+
+def cluster_sums(points: DataFrame, centers: Mapping[Key, Mapping[int, list[float]]], group_col: str = "grp", x: str = "x",
+                 set_of: Mapping[int, int] | None = None, weight: str | None = None) -> dict[Key, dict[int, ClusterSums]]:
+    """Assign every point to its nearest centre, for all problems in one pass, and add up each
+    non-empty cluster. ``set_of`` names the value of ``group_col`` that a problem's group uses;
+    ``weight`` a column that says how many points a row stands for."""
+    import numpy as np
+    add = _adding(TIE_RTOL)
 
     out: dict = {}
     for batch in model_batches(centers):
@@ -669,6 +684,82 @@ def lloyd(points: DataFrame, init: Mapping[Key, Mapping[int, list[float]]],
     return result
 
 
+def settle(points: DataFrame, starts: DataFrame, set_col: str = "set_id", group_col: str = "request_id",
+           tol: float = 1e-9) -> DataFrame:
+    """Run Lloyd iterations to the end for every problem of ``starts``, as ``lloyd`` does.
+
+    ``points``: set, x. ``starts``: set, group, run, cluster, x, max_iter. Returns one row per problem: set, group, run,
+    iterations, final_distance, n_clusters (surviving) and centers, the final ones by cluster.
+
+    A problem runs in one task beside the points of its set, and a set with much work is sent to several tasks
+    with a part of its problems each. Problems on sets of more than ``SET_CELLS`` coordinates advance together in ``lloyd``.
+    """
+    by = [set_col, group_col, "run"]
+    starts = written(starts.groupBy(*by).agg(
+        F.max("max_iter").cast("int").alias("max_iter"),
+        F.array_sort(F.collect_list(F.struct("cluster", F.col("x").alias("center")))).alias("centers")), "starts")
+    width = F.size(F.col("centers")[0]["center"])
+    work = starts.groupBy(set_col).agg(F.max(width).alias("_width"), F.sum(width.cast("double") * F.size("centers")).alias("_compared"))
+    sets = written(points.groupBy(set_col).agg(F.count(F.lit(1)).alias("_n")).join(work, set_col).select(
+        set_col, (F.col("_n") * F.col("_width") > SET_CELLS).alias("_large"),
+        F.ceil(F.col("_n") * F.col("_compared") / TASK_WORK).cast("int").alias("_parts")), "set-work")
+
+    small = sets.where("NOT _large")
+    part = F.pmod(F.xxhash64(group_col, "run"), F.col("_parts")).cast("int").alias("_part")
+    problems = starts.join(small, set_col).select(F.col(set_col).alias("_set"), part, F.col(group_col).alias("grp"), "run", "max_iter", "centers")
+    copies = small.select(set_col, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    beside = points.select(set_col, "x").join(copies, set_col).select(F.col(set_col).alias("_set"), "_part", "x")
+    found = beside.groupBy("_set", "_part").cogroup(problems.groupBy("_set", "_part")).applyInArrow(
+        _to_the_end(tol), "_set bigint, grp bigint, run int, iterations int, final_distance double, n_clusters int, "
+                          "centers array<struct<cluster: int, center: array<double>>>")
+    found = found.select(F.col("_set").alias(set_col), F.col("grp").alias(group_col), *found.columns[2:])
+
+    large = sets.where("_large").select(set_col)
+    if large.isEmpty():
+        return found
+    rows = starts.join(large, set_col, "left_semi").collect()
+    set_of = {r[group_col]: r[set_col] for r in rows}
+    result = lloyd(points.join(large, set_col, "left_semi"), {(r[group_col], r["run"]): dict(r["centers"]) for r in rows},
+                   {r[group_col]: r["max_iter"] for r in rows}, group_col=set_col, tol=tol, set_of=set_of, every_iteration=False)
+    spark = points.sparkSession
+    ends = result.runs_df(spark, group_col).join(result.centers_df(spark, group_col), [group_col, "run"])
+    return found.unionByName(ends.join(starts.select(*by), [group_col, "run"]).select(*found.columns))
+
+
+def _to_the_end(tol: float) -> Callable:
+    """A function from the points of a set and some problems on them to the problems' last iterations."""
+    add, block_cells = _adding(TIE_RTOL), CACHED_CELLS
+
+    def run_all(points, problems):
+        import numpy as np
+        import pyarrow as pa
+        out = []
+        if len(problems) and len(points):
+            X = points["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
+            X = np.asfortranarray(X[np.lexsort(X.T)])  # in one order, whatever the order of arrival, sums are the same to the last bit
+            w = np.ones(len(X))
+        for problem in problems.to_pylist() if len(points) else ():
+            ids = np.array([c["cluster"] for c in problem["centers"]])
+            C = np.array([c["center"] for c in problem["centers"]], dtype=float)
+            step = max(1, block_cells // C.size)
+            if problem["max_iter"] < 1:
+                raise ValueError(f"max_iter must be at least 1 (group {problem['grp']})")
+            for iteration in range(1, problem["max_iter"] + 1):
+                sums = sum(add(X[lo:lo + step], w[lo:lo + step], C) for lo in range(0, len(X), step)).reshape(len(C), -1)
+                used = sums[:, -1] > 0
+                sums, ids, old = sums[used], ids[used], C[used]
+                C = old + sums[:, :-3] / sums[:, -1:]
+                if iteration > 1 and not (np.abs(C - old) > tol).any():
+                    break
+            out.append({"_set": problem["_set"], "grp": problem["grp"], "run": problem["run"], "iterations": iteration,
+                        "final_distance": float((sums[:, -3] / sums[:, -1]).sum()), "n_clusters": len(ids),
+                        "centers": [{"cluster": c, "center": center} for c, center in zip(ids.tolist(), C.tolist())]})
+        return pa.Table.from_pylist(out, pa.schema([
+            ("_set", pa.int64()), ("grp", pa.int64()), ("run", pa.int32()), ("iterations", pa.int32()), ("final_distance", pa.float64()),
+            ("n_clusters", pa.int32()), ("centers", pa.list_(pa.struct([("cluster", pa.int32()), ("center", pa.list_(pa.float64()))])))]))
+    return run_all
+
+
 def coordinate_means(df: DataFrame, keys: list[str], x: str = "x") -> DataFrame:
     """Per key and coordinate position: the mean (sum / count) and the row count n.
 

@@ -3,8 +3,9 @@
 Requests with ``init_mode = 'sample'`` ask for ``runs`` independent restarts. Run r
 draws k distinct usable points: those with the smallest keyed uniform of
 (seed, r, point_id), so the draw is uniform without replacement and depends on
-nothing but those values. All runs of all requests then advance together in the
-keyed Lloyd loop, one Spark job per iteration; finished runs drop out.
+nothing but those values. Each run then goes to its end beside the points of its set. Where
+progress is to be kept in a folder, all runs advance together in the keyed Lloyd loop instead,
+one Spark job per iteration; finished runs drop out.
 """
 
 from __future__ import annotations
@@ -78,9 +79,11 @@ def _run(points: DataFrame, req: DataFrame, state_dir: str | None = None) -> tup
                     state_dir=state_dir, set_of=sets, every_iteration=False), init, sets
 
 
-def restart_runs(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> km.LloydResult:
-    points = cl.requested_points(spark, base_dir, "sample")
-    return _run(points, cl.requests(spark, base_dir, "sample"), state_dir)[0]
+def restart_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The end of every run of the sampling requests, final centroids included (see ``settle``)."""
+    points, req = cl.requested_points(spark, base_dir, "sample"), cl.requests(spark, base_dir, "sample")
+    starts = sampled_centroids(points, req, set_col="set_id").join(req.select("request_id", "set_id", "max_iter"), "request_id")
+    return km.settle(points, starts)
 
 
 # --------------------------------------------------------------------------- jobs
@@ -91,11 +94,16 @@ def sample_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kmeans_restart_runs(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Per sampling request and run: iterations, final intra-cluster distance, surviving clusters."""
-    result = restart_runs(spark, base_dir, state_dir)
-    return result.runs_df(spark, "request_id").select(
-        "request_id", "run", F.col("iterations").cast("int"), "final_distance",
-        F.col("n_clusters").cast("int"))
+    """Per sampling request and run: iterations, final intra-cluster distance, surviving clusters.
+
+    With ``state_dir`` progress is kept there, and a later call with the same folder goes on from it.
+    """
+    if state_dir:
+        points, req = cl.requested_points(spark, base_dir, "sample"), cl.requests(spark, base_dir, "sample")
+        runs = _run(points, req, state_dir)[0].runs_df(spark, "request_id")
+    else:
+        runs = written(restart_runs(spark, base_dir).drop("centers"), "restart-ends")
+    return runs.select("request_id", "run", "iterations", "final_distance", "n_clusters")
 
 
 def kmeans_best_restart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,13 +112,11 @@ def kmeans_best_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     The best run has the lowest final distance; of runs within a relative 1e-9 of it, the
     lowest number counts.
     """
-    result = restart_runs(spark, base_dir)
-    runs = result.runs_df(spark, "request_id").select(
-        "request_id", F.col("run").cast("int"), F.col("iterations").cast("int"), "final_distance")
+    runs = written(restart_runs(spark, base_dir), "restart-ends")
     lowest = F.min("final_distance").over(Window.partitionBy("request_id"))
     tied = runs.withColumn("_lowest", lowest).where(F.col("final_distance") <= F.col("_lowest") * (1 + 1e-9))
     best = tied.groupBy("request_id").agg(F.min(F.struct("run", "iterations", "final_distance")).alias("_b"))
-    centers = result.centers_df(spark, "request_id").select("request_id", "run", F.explode("centers").alias("_c"))
+    centers = runs.select("request_id", "run", F.explode("centers").alias("_c"))
     return written(best.select("request_id", "_b.*").join(centers, ["request_id", "run"]).select(
         "request_id", "run", "iterations", "final_distance", F.col("_c.cluster").alias("cluster"),
         F.col("_c.center").alias("centroid")), "best-restarts")
@@ -133,7 +139,7 @@ def kmeans_restart_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The results of single runs are kept as a table below the session's checkpoint folder.
     """
-    runs = written(kmeans_restart_runs(spark, base_dir), "restart-runs")
+    runs = kmeans_restart_runs(spark, base_dir)
     return run_statistics(runs, "request_id", ["final_distance", "iterations"]).select(
         "request_id", "measure", "n", "mean", "std", "min", "max", "median")
 

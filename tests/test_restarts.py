@@ -175,3 +175,36 @@ def test_small_sets_stay_whole_and_busy_ones_are_shared(spark):
     last = km.lloyd(points, starts, 5, every_iteration=False)
     assert len(last.history) < len(whole.history)
     assert last.final_distances() == pytest.approx(whole.final_distances())
+
+
+def _no_loop(*args, **kwargs):
+    raise AssertionError("runs on small sets must not be led by the driver")
+
+
+def test_runs_on_small_sets_end_without_the_driver(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(km, "lloyd", _no_loop)
+    assert rs.kmeans_restart_statistics(spark, small_dir).count() > 0
+
+
+def test_settled_runs_equal_the_shared_loop(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(s, [float(v) for v in rng.normal(size=2)]) for s, n in ((7, 60), (8, 300)) for _ in range(n)]
+    points = spark.createDataFrame(rows, "set_id long, x array<double>")
+    # Group 3 has a centroid far from all points, which vanishes; groups 1 and 2 share a set.
+    set_of, caps = {1: 7, 2: 7, 3: 8}, {1: 1, 2: 30, 3: 30}
+    init = {(g, run): {c: [float(v) for v in rng.normal(size=2)] for c in range(3)} | ({3: [1e3, 1e3]} if g == 3 else {})
+            for g in set_of for run in range(4)}
+    starts = spark.createDataFrame([(set_of[g], g, run, c, x, caps[g]) for (g, run), cs in init.items() for c, x in cs.items()],
+                                   "set_id long, request_id long, run int, cluster int, x array<double>, max_iter int")
+    expected = km.lloyd(points, init, caps, group_col="set_id", set_of=set_of)
+    far = expected.final_distances()
+    # All sets in one task each; the larger one in the loop; problems of a set in several tasks.
+    for cells, work in ((1 << 22, 1 << 25), (200, 1 << 25), (1 << 22, 500)):
+        monkeypatch.setattr(km, "SET_CELLS", cells)
+        monkeypatch.setattr(km, "TASK_WORK", work)
+        got = {(r.request_id, r.run): r for r in km.settle(points, starts).collect()}
+        assert got.keys() == init.keys()
+        for key, r in got.items():
+            assert (r.set_id, r.iterations, r.n_clusters) == (set_of[key[0]], expected.iterations[key], len(expected.final[key]))
+            assert r.final_distance == pytest.approx(far[key], rel=1e-12)
+            assert {c.cluster: c.center for c in r.centers} == {c: pytest.approx(x) for c, x in expected.final[key].items()}
