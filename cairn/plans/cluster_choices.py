@@ -6,8 +6,6 @@ Every job runs all of its clusterings together: each iteration reads the points
 
 from __future__ import annotations
 
-from statistics import fmean
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,25 +109,12 @@ def compare_initialisations(spark: SparkSession, base_dir: str) -> DataFrame:
     iterations and surviving clusters, per request."""
     points = cl.requested_points(spark, base_dir, "sample")
     req = cl.requests(spark, base_dir, "sample").join(read_table(spark, base_dir, "point_sets").select("set_id", "dims"), "set_id")
-    rows = {r["request_id"]: r for r in req.collect()}
-    sampled = _collect_init(sampled_centroids(points, req, set_col="set_id"))
-    enough = {request for request, _ in sampled}
-    starts = {"sample": sampled, "uniform": {key: c for key, c in _collect_init(uniform_starts(req)).items() if key[0] in enough}}
-    # A group is one request with one kind of start.
-    group = {(request, kind): i for i, (request, kind) in enumerate((r, kind) for r in rows for kind in starts)}
-    result = km.lloyd(points, {(group[request, kind], run): c for kind, init in starts.items() for (request, run), c in init.items()},
-                      {g: rows[request]["max_iter"] for (request, _), g in group.items()}, group_col="set_id",
-                      set_of={g: rows[request]["set_id"] for (request, _), g in group.items()}, every_iteration=False)
-    distance = result.final_distances()
-    runs_of: dict = {}
-    for key in result.final:
-        runs_of.setdefault(key[0], []).append(key)
-    out = []
-    for (request, kind), g in group.items():
-        runs = runs_of.get(g)
-        if runs:
-            far = [distance[key] for key in runs]
-            out.append((request, kind, len(runs), min(far), fmean(far), fmean(result.iterations[key] for key in runs),
-                        fmean(len(result.final[key]) for key in runs)))
-    return spark.createDataFrame(out, "request_id bigint, init string, n bigint, min_distance double, mean_distance double, "
-                                      "mean_iterations double, mean_clusters double")
+    sampled = written(sampled_centroids(points, req, set_col="set_id").drop("point_id"), "sampled-starts")
+    uniform = uniform_starts(req).join(sampled.select("request_id").distinct(), "request_id", "left_semi")
+    # Both kinds run together: even runs start from sampled points, odd ones from random positions.
+    starts = sampled.withColumn("run", F.col("run") * 2).unionByName(uniform.withColumn("run", F.col("run") * 2 + 1))
+    ends = km.settle(points, starts.join(req.select("request_id", "set_id", "max_iter"), "request_id"))
+    init = F.when(F.col("run") % 2 == 0, "sample").otherwise("uniform").alias("init")
+    return written(ends.groupBy("request_id", init).agg(
+        F.count(F.lit(1)).alias("n"), F.min("final_distance").alias("min_distance"), F.avg("final_distance").alias("mean_distance"),
+        F.avg("iterations").alias("mean_iterations"), F.avg("n_clusters").alias("mean_clusters")), "compared-starts")

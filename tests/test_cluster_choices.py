@@ -158,3 +158,11 @@ def test_recover_generated_clusters(spark, few_specs):
         if k == 1:
             f = dim * (n - 1)
             assert r.purity == 1 and abs(r.wssse / (f * stddev**2) - 1) <= 5 * math.sqrt(2 / f)
+
+
+def test_compared_restarts_end_without_the_driver(spark, small_dir, monkeypatch):
+    def no_loop(*args, **kwargs):
+        raise AssertionError("runs on small sets must not be led by the driver")
+
+    monkeypatch.setattr(km, "lloyd", no_loop)
+    assert {r.init for r in plan.compare_initialisations(spark, small_dir).collect()} == {"sample", "uniform"}
