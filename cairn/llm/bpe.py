@@ -12,10 +12,10 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +25,16 @@ from cairn.llm.tokenizer_files import PIECE, PLAIN_WORD, cuts_at_space, load_spe
 from cairn.llm.words import byte_slices, forget_words
 
 #: Text worked on at a time.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 22
 #: Remembered pieces and token pairs in one Python worker before the memory starts afresh.
 MEMO_PIECES = 200_000
 MEMO_PAIRS = 500_000
+#: Ids decoded at a time.
+DECODED_IDS = 1 << 20
 #: Token ids have fewer bits than this.
 ID_BITS = 31
+#: Size of a packed token id.
+ID_BYTES = 4
 #: Stands for the token before a word's first one.
 WORD_START = -1
 
@@ -53,6 +57,13 @@ def _token_bytes(path: str) -> dict[int, bytes]:
             | {i: t.encode() for t, i in added.items()})
 
 
+@lru_cache(maxsize=2)
+def _token_array(path: str) -> pa.Array:
+    """The bytes of the tokens, each at the place of its id."""
+    token = _token_bytes(path)
+    return pa.array([token.get(i) for i in range(max(token) + 1)], pa.binary())
+
+
 def decoded(path: str, ids: list[int]) -> str:
     return b"".join(map(_token_bytes(path).__getitem__, ids)).decode("utf-8", "replace")
 
@@ -68,6 +79,7 @@ class TrieEncoder:
         self.vocab: dict[str, int] = spec["model"]["vocab"]
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.rank = {(a, b): i for i, (a, b) in enumerate(merges)}
+        self.formed = self._forming_merges()
         self.longest = max(map(len, self.vocab))
         self.tokens = {i: token for token, i in self.vocab.items()} | {WORD_START: ""}
         self.split_word = ByteLevel(add_prefix_space=False).pre_tokenize_str
@@ -75,7 +87,8 @@ class TrieEncoder:
         self.added_pattern = re.compile("(" + "|".join(
             map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.pairs: dict[int, bool] = {}  # by both ids in one number
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.packed = {i: np.int32(i).tobytes() for i in chain(self.vocab.values(), self.added.values())}
         self.written = {b: c for c, b in _byte_characters().items()}
         load_spec.cache_clear()  # all that encoding needs is held above
 
@@ -89,70 +102,124 @@ class TrieEncoder:
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols
 
+    def _forming_merges(self) -> dict[str, tuple[int, str, str]]:
+        """The merge that forms each token: its place and both parts. Empty if a token is formed by
+        several merges, or by one that comes before those of its parts."""
+        formed: dict[str, tuple[int, str, str]] = {}
+        for (a, b), i in self.rank.items():
+            if a + b in formed or any(len(part) > 1 and part not in formed for part in (a, b)):
+                return {}
+            formed[a + b] = i, a, b
+        return formed
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether no merge across the border of two tokens comes before those that form them.
+
+        From the last merge back to the first, the parts at the border are what a merge across it would find.
+        Of equal merges the one further left comes first.
+        """
+        formed, rank, single = self.formed, self.rank, (-1, "", "")
+        until = len(rank)
+        while True:
+            if rank.get((left, right), until) < until:
+                return False
+            (i, _, end), (j, start, _) = formed.get(left, single), formed.get(right, single)
+            if i == j == -1:
+                return True
+            if i > j:
+                until, left = i, end
+            else:
+                until, right = j + 1, start
+
     def _adjacent(self, left: int, right: int) -> bool:
         """Whether the two tokens can stand side by side in an encoding; ``left`` is ``WORD_START``
         where ``right`` begins a word."""
         if len(self.pairs) > MEMO_PAIRS:
             self.pairs.clear()
-        whole = [token for token in (self.tokens[left], self.tokens[right]) if token]
-        known = self.pairs[left << ID_BITS | right] = self._merged(list("".join(whole))) == whole
+        if self.formed and left != WORD_START:
+            alone = self.pairs.get(WORD_START << ID_BITS | right)
+            if alone is None:
+                alone = self._adjacent(WORD_START, right)
+            known = alone and self._stay_apart(self.tokens[left], self.tokens[right])
+        else:
+            whole = [token for token in (self.tokens[left], self.tokens[right]) if token]
+            known = self._merged(list("".join(whole))) == whole
+        self.pairs[left << ID_BITS | right] = known
         return known
 
-    def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
-        """Ids of each word, written in the file's characters for bytes.
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Packed ids of each word, written in the file's characters for bytes.
 
         In sorted order each word follows its trie path's siblings, so the path to the
         common node is kept and only the nodes below it are new.
         """
         out, path, last, size = {}, "", [WORD_START], [0]  # the last token of each prefix, and its length
-        vocab, longest, known = self.vocab, self.longest, self.pairs
+        find, longest, known, adjacent, packed = self.vocab.get, self.longest, self.pairs.get, self._adjacent, self.packed
         for word in sorted(words):
-            shared = len(commonprefix((path, word)))
+            shared = 0
+            for a, b in zip(path, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1:], size[shared + 1:]
+            grown = size[-1]
             for end in range(shared + 1, len(word) + 1):
-                longer = size[-1] + 1  # most often the last token grows, so try that first
-                for start in chain((end - longer,), range(end - 1, max(0, end - longest) - 1, -1)):
-                    token = vocab.get(word[start:end])
-                    if token is not None:
-                        fits = known.get(last[start] << ID_BITS | token)
-                        if fits or fits is None and self._adjacent(last[start], token):
-                            last.append(token)
-                            size.append(end - start)
-                            break
-                else:
-                    raise ValueError(f"no token ends {word[:end]!r}")
+                grown += 1  # most often the last token grows, so try that first
+                start = end - grown
+                token = find(word[start:end])
+                if token is not None:
+                    fits = known(last[start] << ID_BITS | token)
+                    if fits is None:
+                        fits = adjacent(last[start], token)
+                if token is None or not fits:
+                    for start in range(end - 1, max(0, end - longest) - 1, -1):
+                        token = find(word[start:end])
+                        if token is not None:
+                            fits = known(last[start] << ID_BITS | token)
+                            if fits or fits is None and adjacent(last[start], token):
+                                break
+                    else:
+                        raise ValueError(f"no token ends {word[:end]!r}")
+                    grown = end - start
+                last.append(token)
+                size.append(grown)
             path, end, ids = word, len(word), []
             while end:
-                ids.append(last[end])
+                ids.append(packed[last[end]])
                 end -= size[end]
-            out[word] = tuple(reversed(ids))
+            ids.reverse()
+            out[word] = b"".join(ids)
         return out
 
     def _learn(self, new: set[str]) -> None:
         """Work out the ids of pieces not met before."""
-        parts = {}
+        plain, parts, space = {}, {}, self.written[0x20]
         for piece in new:
             if PLAIN_WORD.fullmatch(piece):
-                parts[piece] = [[piece.encode().decode("latin-1").translate(self.written)]]
+                plain[piece] = (piece.replace(" ", space) if piece.isascii()
+                                else piece.encode().decode("latin-1").translate(self.written))
                 continue
             sections = self.added_pattern.split(piece) if self.added_pattern else [piece]
             parts[piece] = [s if s in self.added else [w for w, _ in self.split_word(s)]
                             for s in sections if s]
-        ids = self.encode_words({w for p in parts.values() for s in p if isinstance(s, list) for w in s})
+        ids = self.encode_words({*plain.values(), *(w for p in parts.values() for s in p if isinstance(s, list) for w in s)})
+        self.pieces.update(zip(plain, map(ids.__getitem__, plain.values())))
         for piece, sections in parts.items():
-            self.pieces[piece] = tuple(chain.from_iterable(
-                chain.from_iterable(map(ids.__getitem__, s)) if isinstance(s, list) else (self.added[s],)
-                for s in sections))
+            self.pieces[piece] = b"".join(
+                b"".join(map(ids.__getitem__, s)) if isinstance(s, list) else self.packed[self.added[s]] for s in sections)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode_packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers, one after the other."""
         if len(self.pieces) > MEMO_PIECES:
             self.pieces.clear()
         cut = [PIECE.findall(text) for text in texts]
         new = set().union(*cut) - self.pieces.keys()
         if new:
             self._learn(new)
-        return [list(chain.from_iterable(map(self.pieces.__getitem__, p))) for p in cut]
+        return [b"".join(map(self.pieces.__getitem__, p)) for p in cut]
 
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.encode_packed(texts)]
 
     def decode(self, ids: list[int]) -> str:
         return decoded(self.path, ids)
@@ -183,9 +250,9 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, text_column: str = "
         encoder = _encoder(tokenizer_path)
         for batch in batches:
             for part in byte_slices(batch, "_text", SLICE_BYTES):
-                ids = encoder.encode([t or "" for t in part.column("_text").to_pylist()])
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
+                ids = encoder.encode_packed([t or "" for t in part.column("_text").to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32) // np.int32(ID_BYTES)
+                flat = np.frombuffer(b"".join(ids), np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("_row"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
                     ["_row", "_ids"])
@@ -201,8 +268,26 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str, ids_column: str = "to
 
     Bytes that are not UTF-8, as in a list cut inside a character, become U+FFFD.
     """
-    @F.pandas_udf("string")
-    def text_of(ids):
-        return ids.map(lambda x: None if x is None else decoded(tokenizer_path, x.tolist()))
+    @F.arrow_udf("string")
+    def text_of(ids: pa.Array) -> pa.Array:
+        return pa.array(_decoded_lists(tokenizer_path, ids), pa.string())
 
     return encoded.withColumn(text_column, text_of(F.col(ids_column)))
+
+
+def _decoded_lists(path: str, ids: pa.ListArray) -> Iterator[str | None]:
+    """The text of each list of ids, cut from the bytes of all of them."""
+    token = _token_array(path)
+    numbers = ids.flatten().to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    ends, row = np.cumsum(sizes), 0
+    while row < len(ids):  # so many rows at a time that memory stays small
+        first = int(ends[row] - sizes[row])
+        last = max(row + 1, int(np.searchsorted(ends, first + DECODED_IDS, "right")))
+        found = token.take(pa.array(numbers[first:int(ends[last - 1])]))
+        at = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False), dtype=np.int64)])
+        whole = b"" if not len(found) else found.buffers()[2].to_pybytes()
+        for i in range(row, last):
+            lo, hi = at[int(ends[i] - sizes[i]) - first], at[int(ends[i]) - first]
+            yield whole[lo:hi].decode("utf-8", "replace") if ids[i].is_valid else None
+        row = last

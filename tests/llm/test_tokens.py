@@ -35,6 +35,17 @@ def test_encoder_keeps_no_copy_of_its_file(path):
     assert load_spec.cache_info().currsize == 0
 
 
+def test_pairs_of_tokens_are_judged_without_merging_them(path, monkeypatch):
+    encoder, merged, rng = TrieEncoder(path), TrieEncoder._merged, random.Random(5)
+    tokens = rng.sample(sorted({*encoder.vocab.values()} - {*encoder.added.values()}), 300)
+    whole = []
+    monkeypatch.setattr(encoder, "_merged", lambda symbols: whole.append("".join(symbols)) or merged(encoder, symbols))
+    for left, right in zip(tokens, tokens[1:]):
+        both = [encoder.tokens[left], encoder.tokens[right]]
+        assert encoder._adjacent(left, right) == (merged(encoder, list("".join(both))) == both)
+    assert set(whole) <= {encoder.tokens[t] for t in tokens}
+
+
 def test_tables(spark, path):
     rows = [(i, t, "x", i) for i, t in enumerate(TEXTS)] + [(None, None, None, None), (1, " ", "x", 1)]
     table = spark.createDataFrame(rows, SCHEMA).repartition(3)
@@ -43,6 +54,10 @@ def test_tables(spark, path):
     back = decode_tokens(encoded, path).collect()
     assert sorted((str(r.doc_id), r.text) for r in back) == sorted((str(r[0]), r[1] or "") for r in rows)
     sizes = sorted((str(r.doc_id), len(r.token_ids)) for r in back)
+    cut = load_tokenizer(path).encode("é", add_special_tokens=False).ids + load_tokenizer(path).encode("😀\U0001f9ff", add_special_tokens=False).ids[:-1]
+    lists = spark.createDataFrame([(None,), ([],), (cut,), ([cut[0]],)], "token_ids array<int>").coalesce(1)
+    assert [r.text for r in decode_tokens(lists, path).collect()] == [
+        None, "", *(load_tokenizer(path).decode(i, skip_special_tokens=False) for i in (cut, cut[:1]))]
     counts = count_tokens(table, path, over=5).collect()
     assert sorted((str(r.doc_id), r.n_tokens) for r in counts) == sizes
     assert all(r.over_limit == (r.n_tokens > 5) for r in counts)
